@@ -215,3 +215,22 @@ def monthly_backfill(prepared: DataFrame) -> DataFrame:
     return top_amounts(running, ("model_month", *SEGMENT_KEY)).select(
         "model_month", *SEGMENT_KEY, "voucher_amount", F.col("rec_counts").cast("bigint").alias("rec_counts")
     )
+
+
+def model_drift(built: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare built and stored model rows: `same`, `changed`, `added` or `removed`.
+
+    A full outer join on the exact segment key; both sides are bounded by
+    countries x labels, so the join is small whatever the history size.
+    """
+    b = built.select(*SEGMENT_KEY, F.col("voucher_amount").alias("built_amount"))
+    s = stored.select(*SEGMENT_KEY, F.col("voucher_amount").alias("stored_amount"), F.lit(True).alias("_stored"))
+    b = b.withColumn("_built", F.lit(True))
+    joined = s.join(b, list(SEGMENT_KEY), "full_outer")
+    change = (
+        F.when(F.col("_stored") & F.col("_built") & (F.col("stored_amount") == F.col("built_amount")), F.lit("same"))
+        .when(F.col("_stored") & F.col("_built"), F.lit("changed"))
+        .when(F.col("_built"), F.lit("added"))
+        .otherwise(F.lit("removed"))
+    )
+    return joined.select(*SEGMENT_KEY, "stored_amount", "built_amount", change.alias("change"))
