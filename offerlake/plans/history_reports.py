@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import banding, profiles
 from offerlake.operators import model as model_ops
-from offerlake.plans.model_reports import prepared
+from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, prepared
 from offerlake.session import use_utc
 from offerlake.sources.history import require_columns
 from offerlake.sources.tables import SEGMENT_BANDS, VOUCHER_HISTORY, read_table
@@ -92,3 +92,146 @@ def banded_segments(spark: SparkSession, root: str) -> DataFrame:
 def monthly_model_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The offer model as of the end of every month of the history."""
     return model_ops.monthly_backfill(prepared(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the reports above, used by the tests.
+
+HISTORY_COPIES_CTE = """
+copies AS (
+    SELECT country_code, count(*) AS copies
+    FROM voucher_history
+    GROUP BY "timestamp", country_code, last_order_ts, first_order_ts, total_orders, voucher_amount
+)
+"""
+
+VOUCHERS_BY_COUNTRY_SQL = "SELECT country_code, count(*) AS vouchers FROM voucher_history GROUP BY country_code"
+
+EVENTS_BEFORE_FIRST_ORDER_SQL = PREPARED_HISTORY_CTE + """
+SELECT country_code,
+       count(*) FILTER (WHERE event_timestamp < first_order_ts) AS before_first_order,
+       count(*) FILTER (WHERE event_timestamp >= first_order_ts) AS since_first_order,
+       count(*) FILTER (WHERE event_timestamp IS NULL OR first_order_ts IS NULL) AS undetermined
+FROM prepared GROUP BY country_code
+"""
+
+HISTORY_QUALITY_REPORT_SQL = PREPARED_HISTORY_CTE.rstrip() + "," + HISTORY_COPIES_CTE + """,
+repeats AS (
+    SELECT country_code, sum(copies - 1) AS repeated_rows FROM copies GROUP BY country_code
+),
+flags AS (
+    SELECT t.country_code,
+           count(*) AS events,
+           count(*) FILTER (WHERE t.event_timestamp IS NULL) AS bad_timestamp,
+           count(*) FILTER (WHERE t.last_order_ts IS NULL) AS bad_last_order,
+           count(*) FILTER (WHERE t.orders_read IS NULL OR isnan(t.orders_read)) AS missing_orders,
+           count(*) FILTER (WHERE t.amount_read IS NULL OR isnan(t.amount_read)) AS missing_amount,
+           count(*) FILTER (WHERE CAST(date_diff('day', CAST(t.last_order_ts AS DATE), t.written_date) AS DOUBLE) < 0)
+               AS negative_gap,
+           count(*) FILTER (WHERE t.event_timestamp < t.first_order_ts) AS before_first_order
+    FROM typed t GROUP BY t.country_code
+)
+SELECT f.country_code, f.events, f.bad_timestamp, f.bad_last_order, f.missing_orders, f.missing_amount,
+       f.negative_gap, f.before_first_order, CAST(r.repeated_rows AS BIGINT) AS repeated_rows
+FROM flags f JOIN repeats r ON f.country_code IS NOT DISTINCT FROM r.country_code
+"""
+
+REPEATED_HISTORY_ROWS_SQL = """
+SELECT "timestamp", country_code, last_order_ts, timezone('UTC', first_order_ts) AS first_order_ts,
+       total_orders, voucher_amount, count(*) AS copies
+FROM voucher_history
+GROUP BY "timestamp", country_code, last_order_ts, first_order_ts, total_orders, voucher_amount
+HAVING count(*) >= 2
+"""
+
+EVENT_ORDER_DATE_PROFILE_SQL = PREPARED_HISTORY_CTE + """
+SELECT country_code, CAST(event_timestamp AS DATE) AS event_date, CAST(last_order_ts AS DATE) AS last_order_date,
+       days_since_last_order, count(*) AS rec_count
+FROM prepared GROUP BY ALL
+"""
+
+MONTHLY_EVENT_COUNTS_SQL = PREPARED_HISTORY_CTE + """
+SELECT country_code, strftime(event_timestamp, '%Y-%m') AS event_month, count(*) AS rec_count
+FROM prepared GROUP BY ALL
+"""
+
+AMOUNTS_BY_DAY_GAP_SQL = PREPARED_HISTORY_CTE + """
+SELECT country_code, days_since_last_order, count(*) AS count_recs, max(voucher_amount) AS max_voucher,
+       coalesce(list_reverse_sort(list(DISTINCT voucher_amount) FILTER (WHERE voucher_amount > 0)), [])
+           AS unique_voucher_amounts,
+       CAST(coalesce(len(list(DISTINCT voucher_amount) FILTER (WHERE voucher_amount > 0)), 0) AS INTEGER)
+           AS unique_voucher_amounts_len
+FROM prepared GROUP BY ALL
+"""
+
+AMOUNT_SUMMARY_SQL = PREPARED_HISTORY_CTE + """
+SELECT country_code, voucher_amount, count(*) AS count_recs, max(voucher_amount) AS max_voucher,
+       max(total_orders) AS max_order
+FROM prepared GROUP BY ALL
+"""
+
+DAY_GAPS_BY_AMOUNT_SQL = PREPARED_HISTORY_CTE + """
+SELECT country_code, voucher_amount,
+       coalesce(list(CAST(days_since_last_order AS INTEGER) ORDER BY days_since_last_order DESC)
+                    FILTER (WHERE days_since_last_order IS NOT NULL), []) AS days_since_last_order,
+       max(total_orders) AS max_order, count(*) AS num_orders
+FROM prepared GROUP BY country_code, voucher_amount
+"""
+
+DAY_GAP_HISTOGRAM_BY_AMOUNT_SQL = PREPARED_HISTORY_CTE + """
+SELECT country_code, voucher_amount, days_since_last_order, count(*) AS events
+FROM prepared WHERE days_since_last_order IS NOT NULL GROUP BY ALL
+"""
+
+LONGEST_GAP_EVENTS_SQL = PREPARED_HISTORY_CTE + """
+SELECT "timestamp", country_code, event_timestamp, last_order_ts, first_order_ts, total_orders,
+       voucher_amount, days_since_last_order, recency_segment, frequent_segment
+FROM prepared
+ORDER BY days_since_last_order DESC NULLS LAST, "timestamp" ASC NULLS FIRST, country_code ASC NULLS FIRST,
+         last_order_ts ASC NULLS FIRST, first_order_ts ASC NULLS FIRST, total_orders ASC NULLS FIRST,
+         voucher_amount ASC NULLS FIRST
+LIMIT 20
+"""
+
+BANDED_SEGMENTS_SQL = PREPARED_HISTORY_CTE.rstrip() + """,
+cells AS (
+    SELECT country_code, 'recency' AS kind, days_since_last_order AS value FROM prepared
+    UNION ALL
+    SELECT country_code, 'frequency', total_orders FROM prepared
+),
+schemes AS (
+    SELECT DISTINCT scheme,
+           CASE WHEN suffix(scheme, 'recency') THEN 'recency' WHEN suffix(scheme, 'frequency') THEN 'frequency' END
+               AS kind
+    FROM segment_bands
+)
+SELECT s.scheme, c.country_code,
+       coalesce((SELECT b.label FROM segment_bands b
+                 WHERE b.scheme = s.scheme AND c.value IS NOT NULL
+                   AND CASE WHEN b.lower_inclusive THEN c.value >= b.lower ELSE c.value > b.lower END
+                   AND (b.upper IS NULL OR CASE WHEN b.upper_inclusive THEN c.value <= b.upper
+                                                ELSE c.value < b.upper END)
+                 ORDER BY b.priority, b.band_id LIMIT 1), 'Unknown') AS label,
+       count(*) AS events
+FROM cells c JOIN schemes s ON c.kind = s.kind
+GROUP BY ALL
+"""
+
+MONTHLY_MODEL_BACKFILL_SQL = PREPARED_HISTORY_CTE.rstrip() + """,
+months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(event_timestamp)),
+                                  date_trunc('month', max(event_timestamp)), INTERVAL 1 MONTH)) AS month_start
+    FROM prepared
+),
+monthly_counts AS (
+    SELECT strftime(m.month_start, '%Y-%m') AS model_month, l.country_code, l.segment_name, l.segment_value,
+           l.voucher_amount, count(*) AS rec_counts
+    FROM months m JOIN labelled l
+      ON l.event_timestamp IS NOT NULL AND l.event_timestamp < m.month_start + INTERVAL 1 MONTH
+    GROUP BY ALL
+)
+SELECT model_month, country_code, segment_name, segment_value, voucher_amount, rec_counts
+FROM (SELECT *, row_number() OVER (PARTITION BY model_month, country_code, segment_name, segment_value
+                                   ORDER BY rec_counts DESC, voucher_amount ASC) AS rn
+      FROM monthly_counts)
+WHERE rn = 1
+"""
