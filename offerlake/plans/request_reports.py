@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerlake.operators import model as model_ops
 from offerlake.operators import scoring
 from offerlake.operators.validation import CHECK_NAMES, NOT_AVAILABLE, OK, check_columns
-from offerlake.plans.model_reports import segment_model
+from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, segment_model
 from offerlake.session import fresh_location, use_utc
 from offerlake.sources.documents import document_rows
 from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
@@ -142,3 +142,186 @@ def duplicate_requests(spark: SparkSession, root: str) -> DataFrame:
         )
         .where(F.col("deliveries") >= 2)
     )
+
+
+# Reference SQL (DuckDB dialect) for the reports above, used by the tests.
+
+STORED_ROWS_CTE = """
+stored AS (
+    SELECT country_code, 'frequent_segment' AS segment_name, e.key AS segment_value, e.value AS voucher_amount
+    FROM (SELECT country_code,
+                 unnest(map_entries(json_transform(document, '{"frequent_segment": "MAP(VARCHAR, DOUBLE)"}')
+                                    .frequent_segment)) AS e
+          FROM segment_documents)
+    UNION ALL
+    SELECT country_code, 'recency_segment', e.key, e.value
+    FROM (SELECT country_code,
+                 unnest(map_entries(json_transform(document, '{"recency_segment": "MAP(VARCHAR, DOUBLE)"}')
+                                    .recency_segment)) AS e
+          FROM segment_documents)
+)
+"""
+
+STORED_MODEL_ROWS_SQL = "WITH " + STORED_ROWS_CTE + "SELECT * FROM stored"
+
+REQUEST_CHECKS_CTE = r"""
+parsed AS (
+    SELECT *,
+        CASE WHEN regexp_matches(last_order_ts, '\A\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}\z')
+                  AND NOT starts_with(last_order_ts, '0000')
+             THEN try_strptime(regexp_replace(last_order_ts, '\s+', ' ', 'g'), '%Y-%m-%d %H:%M:%S') END AS last_ts,
+        CASE WHEN regexp_matches(first_order_ts, '\A\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}\z')
+                  AND NOT starts_with(first_order_ts, '0000')
+             THEN try_strptime(regexp_replace(first_order_ts, '\s+', ' ', 'g'), '%Y-%m-%d %H:%M:%S') END AS first_ts,
+        timezone('UTC', requested_at) AS as_of
+    FROM customer_requests
+),
+checked AS (
+    SELECT *,
+        (customer_id IS NOT NULL AND country_code IS NOT NULL AND last_order_ts IS NOT NULL
+         AND first_order_ts IS NOT NULL AND total_orders IS NOT NULL AND segment_name IS NOT NULL) AS fields_present,
+        coalesce(last_ts IS NOT NULL AND first_ts IS NOT NULL, false) AS dates_valid,
+        coalesce(first_ts <= last_ts, false) AS date_order_valid,
+        coalesce(last_ts <= as_of, false) AS not_future,
+        coalesce(country_code IN ('Peru', 'Latvia', 'Australia', 'China'), false) AS country_valid,
+        coalesce(segment_name IN ('recency_segment', 'frequent_segment'), false) AS segment_valid,
+        CAST(floor((epoch_us(as_of) - epoch_us(last_ts)) / 86400000000.0) AS BIGINT) AS elapsed_days
+    FROM parsed
+),
+judged AS (
+    SELECT *,
+        CASE WHEN elapsed_days >= 0 AND elapsed_days < 30 THEN '0-30'
+             WHEN elapsed_days >= 30 AND elapsed_days < 60 THEN '30-60'
+             WHEN elapsed_days >= 60 AND elapsed_days < 90 THEN '60-90'
+             WHEN elapsed_days >= 90 AND elapsed_days < 120 THEN '90-120'
+             WHEN elapsed_days >= 120 AND elapsed_days < 180 THEN '120-180'
+             WHEN elapsed_days >= 180 AND elapsed_days < 10000 THEN '180+' END AS recency_label,
+        CASE WHEN total_orders >= 0 AND total_orders < 5 THEN '0-4'
+             WHEN total_orders >= 5 AND total_orders < 14 THEN '5-13'
+             WHEN total_orders >= 14 AND total_orders < 38 THEN '13-37'
+             WHEN total_orders >= 30 AND total_orders < 10000 THEN '37+' END AS frequency_label,
+        CASE WHEN NOT fields_present THEN 'INVALID_SCHEMA'
+             WHEN NOT dates_valid THEN 'INVALID_DATE_FORMAT'
+             WHEN NOT date_order_valid THEN 'FIRST_AFTER_LAST'
+             WHEN NOT not_future THEN 'LAST_IN_FUTURE'
+             WHEN NOT country_valid THEN 'INVALID_COUNTRY'
+             WHEN NOT segment_valid THEN 'INVALID_SEGMENT' END AS rejected
+    FROM checked
+)
+"""
+
+
+def _scored_sql(model_cte: str) -> str:
+    return "WITH " + model_cte.rstrip() + "," + REQUEST_CHECKS_CTE + """,
+priced AS (
+    SELECT l.*,
+           CASE WHEN l.rejected IS NULL AND l.segment_name = 'recency_segment' THEN l.recency_label
+                WHEN l.rejected IS NULL AND l.segment_name = 'frequent_segment' THEN l.frequency_label END AS label
+    FROM judged l
+),
+scored AS (
+    SELECT p.*, s.voucher_amount AS amount, s.segment_value IS NOT NULL AS found,
+           CASE WHEN p.rejected IS NOT NULL THEN p.rejected
+                WHEN p.label IS NULL THEN 'OUT_OF_RANGE'
+                WHEN s.segment_value IS NOT NULL THEN 'OK'
+                ELSE 'NOT_AVAILABLE' END AS status
+    FROM priced p
+    LEFT JOIN stored s
+      ON s.country_code = p.country_code AND s.segment_name = p.segment_name AND s.segment_value = p.label
+)
+"""
+
+
+SCORED_REQUESTS_CTE = _scored_sql(STORED_ROWS_CTE)
+
+SCORE_REQUESTS_SQL = SCORED_REQUESTS_CTE + """
+SELECT request_id, customer_id, country_code, segment_name,
+       CASE WHEN status IN ('OK', 'NOT_AVAILABLE') THEN label END AS segment_value,
+       CASE WHEN status = 'OK' THEN amount END AS voucher_amount,
+       status
+FROM scored
+"""
+
+SCORE_WITH_FRESH_MODEL_SQL = _scored_sql(
+    PREPARED_HISTORY_CTE.strip().removeprefix("WITH").rstrip()
+    + ",\nstored AS (SELECT country_code, segment_name, segment_value, voucher_amount FROM model)"
+) + """
+SELECT request_id, customer_id, country_code, segment_name,
+       CASE WHEN status IN ('OK', 'NOT_AVAILABLE') THEN label END AS segment_value,
+       CASE WHEN status = 'OK' THEN amount END AS voucher_amount,
+       status
+FROM scored
+"""
+
+REQUEST_CHECKS_SQL = "WITH " + REQUEST_CHECKS_CTE + """
+SELECT request_id, fields_present, dates_valid, date_order_valid, not_future, country_valid, segment_valid
+FROM judged
+"""
+
+REQUEST_REJECTIONS_SQL = SCORED_REQUESTS_CTE + """
+SELECT request_id, customer_id, status,
+       CASE status
+           WHEN 'INVALID_SCHEMA' THEN 'provide a valid payload'
+           WHEN 'INVALID_DATE_FORMAT' THEN 'Incorrect data format, should be YYYY-MM-DD'
+           WHEN 'FIRST_AFTER_LAST' THEN 'Error in dates passed, first_order_ts cannot be greater than last_order_ts'
+           WHEN 'LAST_IN_FUTURE' THEN 'Error in dates passed, last_order_ts cannot be greater than current_ts'
+           WHEN 'INVALID_COUNTRY' THEN 'provide valid country_codes'
+           WHEN 'INVALID_SEGMENT' THEN 'Provide valid customer segment'
+           WHEN 'OUT_OF_RANGE' THEN 'value is outside every segment' END AS error_message
+FROM scored
+WHERE status NOT IN ('OK', 'NOT_AVAILABLE')
+"""
+
+RESPONSE_JSON_SQL = SCORED_REQUESTS_CTE + """
+SELECT request_id, status,
+       CASE WHEN status = 'OK' THEN to_json({'statusCode': 200, 'body': {'voucher amount': amount}})
+            WHEN status = 'NOT_AVAILABLE' THEN to_json({'statusCode': 200, 'body': {'voucher amount': 'Not available'}})
+       END AS response
+FROM scored
+"""
+
+SCORE_STATUS_SUMMARY_SQL = SCORED_REQUESTS_CTE + """
+SELECT country_code, status, count(*) AS requests FROM scored GROUP BY ALL
+"""
+
+REQUEST_SEGMENT_LABELS_SQL = "WITH " + REQUEST_CHECKS_CTE + """
+SELECT request_id, elapsed_days, recency_label, frequency_label
+FROM judged
+WHERE fields_present AND dates_valid AND date_order_valid AND not_future AND country_valid AND segment_valid
+"""
+
+REQUEST_LABEL_COVERAGE_SQL = "WITH " + STORED_ROWS_CTE + """,
+grid AS (
+    SELECT c.country_code, l.segment_name, l.segment_value
+    FROM (VALUES ('Peru'), ('Latvia'), ('Australia'), ('China')) AS c(country_code)
+    CROSS JOIN (VALUES ('recency_segment', '0-30'), ('recency_segment', '30-60'), ('recency_segment', '60-90'),
+                       ('recency_segment', '90-120'), ('recency_segment', '120-180'), ('recency_segment', '180+'),
+                       ('frequent_segment', '0-4'), ('frequent_segment', '5-13'), ('frequent_segment', '13-37'),
+                       ('frequent_segment', '37+')) AS l(segment_name, segment_value)
+)
+SELECT g.country_code, g.segment_name, g.segment_value, s.voucher_amount IS NOT NULL AS has_amount, s.voucher_amount
+FROM grid g LEFT JOIN stored s
+  ON s.country_code = g.country_code AND s.segment_name = g.segment_name AND s.segment_value = g.segment_value
+"""
+
+MODEL_DRIFT_SQL = PREPARED_HISTORY_CTE.rstrip() + "," + STORED_ROWS_CTE + """
+SELECT coalesce(s.country_code, m.country_code) AS country_code,
+       coalesce(s.segment_name, m.segment_name) AS segment_name,
+       coalesce(s.segment_value, m.segment_value) AS segment_value,
+       s.voucher_amount AS stored_amount, m.voucher_amount AS built_amount,
+       CASE WHEN s.segment_value IS NOT NULL AND m.segment_value IS NOT NULL
+                 AND s.voucher_amount = m.voucher_amount THEN 'same'
+            WHEN s.segment_value IS NOT NULL AND m.segment_value IS NOT NULL THEN 'changed'
+            WHEN m.segment_value IS NOT NULL THEN 'added'
+            ELSE 'removed' END AS change
+FROM stored s FULL OUTER JOIN model m
+  ON s.country_code = m.country_code AND s.segment_name = m.segment_name AND s.segment_value = m.segment_value
+"""
+
+DUPLICATE_REQUESTS_SQL = """
+SELECT request_id, count(*) AS deliveries, count(DISTINCT payload) AS distinct_payloads,
+       timezone('UTC', min(received_at)) AS first_received_at, timezone('UTC', max(received_at)) AS last_received_at
+FROM request_payloads
+GROUP BY request_id
+HAVING count(*) >= 2
+"""
