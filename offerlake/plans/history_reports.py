@@ -235,3 +235,10 @@ FROM (SELECT *, row_number() OVER (PARTITION BY model_month, country_code, segme
       FROM monthly_counts)
 WHERE rn = 1
 """
+
+
+def voucher_amount_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy per country of a learned amount model and of the segment lookups."""
+    from offerlake.operators.learning import evaluate_amount_model
+
+    return evaluate_amount_model(prepared(spark, root))
