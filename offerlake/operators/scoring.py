@@ -38,17 +38,30 @@ SCORE_COLUMNS = (
 )
 
 
+PARSED_TIMES = {"_last_ts": "last_order_ts", "_first_ts": "first_order_ts"}
+
+
+def with_parsed_times(requests: DataFrame, as_of: Column) -> DataFrame:
+    """Parse both order times and the elapsed days once per row into helper columns.
+
+    Checks and labels refer to these columns, so the regular expression and
+    the date parse run once per value instead of once per band test.
+    """
+    parsed = requests.withColumns({name: request_time(F.col(source)) for name, source in PARSED_TIMES.items()})
+    return parsed.withColumn("_elapsed", whole_days_between(F.col("_last_ts"), as_of))
+
+
 def elapsed_days(as_of: Column) -> Column:
     """Whole 24-hour periods from the request's last order to ``as_of``."""
     return whole_days_between(request_time(F.col("last_order_ts")), as_of)
 
 
 def requested_label(
-    as_of: Column, recency: Scheme = REQUEST_RECENCY, frequency: Scheme = REQUEST_FREQUENCY
+    elapsed: Column, recency: Scheme = REQUEST_RECENCY, frequency: Scheme = REQUEST_FREQUENCY
 ) -> Column:
     """The request's label in the dimension it asks for; NULL when its value lies in no band."""
     segment = F.col("segment_name")
-    return F.when(segment == RECENCY_SEGMENT, recency.label(elapsed_days(as_of))).when(
+    return F.when(segment == RECENCY_SEGMENT, recency.label(elapsed)).when(
         segment == FREQUENT_SEGMENT, frequency.label(F.col("total_orders"))
     )
 
@@ -88,9 +101,9 @@ def score(
     OK), ``status`` and ``error_message`` (for rejections). With ``strict`` the
     job fails on the first rejected request instead of recording it.
     """
-    checks = check_columns(as_of, countries)
-    staged = requests.withColumns(checks).withColumn("_rejected", rejection_status())
-    staged = staged.withColumn("_label", F.when(F.col("_rejected").isNull(), requested_label(as_of)))
+    checks = check_columns(as_of, countries, last=F.col("_last_ts"), first=F.col("_first_ts"))
+    staged = with_parsed_times(requests, as_of).withColumns(checks).withColumn("_rejected", rejection_status())
+    staged = staged.withColumn("_label", F.when(F.col("_rejected").isNull(), requested_label(F.col("_elapsed"))))
     lookup = F.broadcast(pricing_rows(model_rows, countries))
     joined = staged.join(lookup, on=["country_code", "segment_name", "_label"], how="left")
     status = (
@@ -131,14 +144,14 @@ def response_text(status: Column, amount: Column) -> Column:
 
 def request_labels(requests: DataFrame, as_of: Column, countries: Sequence[str] = ALLOWED_COUNTRIES) -> DataFrame:
     """For requests passing every check: elapsed days and the labels of both dimensions."""
-    checks = check_columns(as_of, countries)
+    checks = check_columns(as_of, countries, last=F.col("_last_ts"), first=F.col("_first_ts"))
     passing = F.lit(True)
     for name in CHECK_NAMES:
         passing = passing & checks[name]
-    return requests.where(passing).select(
+    return with_parsed_times(requests, as_of).where(passing).select(
         "request_id",
-        elapsed_days(as_of).alias("elapsed_days"),
-        REQUEST_RECENCY.label(elapsed_days(as_of)).alias("recency_label"),
+        F.col("_elapsed").alias("elapsed_days"),
+        REQUEST_RECENCY.label(F.col("_elapsed")).alias("recency_label"),
         REQUEST_FREQUENCY.label(F.col("total_orders")).alias("frequency_label"),
     )
 

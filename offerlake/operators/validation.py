@@ -54,9 +54,17 @@ def check_columns(
     as_of: Column,
     countries: Sequence[str] = ALLOWED_COUNTRIES,
     segments: Sequence[str] = SEGMENT_NAMES,
+    last: Column | None = None,
+    first: Column | None = None,
 ) -> dict[str, Column]:
-    """The six request checks as never-NULL Boolean columns, keyed by name."""
-    last, first = request_time(F.col("last_order_ts")), request_time(F.col("first_order_ts"))
+    """The six request checks as never-NULL Boolean columns, keyed by name.
+
+    ``last`` and ``first`` are the parsed order times; by default they are
+    parsed here. Callers that need the parsed times elsewhere pass columns
+    computed once, so the text is parsed once per row.
+    """
+    last = request_time(F.col("last_order_ts")) if last is None else last
+    first = request_time(F.col("first_order_ts")) if first is None else first
     present = F.lit(True)
     for name in REQUEST_FIELDS:
         present = present & F.col(name).isNotNull()

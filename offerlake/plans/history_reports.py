@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import banding, profiles
 from offerlake.operators import model as model_ops
-from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, prepared
+from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, history_input, prepared
 from offerlake.session import use_utc
 from offerlake.sources.history import require_columns
-from offerlake.sources.tables import SEGMENT_BANDS, VOUCHER_HISTORY, read_table
+from offerlake.sources.tables import SEGMENT_BANDS, read_table
 
 
 def raw_history(spark: SparkSession, root: str) -> DataFrame:
     """The voucher history as exported, with its columns checked."""
     use_utc(spark)
-    return require_columns(read_table(spark, root, VOUCHER_HISTORY))
+    return require_columns(history_input(spark, root))
 
 
 def vouchers_by_country(spark: SparkSession, root: str) -> DataFrame:

@@ -14,13 +14,18 @@ from offerlake.functions.bands import FREQUENT_SEGMENT, RECENCY_SEGMENT
 from offerlake.operators import model as model_ops
 from offerlake.operators.prepare import prepare_history
 from offerlake.session import use_utc
-from offerlake.sources.tables import VOUCHER_HISTORY, read_table
+from offerlake.sources.tables import VOUCHER_HISTORY, read_table, spread_input
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
     """Prepared voucher history of the folder ``root``."""
     use_utc(spark)
-    return prepare_history(read_table(spark, root, VOUCHER_HISTORY))
+    return prepare_history(history_input(spark, root))
+
+
+def history_input(spark: SparkSession, root: str) -> DataFrame:
+    """The raw history of ``root``, spread over the cores when its files are coarse."""
+    return spread_input(read_table(spark, root, VOUCHER_HISTORY))
 
 
 def prepared_history(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +107,17 @@ WITH typed AS (
         "timestamp",
         country_code,
         CASE WHEN regexp_matches("timestamp", '\A\s*\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z')
-             THEN timezone('UTC', try_cast(regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS TIMESTAMPTZ)) END AS event_timestamp,
+             THEN CASE WHEN regexp_matches("timestamp", '(?:Z|[+-]\d{2}:\d{2})\s*\z')
+                       THEN timezone('UTC', try_cast(regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS TIMESTAMPTZ))
+                       ELSE try_cast(regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS TIMESTAMP) END
+             END AS event_timestamp,
         CASE WHEN regexp_matches("timestamp", '\A\s*\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z')
              THEN try_cast(substr(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), 1, 10) AS DATE) END AS written_date,
         CASE WHEN regexp_matches(last_order_ts, '\A\s*\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z')
-             THEN timezone('UTC', try_cast(regexp_replace(last_order_ts, '^\s+|\s+$', '', 'g') AS TIMESTAMPTZ)) END AS last_order_ts,
+             THEN CASE WHEN regexp_matches(last_order_ts, '(?:Z|[+-]\d{2}:\d{2})\s*\z')
+                       THEN timezone('UTC', try_cast(regexp_replace(last_order_ts, '^\s+|\s+$', '', 'g') AS TIMESTAMPTZ))
+                       ELSE try_cast(regexp_replace(last_order_ts, '^\s+|\s+$', '', 'g') AS TIMESTAMP) END
+             END AS last_order_ts,
         timezone('UTC', first_order_ts) AS first_order_ts,
         CASE WHEN regexp_matches(total_orders, '\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z')
              THEN try_cast(regexp_replace(total_orders, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS orders_read,

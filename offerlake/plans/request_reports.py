@@ -19,7 +19,7 @@ from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, segment_model
 from offerlake.session import fresh_location, use_utc
 from offerlake.sources.documents import document_rows
 from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
-from offerlake.sources.tables import CUSTOMER_REQUESTS, REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, read_table
+from offerlake.sources.tables import CUSTOMER_REQUESTS, REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, read_table, spread_input
 
 PAYLOAD_SCORE_COLUMNS = (
     "request_id",
@@ -33,7 +33,12 @@ PAYLOAD_SCORE_COLUMNS = (
 
 def typed_requests(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, CUSTOMER_REQUESTS)
+    return spread_input(read_table(spark, root, CUSTOMER_REQUESTS))
+
+
+def payload_input(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return spread_input(read_table(spark, root, REQUEST_PAYLOADS))
 
 
 def stored_model_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +65,7 @@ def score_with_fresh_model(spark: SparkSession, root: str) -> DataFrame:
 
 def scored_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Raw payloads parsed, checked and scored; keeps ``payload`` and ``error_message``."""
-    payloads = parse_payloads(read_table(spark, root, REQUEST_PAYLOADS))
+    payloads = parse_payloads(payload_input(spark, root))
     return scoring.score(payloads, stored_model_rows(spark, root), F.col("received_at"))
 
 
@@ -78,26 +83,28 @@ def payload_rejections(spark: SparkSession, root: str) -> DataFrame:
 
 def request_checks(spark: SparkSession, root: str) -> DataFrame:
     """One never-NULL flag per request check, each judged on its own."""
-    checks = check_columns(F.col("requested_at"))
-    return typed_requests(spark, root).select("request_id", *[checks[name].alias(name) for name in CHECK_NAMES])
+    checks = check_columns(F.col("requested_at"), last=F.col("_last_ts"), first=F.col("_first_ts"))
+    parsed = scoring.with_parsed_times(typed_requests(spark, root), F.col("requested_at"))
+    return parsed.select("request_id", *[checks[name].alias(name) for name in CHECK_NAMES])
 
 
-def write_scored(scored: DataFrame, priced_path: str, rejected_path: str) -> None:
-    """Write priced (OK, NOT_AVAILABLE) and rejected requests to separate Parquet outputs.
+def write_scored(scored: DataFrame, path: str) -> tuple[str, str]:
+    """Write priced (OK, NOT_AVAILABLE) and rejected requests to separate outputs in one pass.
 
-    The scored rows are computed once and written by one job per output; the
-    split is a filter on ``status``.
+    The rows are scored once and written once, split into the folders
+    ``outcome=priced`` and ``outcome=rejected`` under ``path``; the two paths
+    are returned. Rejected rows keep their ``error_message``.
     """
     accepted = F.col("status").isin(OK, NOT_AVAILABLE)
-    scored.where(accepted).drop("error_message").write.mode("overwrite").parquet(priced_path)
-    scored.where(~accepted).write.mode("overwrite").parquet(rejected_path)
+    outcome = F.when(accepted, F.lit("priced")).otherwise(F.lit("rejected"))
+    scored.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return f"{path}/outcome=priced", f"{path}/outcome=rejected"
 
 
 def request_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Rejected typed requests with reason code and message, written to their own output."""
-    base = fresh_location(spark, "scored-requests")
-    write_scored(scored_requests(spark, root), f"{base}/priced", f"{base}/rejected")
-    return spark.read.parquet(f"{base}/rejected").select("request_id", "customer_id", "status", "error_message")
+    _, rejected = write_scored(scored_requests(spark, root), fresh_location(spark, "scored-requests"))
+    return spark.read.parquet(rejected).select("request_id", "customer_id", "status", "error_message")
 
 
 def response_json(spark: SparkSession, root: str) -> DataFrame:
@@ -130,8 +137,7 @@ def model_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_requests(spark: SparkSession, root: str) -> DataFrame:
     """Request ids delivered more than once, with delivery counts and arrival span."""
-    use_utc(spark)
-    payloads = read_table(spark, root, REQUEST_PAYLOADS)
+    payloads = payload_input(spark, root)
     return (
         payloads.groupBy("request_id")
         .agg(

@@ -28,3 +28,24 @@ def read_table(spark: SparkSession, root: str, name: str, **options: str) -> Dat
     or ``mergeSchema``).
     """
     return spark.read.options(**options).parquet(table_path(root, name))
+
+
+def spread_input(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
+    """Spread an input over the cluster's cores when its scan yields fewer partitions.
+
+    Parquet splits by row group, so a small file with one row group is read by
+    a single task, and all per-row parsing before the first shuffle would run
+    on one core. When the scan has fewer partitions than ``min_partitions``
+    (default: the default parallelism), the rows are dealt round-robin into
+    that many partitions (or hash-partitioned on ``keys``). Round-robin keeps
+    column pruning: only the columns the query uses are read and shuffled.
+    Inputs that are already split finely enough, as any large table is, are
+    returned unchanged, so no shuffle is added at scale. Filters still reach
+    the scan below the exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if keys:
+        return df.repartition(target, *keys)
+    return df.repartition(target)

@@ -38,7 +38,8 @@ def normalize(value):
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` with every ``<table>.parquet`` of ``folder`` visible as a view."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone other than UTC shows that the reference SQL does not rely on the session zone.
+    con.execute("SET TimeZone = 'America/Lima'")
     for entry in sorted(os.listdir(folder)):
         if entry.endswith(".parquet"):
             name = entry[: -len(".parquet")]
