@@ -81,6 +81,16 @@ def payload_rejections(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def country_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Country texts in the history and the requests that miss an allowed country only by spelling."""
+    from offerlake.operators.profiles import country_variants as variants
+    from offerlake.operators.validation import ALLOWED_COUNTRIES
+    from offerlake.plans.model_reports import history_input
+
+    sources = {"voucher_history": history_input(spark, root), "customer_requests": typed_requests(spark, root)}
+    return variants({name: df.select("country_code") for name, df in sources.items()}, ALLOWED_COUNTRIES)
+
+
 def request_checks(spark: SparkSession, root: str) -> DataFrame:
     """One never-NULL flag per request check, each judged on its own."""
     checks = check_columns(F.col("requested_at"), last=F.col("_last_ts"), first=F.col("_first_ts"))

@@ -192,3 +192,16 @@ def test_strict_scoring_raises(spark):
     )
     with pytest.raises(Exception, match="rejected request"):
         score(parsed, model, F.current_timestamp(), strict=True).collect()
+
+
+def test_country_variants(spark):
+    from offerlake.operators.profiles import country_variants
+
+    # Made-up country texts: spelling variants of allowed names and unrelated names.
+    texts = ["Peru", "peru", " Peru", "Perú", "Latvia ", "Australia\t", "PERU", "Chile", "", None, "China"]
+    df = spark.createDataFrame([(t,) for t in texts], "country_code string")
+    got = {(r["country_code"], r["resembles"], r["rows"]) for r in country_variants({"t": df}, ("Peru", "Latvia", "Australia", "China")).collect()}
+    assert got == {
+        ("peru", "Peru", 1), (" Peru", "Peru", 1), ("Perú", "Peru", 1), ("Latvia ", "Latvia", 1),
+        ("Australia\t", "Australia", 1), ("PERU", "Peru", 1), ("Chile", None, 1), ("", None, 1), (None, None, 1),
+    }
