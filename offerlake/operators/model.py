@@ -177,43 +177,55 @@ def model_documents(model: DataFrame) -> DataFrame:
     return model.groupBy("country_code").agg(dimension_map(FREQUENT_SEGMENT), dimension_map(RECENCY_SEGMENT))
 
 
-def monthly_backfill(prepared: DataFrame) -> DataFrame:
+def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFrame:
     """The model as it stood at the end of every month, from the first to the last event month.
 
     Rather than rebuilding the model once per month, events are counted once
-    per (segment, amount, month); each (segment, amount) is then carried
-    through every month from its first one to the last event month, and a
-    running sum gives its count as of each month end. The winner per month and
-    segment is taken from those running counts. The work grows with
-    segments x amounts x months, not with events x months.
+    per (segment, amount, month). Each (segment, amount) then folds its
+    monthly counts into a small map, and a running total is produced for every
+    month from its first one to the last event month, without a join. The
+    winner per month and segment comes from those running totals. The work
+    grows with segments x amounts x months, not with events x months.
+
+    With ``staging`` (a folder in shared storage), the monthly counts are
+    written there once and everything after reads that small table, so the
+    history is scanned exactly once and the lineage is cut.
     """
     dated = prepared.where(F.col("event_timestamp").isNotNull()).withColumn(
         "_month", F.trunc(F.col("event_timestamp").cast("date"), "month")
     )
+    amount_key = [*SEGMENT_KEY, "voucher_amount"]
     monthly = (
         long_labels(dated, keep=("voucher_amount", "_month"))
-        .groupBy(*SEGMENT_KEY, "voucher_amount", "_month")
+        .groupBy(*amount_key, "_month")
         .agg(F.count(F.lit(1)).alias("_added"))
     )
-    last_month = dated.select(F.max("_month")).scalar()
-    amount_key = [*SEGMENT_KEY, "voucher_amount"]
-    carried = (
-        monthly.groupBy(*amount_key)
-        .agg(F.min("_month").alias("_first"))
-        .select(*amount_key, F.explode(F.sequence(F.col("_first"), last_month, F.expr("INTERVAL 1 MONTH"))).alias("_month"))
-    )
-    running = (
-        carried.join(monthly, [*amount_key, "_month"], "left")
-        .withColumn(
-            "rec_counts",
-            F.sum(F.coalesce(F.col("_added"), F.lit(0))).over(
-                Window.partitionBy(*amount_key).orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        )
-        .withColumn("model_month", F.date_format("_month", "yyyy-MM"))
+    if staging is not None:
+        monthly.write.mode("overwrite").parquet(staging)
+        monthly = prepared.sparkSession.read.parquet(staging)
+    # Reading the count column too keeps the subquery's plan equal to the main
+    # one, so without staging Spark can still reuse the exchange.
+    last_month = monthly.select(F.max(F.when(F.col("_added") > 0, F.col("_month")))).scalar()
+    per_key = monthly.groupBy(*amount_key).agg(
+        F.min("_month").alias("_first"),
+        F.map_from_entries(F.collect_list(F.struct("_month", "_added"))).alias("_added_by_month"),
+    )
+    months = per_key.select(
+        *amount_key,
+        "_added_by_month",
+        F.explode(F.sequence(F.col("_first"), last_month, F.expr("INTERVAL 1 MONTH"))).alias("_month"),
+    )
+    running = months.select(
+        F.date_format("_month", "yyyy-MM").alias("model_month"),
+        *amount_key,
+        F.aggregate(
+            F.map_entries(F.map_filter("_added_by_month", lambda month, _: month <= F.col("_month"))),
+            F.lit(0).cast("bigint"),
+            lambda total, entry: total + entry["value"],
+        ).alias("rec_counts"),
     )
     return top_amounts(running, ("model_month", *SEGMENT_KEY)).select(
-        "model_month", *SEGMENT_KEY, "voucher_amount", F.col("rec_counts").cast("bigint").alias("rec_counts")
+        "model_month", *SEGMENT_KEY, "voucher_amount", "rec_counts"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake.operators import banding, profiles
 from offerlake.operators import model as model_ops
 from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, history_input, prepared
-from offerlake.session import use_utc
+from offerlake.session import fresh_location, use_utc
 from offerlake.sources.history import require_columns
 from offerlake.sources.tables import SEGMENT_BANDS, read_table
 
@@ -91,7 +91,8 @@ def banded_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_model_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The offer model as of the end of every month of the history."""
-    return model_ops.monthly_backfill(prepared(spark, root))
+    staging = fresh_location(spark, "monthly-counts")
+    return model_ops.monthly_backfill(prepared(spark, root), staging)
 
 
 # Reference SQL (DuckDB dialect) for the reports above, used by the tests.
@@ -241,4 +242,4 @@ def voucher_amount_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy per country of a learned amount model and of the segment lookups."""
     from offerlake.operators.learning import evaluate_amount_model
 
-    return evaluate_amount_model(prepared(spark, root))
+    return evaluate_amount_model(prepared(spark, root), staging=fresh_location(spark, "amount-features"))
