@@ -173,3 +173,55 @@ def test_model_upkeep_survives_restart(spark, data_root):
             first_file = build_model(prepare_history(spark.read.parquet(parts[0])))
             assert bag(read_latest_snapshot(spark, f"{base}/out", expected.schema)) == bag(first_file)
     assert bag(read_latest_snapshot(spark, f"{base}/out", expected.schema)) == bag(expected)
+
+
+def test_score_stream_reloads_documents_per_batch(spark, data_root):
+    folder = table_folder(data_root, "sf0.001")
+    parts = split_table(table_path(folder, "request_payloads"), 2)
+    base = tempfile.mkdtemp(prefix="offerlake-reload-")
+    documents = f"{base}/documents"
+    stored = spark.read.parquet(table_path(folder, "segment_documents"))
+    stored.write.parquet(documents)
+    query = stream_jobs.start_payload_scoring(
+        spark, staged_source(parts, 1), documents, f"{base}/out", f"{base}/ck", max_files_per_trigger=1
+    )
+    stream_jobs.run_to_end(query)
+    # A rebuilt model without any documents: later batches can price nothing.
+    stored.limit(0).write.mode("overwrite").parquet(documents)
+    query = stream_jobs.start_payload_scoring(
+        spark, staged_source(parts, 2), documents, f"{base}/out", f"{base}/ck", max_files_per_trigger=1
+    )
+    stream_jobs.run_to_end(query)
+    result = read_appended(spark, f"{base}/out", _scored_schema(spark, folder))
+    first_ids = {r[0] for r in spark.read.parquet(parts[0]).select("request_id").collect()}
+    statuses = {(r["request_id"] in first_ids, r["status"]) for r in result.collect()}
+    assert (True, "OK") in statuses
+    assert (False, "OK") not in statuses
+    assert (False, "NOT_AVAILABLE") in statuses
+
+
+def test_model_job_accepts_typed_history_and_checks_columns(spark, data_root):
+    from offerlake.sources.history import MissingColumnsError
+
+    folder = table_folder(data_root, "sf0.001")
+    raw = spark.read.parquet(table_path(folder, "voucher_history"))
+    prepared = model_reports.prepared_history(spark, folder)
+    typed = prepared.select(
+        F.col("event_timestamp").alias("timestamp"),
+        "country_code",
+        "last_order_ts",
+        "first_order_ts",
+        "total_orders",
+        "voucher_amount",
+    )
+    path = tempfile.mkdtemp(prefix="offerlake-typed-") + "/history"
+    typed.write.parquet(path)
+    written = jobs.run_segment_model_job(spark, path, tempfile.mkdtemp(prefix="offerlake-typed-docs-"))
+    assert written.count() > 0
+    assert {r["country_code"] for r in written.collect()} == {
+        r[0] for r in raw.select("country_code").distinct().collect() if r[0] is not None
+    }
+    missing = tempfile.mkdtemp(prefix="offerlake-missing-") + "/history"
+    raw.drop("total_orders").write.parquet(missing)
+    with pytest.raises(MissingColumnsError, match="total_orders"):
+        jobs.run_segment_model_job(spark, missing, tempfile.mkdtemp(prefix="offerlake-missing-docs-"))
