@@ -276,3 +276,8 @@ def country_variants(sources: dict[str, DataFrame], allowed: tuple[str, ...]) ->
 def country_fold_text(country: str) -> str:
     """The folded form of a country name, computed in Python for literal names."""
     return re.sub(r"[\s\u00a0]+", "", country.translate(str.maketrans(ACCENTED, PLAIN))).lower()
+
+
+def sorted_day_gaps(gaps: Column) -> Column:
+    """A list of day gaps sorted descending, duplicates and negatives kept."""
+    return F.sort_array(gaps, asc=False)

@@ -1,13 +1,15 @@
 """Offer documents: one JSON object per country, dimension -> label -> amount.
 
-Documents arrive in two forms:
+Documents arrive in three forms:
 
 * a table with one row per country and the document as JSON text
   (``country_code``, ``document``, ...), read by :func:`document_rows`;
 * files written by the model job (:func:`write_documents`), one JSON line per
-  country under a folder per country, read by :func:`read_documents`.
+  country under a folder per country, read by :func:`read_documents`;
+* one JSON file per country named ``<country>_customer_segment_data.json``,
+  read by :func:`read_document_files`.
 
-Both are turned into model rows ``country_code, segment_name, segment_value,
+All are turned into model rows ``country_code, segment_name, segment_value,
 voucher_amount``.
 """
 
@@ -119,3 +121,26 @@ def read_documents(spark: SparkSession, path: str, countries: Iterable[str] | No
 def written_document_rows(spark: SparkSession, path: str) -> DataFrame:
     """Model rows from documents written by :func:`write_documents`."""
     return _explode_dimensions(read_documents(spark, path))
+
+
+# Documents kept as one JSON file per country, named `<country>_customer_segment_data.json`.
+DOCUMENT_FILE_SUFFIX = "_customer_segment_data.json"
+
+
+def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Model rows from a folder of per-country document files, the country taken from each file name.
+
+    Each file holds one JSON object (possibly spread over several lines);
+    files not ending in the document suffix are ignored.
+    """
+    docs = (
+        spark.read.schema(DOCUMENT_SCHEMA)
+        .option("multiLine", "true")
+        .option("pathGlobFilter", f"*{DOCUMENT_FILE_SUFFIX}")
+        .json(folder)
+    )
+    pattern = "^(.*)" + DOCUMENT_FILE_SUFFIX.replace(".", r"\.") + "$"
+    named = docs.select(
+        F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).alias("country_code"), *SEGMENT_NAMES
+    )
+    return _explode_dimensions(named)

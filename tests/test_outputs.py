@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from collections import Counter
@@ -225,3 +226,20 @@ def test_model_job_accepts_typed_history_and_checks_columns(spark, data_root):
     raw.drop("total_orders").write.parquet(missing)
     with pytest.raises(MissingColumnsError, match="total_orders"):
         jobs.run_segment_model_job(spark, missing, tempfile.mkdtemp(prefix="offerlake-missing-docs-"))
+
+
+def test_read_document_files(spark):
+    from offerlake.sources.documents import read_document_files
+
+    folder = tempfile.mkdtemp(prefix="offerlake-docfiles-")
+    # A made-up stored model in the per-country file layout, all amounts 2640.0.
+    document = {
+        "frequent_segment": {"0-4": 2640.0, "5-13": 2640.0, "13-37": 2640.0, "Unknown": 2640.0},
+        "recency_segment": {"30-60": 2640.0, "90-120": 2640.0, "Unknown": 2640.0},
+    }
+    with open(os.path.join(folder, "Peru_customer_segment_data.json"), "w") as handle:
+        json.dump(document, handle, indent=2)
+    with open(os.path.join(folder, "notes.txt"), "w") as handle:
+        handle.write("not a document")
+    rows = {tuple(r) for r in read_document_files(spark, folder).collect()}
+    assert rows == {("Peru", name, label, 2640.0) for name, labels in document.items() for label in labels}
