@@ -142,13 +142,26 @@ def response_text(status: Column, amount: Column) -> Column:
     return F.when(status == OK, priced).when(status == NOT_AVAILABLE, missing)
 
 
+def passes_every_check(as_of: Column, countries: Sequence[str] = ALLOWED_COUNTRIES) -> Column:
+    """True when a request passes all six checks; each order time is parsed once.
+
+    Spark pushes a filter below the projections that parse the times and
+    inlines them into the condition, where each check would parse the text
+    again. Binding both parsed times in one higher-order function keeps it to
+    one parse per text. The three date checks reduce to ``first <= last <=
+    as_of``, which is false whenever either time is unreadable.
+    """
+    times = F.array(F.struct(request_time(F.col("first_order_ts")).alias("first"),
+                             request_time(F.col("last_order_ts")).alias("last")))
+    dates_ok = F.exists(times, lambda t: (t["first"] <= t["last"]) & (t["last"] <= as_of))
+    checks = check_columns(as_of, countries, last=F.lit(None).cast("timestamp"), first=F.lit(None).cast("timestamp"))
+    others = checks["fields_present"] & checks["country_valid"] & checks["segment_valid"]
+    return others & F.coalesce(dates_ok, F.lit(False))
+
+
 def request_labels(requests: DataFrame, as_of: Column, countries: Sequence[str] = ALLOWED_COUNTRIES) -> DataFrame:
     """For requests passing every check: elapsed days and the labels of both dimensions."""
-    checks = check_columns(as_of, countries, last=F.col("_last_ts"), first=F.col("_first_ts"))
-    passing = F.lit(True)
-    for name in CHECK_NAMES:
-        passing = passing & checks[name]
-    return with_parsed_times(requests, as_of).where(passing).select(
+    return with_parsed_times(requests.where(passes_every_check(as_of, countries)), as_of).select(
         "request_id",
         F.col("_elapsed").alias("elapsed_days"),
         REQUEST_RECENCY.label(F.col("_elapsed")).alias("recency_label"),

@@ -2,9 +2,11 @@
 
 Run the model job from the command line::
 
-    spark-submit offerlake/plans/jobs.py segment-model \\
+    python -m offerlake.plans.jobs segment-model \\
         --history <history folder> --output <documents folder> --country Peru --country China
 
+(on a cluster: ``spark-submit --py-files offerlake.zip offerlake/plans/jobs.py ...``)
+
 or call :func:`run_segment_model_job` from Python. Unreadable values never stop
 the job; they are read as NULL and filled as in the prepared history.
 """
