@@ -243,3 +243,24 @@ def voucher_amount_model(spark: SparkSession, root: str) -> DataFrame:
     from offerlake.operators.learning import evaluate_amount_model
 
     return evaluate_amount_model(prepared(spark, root), staging=fresh_location(spark, "amount-features"))
+
+DAY_GAP_QUANTILES_BY_AMOUNT_SQL = PREPARED_HISTORY_CTE.rstrip() + """,
+cells AS (
+    SELECT country_code, voucher_amount, days_since_last_order AS gap,
+           CASE WHEN days_since_last_order IS NULL THEN 0 ELSE count(*) END AS weight
+    FROM prepared GROUP BY country_code, voucher_amount, days_since_last_order
+),
+running AS (
+    SELECT *,
+           sum(weight) OVER (PARTITION BY country_code, voucher_amount ORDER BY gap ASC NULLS FIRST
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative,
+           sum(weight) OVER (PARTITION BY country_code, voucher_amount) AS total
+    FROM cells
+)
+SELECT country_code, voucher_amount, CAST(max(total) AS BIGINT) AS gaps,
+       min(gap) FILTER (WHERE gap IS NOT NULL AND cumulative >= 0.5 * total - 1e-9) AS p50,
+       min(gap) FILTER (WHERE gap IS NOT NULL AND cumulative >= 0.9 * total - 1e-9) AS p90,
+       min(gap) FILTER (WHERE gap IS NOT NULL AND cumulative >= 0.99 * total - 1e-9) AS p99
+FROM running
+GROUP BY country_code, voucher_amount
+"""

@@ -180,7 +180,7 @@ stored AS (
 
 STORED_MODEL_ROWS_SQL = "WITH " + STORED_ROWS_CTE + "SELECT * FROM stored"
 
-REQUEST_CHECKS_CTE = r"""
+REQUEST_CHECKS_TEMPLATE = r"""
 parsed AS (
     SELECT *,
         CASE WHEN regexp_matches(last_order_ts, '\A\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}\z')
@@ -189,8 +189,8 @@ parsed AS (
         CASE WHEN regexp_matches(first_order_ts, '\A\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}\z')
                   AND NOT starts_with(first_order_ts, '0000')
              THEN try_strptime(regexp_replace(first_order_ts, '\s+', ' ', 'g'), '%Y-%m-%d %H:%M:%S') END AS first_ts,
-        timezone('UTC', requested_at) AS as_of
-    FROM customer_requests
+        timezone('UTC', {as_of}) AS as_of
+    FROM {source}
 ),
 checked AS (
     SELECT *,
@@ -227,8 +227,16 @@ judged AS (
 """
 
 
-def _scored_sql(model_cte: str) -> str:
-    return "WITH " + model_cte.rstrip() + "," + REQUEST_CHECKS_CTE + """,
+def request_checks_cte(source: str, as_of: str) -> str:
+    """The check, label and rejection CTEs over ``source`` judged as of its column ``as_of``."""
+    return REQUEST_CHECKS_TEMPLATE.replace("{source}", source).replace("{as_of}", as_of)
+
+
+REQUEST_CHECKS_CTE = request_checks_cte("customer_requests", "requested_at")
+
+
+def _scored_sql(model_cte: str, checks_cte: str = REQUEST_CHECKS_CTE) -> str:
+    return "WITH " + model_cte.rstrip() + "," + checks_cte + """,
 priced AS (
     SELECT l.*,
            CASE WHEN l.rejected IS NULL AND l.segment_name = 'recency_segment' THEN l.recency_label
@@ -341,3 +349,55 @@ FROM request_payloads
 GROUP BY request_id
 HAVING count(*) >= 2
 """
+
+PARSED_PAYLOADS_CTE = """
+payload_text AS (
+    SELECT request_id, received_at, payload, CASE WHEN json_valid(payload) THEN payload END AS doc
+    FROM request_payloads
+),
+payload_shape AS (
+    SELECT *,
+        coalesce(doc IS NOT NULL
+                 AND json_type(doc) = 'OBJECT'
+                 AND list_sort(json_keys(doc)) = ['country_code', 'customer_id', 'first_order_ts',
+                                                  'last_order_ts', 'segment_name', 'total_orders']
+                 AND json_type(doc, '$.customer_id') IN ('BIGINT', 'UBIGINT')
+                 AND try_cast(json_extract_string(doc, '$.customer_id') AS BIGINT) IS NOT NULL
+                 AND json_type(doc, '$.total_orders') IN ('BIGINT', 'UBIGINT')
+                 AND try_cast(json_extract_string(doc, '$.total_orders') AS BIGINT) IS NOT NULL
+                 AND json_type(doc, '$.country_code') = 'VARCHAR'
+                 AND json_type(doc, '$.last_order_ts') = 'VARCHAR'
+                 AND json_type(doc, '$.first_order_ts') = 'VARCHAR'
+                 AND json_type(doc, '$.segment_name') = 'VARCHAR', false) AS schema_valid
+    FROM payload_text
+),
+parsed_payloads AS (
+    SELECT request_id, received_at,
+        CASE WHEN schema_valid THEN CAST(json_extract_string(doc, '$.customer_id') AS BIGINT) END AS customer_id,
+        CASE WHEN schema_valid THEN json_extract_string(doc, '$.country_code') END AS country_code,
+        CASE WHEN schema_valid THEN json_extract_string(doc, '$.last_order_ts') END AS last_order_ts,
+        CASE WHEN schema_valid THEN json_extract_string(doc, '$.first_order_ts') END AS first_order_ts,
+        CASE WHEN schema_valid THEN CAST(json_extract_string(doc, '$.total_orders') AS BIGINT) END AS total_orders,
+        CASE WHEN schema_valid THEN json_extract_string(doc, '$.segment_name') END AS segment_name
+    FROM payload_shape
+)
+"""
+
+SCORED_PAYLOADS_CTE = _scored_sql(
+    STORED_ROWS_CTE.rstrip() + "," + PARSED_PAYLOADS_CTE, request_checks_cte("parsed_payloads", "received_at")
+)
+
+SCORE_PAYLOADS_SQL = SCORED_PAYLOADS_CTE + """
+SELECT request_id, timezone('UTC', received_at) AS received_at, customer_id, country_code, last_order_ts,
+       first_order_ts, total_orders, segment_name,
+       CASE WHEN status IN ('OK', 'NOT_AVAILABLE') THEN label END AS segment_value,
+       CASE WHEN status = 'OK' THEN amount END AS voucher_amount,
+       status
+FROM scored
+"""
+
+REQUEST_STATUS_COUNTS_SQL = SCORED_PAYLOADS_CTE + """
+SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, country_code, status, count(*) AS requests
+FROM scored
+GROUP BY ALL
+"""

@@ -32,6 +32,7 @@ CASES = {
     "amount_summary": (H.amount_summary, H.AMOUNT_SUMMARY_SQL),
     "day_gaps_by_amount": (H.day_gaps_by_amount, H.DAY_GAPS_BY_AMOUNT_SQL),
     "day_gap_histogram_by_amount": (H.day_gap_histogram_by_amount, H.DAY_GAP_HISTOGRAM_BY_AMOUNT_SQL),
+    "day_gap_quantiles_by_amount": (H.day_gap_quantiles_by_amount, H.DAY_GAP_QUANTILES_BY_AMOUNT_SQL),
     "longest_gap_events": (H.longest_gap_events, H.LONGEST_GAP_EVENTS_SQL),
     "banded_segments": (H.banded_segments, H.BANDED_SEGMENTS_SQL),
     "monthly_model_backfill": (H.monthly_model_backfill, H.MONTHLY_MODEL_BACKFILL_SQL),

@@ -124,6 +124,7 @@ PERU_MODEL = [
     ("Peru", "frequent_segment", label, 2640.0) for label in ("0-4", "5-13", "13-37", "Unknown")
 ] + [("Peru", "recency_segment", label, 2640.0) for label in ("30-60", "90-120", "Unknown")]
 
+# A made-up base request; each case below changes some of its fields.
 BASE = {
     "customer_id": 123,
     "country_code": "Peru",
