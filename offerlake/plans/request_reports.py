@@ -372,7 +372,7 @@ payload_shape AS (
     FROM payload_text
 ),
 parsed_payloads AS (
-    SELECT request_id, received_at,
+    SELECT request_id, received_at, payload,
         CASE WHEN schema_valid THEN CAST(json_extract_string(doc, '$.customer_id') AS BIGINT) END AS customer_id,
         CASE WHEN schema_valid THEN json_extract_string(doc, '$.country_code') END AS country_code,
         CASE WHEN schema_valid THEN json_extract_string(doc, '$.last_order_ts') END AS last_order_ts,
@@ -401,3 +401,44 @@ SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, country_code
 FROM scored
 GROUP BY ALL
 """
+
+PAYLOAD_REJECTIONS_SQL = SCORED_PAYLOADS_CTE + """
+SELECT request_id, timezone('UTC', received_at) AS received_at, payload, status,
+       CASE status
+           WHEN 'INVALID_SCHEMA' THEN 'provide a valid payload'
+           WHEN 'INVALID_DATE_FORMAT' THEN 'Incorrect data format, should be YYYY-MM-DD'
+           WHEN 'FIRST_AFTER_LAST' THEN 'Error in dates passed, first_order_ts cannot be greater than last_order_ts'
+           WHEN 'LAST_IN_FUTURE' THEN 'Error in dates passed, last_order_ts cannot be greater than current_ts'
+           WHEN 'INVALID_COUNTRY' THEN 'provide valid country_codes'
+           WHEN 'INVALID_SEGMENT' THEN 'Provide valid customer segment'
+           WHEN 'OUT_OF_RANGE' THEN 'value is outside every segment' END AS error_message
+FROM scored
+WHERE status NOT IN ('OK', 'NOT_AVAILABLE')
+"""
+
+COUNTRY_VARIANTS_SQL = r"""
+WITH allowed(name) AS (VALUES ('Peru'), ('Latvia'), ('Australia'), ('China')),
+folded_allowed AS (
+    SELECT name, lower(regexp_replace(translate(name, 'áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ',
+                                                'aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC'),
+                                      '[\s\x{00A0}]+', '', 'g')) AS folded
+    FROM allowed
+),
+texts AS (
+    SELECT 'voucher_history' AS source, country_code FROM voucher_history
+    UNION ALL
+    SELECT 'customer_requests', country_code FROM customer_requests
+),
+counted AS (
+    SELECT source, country_code, count(*) AS rows
+    FROM texts
+    WHERE country_code IS NULL OR country_code NOT IN (SELECT name FROM allowed)
+    GROUP BY source, country_code
+)
+SELECT c.source, c.country_code, a.name AS resembles, c.rows
+FROM counted c
+LEFT JOIN folded_allowed a
+  ON a.folded = lower(regexp_replace(translate(c.country_code, 'áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ',
+                                               'aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC'),
+                                     '[\s\x{00A0}]+', '', 'g'))
+"""
