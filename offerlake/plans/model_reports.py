@@ -25,7 +25,7 @@ def prepared(spark: SparkSession, root: str) -> DataFrame:
 
 def history_input(spark: SparkSession, root: str) -> DataFrame:
     """The raw history of ``root``, spread over the cores when its files are coarse."""
-    return spread_input(read_table(spark, root, VOUCHER_HISTORY))
+    return spread_input(read_table(spark, root, VOUCHER_HISTORY), ("timestamp",))
 
 
 def prepared_history(spark: SparkSession, root: str) -> DataFrame:

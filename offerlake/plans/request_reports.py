@@ -33,12 +33,12 @@ PAYLOAD_SCORE_COLUMNS = (
 
 def typed_requests(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_input(read_table(spark, root, CUSTOMER_REQUESTS))
+    return spread_input(read_table(spark, root, CUSTOMER_REQUESTS), ("request_id",))
 
 
 def payload_input(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_input(read_table(spark, root, REQUEST_PAYLOADS))
+    return spread_input(read_table(spark, root, REQUEST_PAYLOADS), ("request_id",))
 
 
 def stored_model_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -36,9 +36,10 @@ def spread_input(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int
     Parquet splits by row group, so a small file with one row group is read by
     a single task, and all per-row parsing before the first shuffle would run
     on one core. When the scan has fewer partitions than ``min_partitions``
-    (default: the default parallelism), the rows are dealt round-robin into
-    that many partitions (or hash-partitioned on ``keys``). Round-robin keeps
-    column pruning: only the columns the query uses are read and shuffled.
+    (default: the default parallelism), the rows are hash-partitioned on
+    ``keys`` into that many partitions (round-robin when no key is given,
+    which needs a sort first to stay repeatable on retry). A single, nearly
+    unique key column is cheapest: only it is added to the columns read.
     Inputs that are already split finely enough, as any large table is, are
     returned unchanged, so no shuffle is added at scale. Filters still reach
     the scan below the exchange.
