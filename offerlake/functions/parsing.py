@@ -16,9 +16,13 @@ from pyspark.sql.types import DataType, DateType, NumericType, StringType, Times
 # and HH:mm:ss with an optional fraction and an optional `Z` or +hh:mm/-hh:mm
 # offset; white space around the value is ignored.
 HISTORY_TIME_PATTERN = (
-    r"\A\s*\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z"
+    r"\A\s*(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z"
 )
 
+# Readable times lie within years 0001 to 9999 (UTC), the range every client can represent.
+EARLIEST_TIME = "0001-01-01 00:00:00"
+LATEST_TIME = "9999-12-31 23:59:59.999999"
+
 # Order counts written as plain decimal numbers, optionally signed, with an
 # optional exponent; white space around the value is ignored.
 ORDER_COUNT_PATTERN = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
@@ -54,18 +58,22 @@ def history_time(text: Column, data_type: DataType = StringType()) -> Column:
         return text.cast("timestamp")
     if not _is_text(data_type):
         return text.try_cast("string").try_cast("timestamp")
-    return F.when(text.rlike(HISTORY_TIME_PATTERN), strip_space(text).try_cast("timestamp"))
+    parsed = F.when(text.rlike(HISTORY_TIME_PATTERN), strip_space(text).try_cast("timestamp"))
+    in_range = parsed.between(F.lit(EARLIEST_TIME).cast("timestamp"), F.lit(LATEST_TIME).cast("timestamp"))
+    return F.when(in_range, parsed)
 
 
 def written_date(text: Column, data_type: DataType = StringType()) -> Column:
     """The calendar date as written at the start of a history time text.
 
     An offset in the text is not applied, so `2020-01-31T23:30:00-07:00` gives
-    2020-01-31. Unreadable text gives NULL. Typed timestamps give their UTC date.
+    2020-01-31. Text that does not read as a time (as :func:`history_time`
+    reads it) gives NULL. Typed timestamps give their UTC date.
     """
     if not _is_text(data_type):
         return history_time(text, data_type).cast("date")
-    return F.when(text.rlike(HISTORY_TIME_PATTERN), F.substring(strip_space(text), 1, 10).try_cast("date"))
+    readable = history_time(text, data_type).isNotNull()
+    return F.when(readable, F.substring(strip_space(text), 1, 10).try_cast("date"))
 
 
 def order_count(text: Column, data_type: DataType = StringType()) -> Column:

@@ -51,11 +51,6 @@ def with_parsed_times(requests: DataFrame, as_of: Column) -> DataFrame:
     return parsed.withColumn("_elapsed", whole_days_between(F.col("_last_ts"), as_of))
 
 
-def elapsed_days(as_of: Column) -> Column:
-    """Whole 24-hour periods from the request's last order to ``as_of``."""
-    return whole_days_between(request_time(F.col("last_order_ts")), as_of)
-
-
 def requested_label(
     elapsed: Column, recency: Scheme = REQUEST_RECENCY, frequency: Scheme = REQUEST_FREQUENCY
 ) -> Column:

@@ -102,27 +102,37 @@ def frequent_distribution(spark: SparkSession, root: str) -> DataFrame:
 # timestamps without a zone.
 
 PREPARED_HISTORY_CTE = r"""
-WITH typed AS (
-    SELECT
-        "timestamp",
-        country_code,
+WITH read_times AS (
+    SELECT *,
         CASE WHEN regexp_matches("timestamp", '\A\s*\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z')
+                  AND NOT regexp_matches("timestamp", '\A\s*0000')
              THEN CASE WHEN regexp_matches("timestamp", '(?:Z|[+-]\d{2}:\d{2})\s*\z')
                        THEN timezone('UTC', try_cast(regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS TIMESTAMPTZ))
                        ELSE try_cast(regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS TIMESTAMP) END
-             END AS event_timestamp,
-        CASE WHEN regexp_matches("timestamp", '\A\s*\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z')
-             THEN try_cast(substr(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), 1, 10) AS DATE) END AS written_date,
+             END AS event_read,
         CASE WHEN regexp_matches(last_order_ts, '\A\s*\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\s*\z')
+                  AND NOT regexp_matches(last_order_ts, '\A\s*0000')
              THEN CASE WHEN regexp_matches(last_order_ts, '(?:Z|[+-]\d{2}:\d{2})\s*\z')
                        THEN timezone('UTC', try_cast(regexp_replace(last_order_ts, '^\s+|\s+$', '', 'g') AS TIMESTAMPTZ))
                        ELSE try_cast(regexp_replace(last_order_ts, '^\s+|\s+$', '', 'g') AS TIMESTAMP) END
-             END AS last_order_ts,
+             END AS last_read
+    FROM voucher_history
+),
+typed AS (
+    SELECT
+        "timestamp",
+        country_code,
+        CASE WHEN event_read BETWEEN TIMESTAMP '0001-01-01 00:00:00' AND TIMESTAMP '9999-12-31 23:59:59.999999'
+             THEN event_read END AS event_timestamp,
+        CASE WHEN event_read BETWEEN TIMESTAMP '0001-01-01 00:00:00' AND TIMESTAMP '9999-12-31 23:59:59.999999'
+             THEN try_cast(substr(regexp_replace("timestamp", '^\s+|\s+$', '', 'g'), 1, 10) AS DATE) END AS written_date,
+        CASE WHEN last_read BETWEEN TIMESTAMP '0001-01-01 00:00:00' AND TIMESTAMP '9999-12-31 23:59:59.999999'
+             THEN last_read END AS last_order_ts,
         timezone('UTC', first_order_ts) AS first_order_ts,
         CASE WHEN regexp_matches(total_orders, '\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z')
              THEN try_cast(regexp_replace(total_orders, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS orders_read,
         voucher_amount AS amount_read
-    FROM voucher_history
+    FROM read_times
 ),
 filled AS (
     SELECT
