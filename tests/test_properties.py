@@ -112,3 +112,60 @@ def test_order_counts(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     for row in df.select("i", order_count(F.col("t")).alias("o")).collect():
         assert row["o"] == python_order_count(values[row["i"]]), repr(values[row["i"]])
+
+
+def python_model(rows):
+    """Brute-force offer model: per country and label, the most frequent amount (lowest on ties)."""
+    from collections import Counter, defaultdict
+
+    counts = defaultdict(Counter)
+    for event, country, last, orders, amount in rows:
+        if country is None:
+            continue
+        start, end = python_history_time(last), python_written_date(event)
+        gap = None if start is None or end is None else (end - start.date()).days
+        if gap is None or gap < 30:
+            recency = "Unknown"
+        else:
+            recency = next(label for low, label in ((180, "180+"), (120, "120-180"), (90, "90-120"), (60, "60-90"), (30, "30-60")) if gap >= low)
+        total = python_order_count(orders)
+        if 0 <= total <= 4:
+            frequency = "0-4"
+        elif 5 <= total <= 13:
+            frequency = "5-13"
+        elif 13 < total <= 37:
+            frequency = "13-37"
+        else:
+            frequency = "Unknown"
+        value = 0.0 if amount is None or amount != amount else amount
+        counts[(country, "recency_segment", recency)][value] += 1
+        counts[(country, "frequent_segment", frequency)][value] += 1
+    model = set()
+    for key, by_amount in counts.items():
+        best = max(by_amount.values())
+        model.add((*key, min(a for a, n in by_amount.items() if n == best), best))
+    return model
+
+
+history_rows = st.tuples(
+    st.one_of(near_dates, st.sampled_from(["2020-03-01", "2020-01-31T23:30:00-07:00", "garbage", ""])),
+    st.sampled_from(["Peru", "peru", " Peru", "", None, "China"]),
+    st.sampled_from(["2020-01-01 00:00:00", "2019-06-30", "2020-03-15T10:00:00Z", "unknown", None]),
+    st.sampled_from(["4", "4.5", "5", "13", "13.5", "37", "38", "", None, "NaN", " 7 ", "-1"]),
+    st.one_of(st.sampled_from([0.0, 500.0, 2500.0, -500.0, float("nan")]), st.none()),
+)
+
+
+@settings(max_examples=4, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(history_rows, min_size=1, max_size=200))
+def test_model_against_brute_force(spark, rows):
+    from offerlake.operators.model import build_model
+    from offerlake.operators.prepare import prepare_history
+
+    raw = spark.createDataFrame(
+        [(e, c, lt, None, o, a) for e, c, lt, o, a in rows],
+        "timestamp string, country_code string, last_order_ts string, first_order_ts timestamp, "
+        "total_orders string, voucher_amount double",
+    )
+    got = {tuple(r) for r in build_model(prepare_history(raw)).collect()}
+    assert got == python_model(rows)
