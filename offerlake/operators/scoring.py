@@ -86,16 +86,20 @@ def pricing_rows(
 def score(
     requests: DataFrame,
     model_rows: DataFrame,
-    as_of: Column,
+    as_of: Column | None = None,
     countries: Sequence[str] = ALLOWED_COUNTRIES,
     strict: bool = False,
 ) -> DataFrame:
     """Score every request: one output row per input row, in the input's partitions.
 
-    Adds ``segment_value`` (for OK and NOT_AVAILABLE), ``voucher_amount`` (for
-    OK), ``status`` and ``error_message`` (for rejections). With ``strict`` the
-    job fails on the first rejected request instead of recording it.
+    ``as_of`` is the moment requests are judged at (a column, such as the
+    arrival time, or a literal); by default the query's current time, read
+    once per query. Adds ``segment_value`` (for OK and NOT_AVAILABLE),
+    ``voucher_amount`` (for OK), ``status`` and ``error_message`` (for
+    rejections). With ``strict`` the job fails on the first rejected request
+    instead of recording it.
     """
+    as_of = F.current_timestamp() if as_of is None else as_of
     checks = check_columns(as_of, countries, last=F.col("_last_ts"), first=F.col("_first_ts"))
     staged = with_parsed_times(requests, as_of).withColumns(checks).withColumn("_rejected", rejection_status())
     staged = staged.withColumn("_label", F.when(F.col("_rejected").isNull(), requested_label(F.col("_elapsed"))))
