@@ -145,6 +145,24 @@ def model_drift(spark: SparkSession, root: str) -> DataFrame:
     return model_ops.model_drift(segment_model(spark, root), stored_model_rows(spark, root))
 
 
+def customer_request_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per customer: how many, on how many UTC days, first and last, and share of all requests.
+
+    One aggregate by customer; partial aggregation absorbs a customer who sends
+    a large share of all requests. The total comes from a scalar subquery
+    that reads only the row count.
+    """
+    requests = typed_requests(spark, root)
+    total = requests.select(F.count(F.lit(1))).scalar()
+    return requests.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct(F.to_date("requested_at")).alias("active_days"),
+        F.min("requested_at").alias("first_request_at"),
+        F.max("requested_at").alias("last_request_at"),
+        (F.count(F.lit(1)) / total).alias("request_share"),
+    )
+
+
 def duplicate_requests(spark: SparkSession, root: str) -> DataFrame:
     """Request ids delivered more than once, with delivery counts and arrival span."""
     payloads = payload_input(spark, root)
@@ -442,3 +460,12 @@ LEFT JOIN folded_allowed a
                                                'aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC'),
                                      '[\s\x{00A0}]+', '', 'g'))
 """
+
+CUSTOMER_REQUEST_VOLUME_SQL = """
+SELECT customer_id, count(*) AS requests,
+       count(DISTINCT CAST(timezone('UTC', requested_at) AS DATE)) AS active_days,
+       timezone('UTC', min(requested_at)) AS first_request_at, timezone('UTC', max(requested_at)) AS last_request_at,
+       count(*) / (SELECT count(*) FROM customer_requests) AS request_share
+FROM customer_requests
+GROUP BY customer_id
+"""
