@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from offerlake.functions import parsing
 from offerlake.functions.bands import HISTORY_FREQUENCY, HISTORY_RECENCY, Scheme
@@ -30,6 +31,23 @@ PREPARED_COLUMNS = (
 )
 
 
+# The schema of prepared rows.
+PREPARED_SCHEMA = StructType(
+    [
+        StructField("timestamp", StringType()),
+        StructField("country_code", StringType()),
+        StructField("event_timestamp", TimestampType()),
+        StructField("last_order_ts", TimestampType()),
+        StructField("first_order_ts", TimestampType()),
+        StructField("total_orders", DoubleType()),
+        StructField("voucher_amount", DoubleType()),
+        StructField("days_since_last_order", DoubleType()),
+        StructField("recency_segment", StringType()),
+        StructField("frequent_segment", StringType()),
+    ]
+)
+
+
 def filter_countries(raw: DataFrame, countries: Iterable[str] | None) -> DataFrame:
     """Keep rows whose ``country_code`` text equals one of ``countries`` exactly.
 

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators.model import build_model, model_documents
-from offerlake.operators.prepare import prepare_history
+from offerlake.operators.prepare import PREPARED_SCHEMA, prepare_history
 from offerlake.session import build_session, fresh_location, use_utc
 from offerlake.sources.documents import read_documents, write_documents
 from offerlake.sources.history import read_history
@@ -56,6 +56,25 @@ def segment_model_job(spark: SparkSession, root: str) -> DataFrame:
     return run_segment_model_job(spark, table_path(root, VOUCHER_HISTORY), output)
 
 
+def run_segment_model_from_table(
+    spark: SparkSession,
+    table_path_: str,
+    output_path: str,
+    countries: Iterable[str] | None = None,
+) -> DataFrame:
+    """Build and write the model from a country-partitioned prepared table (see ``history-by-country``).
+
+    The rows are already prepared and labelled, and selecting countries prunes
+    the table's partition folders, so a run for a few countries reads only
+    their files.
+    """
+    use_utc(spark)
+    selected = None if countries is None else list(countries)
+    prepared = read_history_by_country(spark, table_path_, PREPARED_SCHEMA, selected)
+    write_documents(model_documents(build_model(prepared)), output_path)
+    return read_documents(spark, output_path, selected)
+
+
 def run_history_by_country_write(
     spark: SparkSession, history_path: str, output_path: str, countries: Iterable[str] | None = None
 ) -> DataFrame:
@@ -84,12 +103,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     history.add_argument("--history", required=True)
     history.add_argument("--output", required=True)
     history.add_argument("--country", action="append")
+    from_table = commands.add_parser(
+        "segment-model-from-table", help="build the offer model from the country-partitioned prepared table"
+    )
+    from_table.add_argument("--table", required=True, help="table written by history-by-country")
+    from_table.add_argument("--output", required=True)
+    from_table.add_argument("--country", action="append")
     args = parser.parse_args(argv)
     spark = build_session("offerlake-" + args.command)
     if args.command == "segment-model":
         run_segment_model_job(spark, args.history, args.output, args.country)
-    else:
+    elif args.command == "history-by-country":
         run_history_by_country_write(spark, args.history, args.output, args.country)
+    else:
+        run_segment_model_from_table(spark, args.table, args.output, args.country)
 
 
 if __name__ == "__main__":
