@@ -32,9 +32,13 @@ _MEMBER = f"{_WS}{_STRING}{_WS}:{_WS}(?:{_STRING}|{_INTEGER}){_WS}"
 FLAT_OBJECT_PATTERN = rf"\A{_WS}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_WS}\z"
 
 
-def payload_matches_schema(payload: Column) -> Column:
-    """True when the payload text is exactly one request object; never NULL."""
-    variant = F.try_parse_json(payload)
+def payload_matches_schema(payload: Column, variant: Column | None = None) -> Column:
+    """True when the payload text is exactly one request object; never NULL.
+
+    ``variant`` is the payload parsed with ``try_parse_json``; pass a column
+    parsed once when the fields are extracted from it too.
+    """
+    variant = F.try_parse_json(payload) if variant is None else variant
     matches = payload.rlike(FLAT_OBJECT_PATTERN) & (F.schema_of_variant(variant) == F.lit(PAYLOAD_SCHEMA_TEXT))
     return F.coalesce(matches, F.lit(False))
 
@@ -45,8 +49,9 @@ def parse_payloads(payloads: DataFrame, payload_column: str = "payload") -> Data
     Fields of payloads that fail the schema are NULL; the raw text stays in
     ``payload_column`` for inspection.
     """
-    valid = payload_matches_schema(F.col(payload_column))
-    variant = F.try_parse_json(F.col(payload_column))
+    # The JSON text is parsed once, in its own projection; the schema check and
+    # the field extraction both read that column.
+    valid = payload_matches_schema(F.col(payload_column), F.col("_variant"))
     fields = {
         name: F.when(
             F.col("schema_valid"),
@@ -55,7 +60,8 @@ def parse_payloads(payloads: DataFrame, payload_column: str = "payload") -> Data
         for name in REQUEST_FIELDS
     }
     return (
-        payloads.withColumns({"schema_valid": valid, "_variant": variant})
+        payloads.withColumn("_variant", F.try_parse_json(F.col(payload_column)))
+        .withColumn("schema_valid", valid)
         .withColumns(fields)
         .drop("_variant")
     )
