@@ -44,8 +44,13 @@ def spread_input(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int
     returned unchanged, so no shuffle is added at scale. Filters still reach
     the scan below the exchange.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if partitions >= target:
         return df
     if keys:
         return df.repartition(target, *keys)

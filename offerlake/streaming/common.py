@@ -32,8 +32,16 @@ def file_stream(
     reader: DataStreamReader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    hadoop_path, fs = _hadoop_path(spark, path)
-    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile():
+    try:
+        hadoop_path, fs = _hadoop_path(spark, path)
+        single_file = fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+    except Exception:
+        # Without file-system access, a path ending in `.parquet` is taken as one file.
+        single_file = path.rstrip("/").endswith(".parquet") and "/" in path
+        if single_file:
+            folder, name = path.rstrip("/").rsplit("/", 1)
+            return reader.option("pathGlobFilter", name).parquet(folder)
+    if single_file:
         reader = reader.option("pathGlobFilter", hadoop_path.getName())
         path = hadoop_path.getParent().toString()
     return reader.parquet(path)
@@ -45,8 +53,14 @@ def write_batch(batch: DataFrame, output: str, batch_id: int) -> None:
 
 
 def finished_batches(spark: SparkSession, output: str) -> list[int]:
-    """Ids of the batch folders present under ``output`` (metadata listing only)."""
-    hadoop_path, fs = _hadoop_path(spark, output)
+    """Ids of the finished batch folders under ``output`` (a metadata listing only).
+
+    A folder counts once its write committed (``_SUCCESS`` is present).
+    """
+    try:
+        hadoop_path, fs = _hadoop_path(spark, output)
+    except Exception:
+        return _batches_from_data(spark, output)
     if not fs.exists(hadoop_path):
         return []
     ids = []
@@ -59,6 +73,15 @@ def finished_batches(spark: SparkSession, output: str) -> list[int]:
     return sorted(ids)
 
 
+def _batches_from_data(spark: SparkSession, output: str) -> list[int]:
+    """Batch ids found by reading the partition column, for sessions without file-system access."""
+    try:
+        rows = spark.read.parquet(output).select(BATCH_COLUMN).distinct().collect()
+    except Exception:
+        return []
+    return sorted(int(row[0]) for row in rows)
+
+
 def read_appended(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """All finished batches of an append-style output, without the batch column."""
     batches = finished_batches(spark, output)
