@@ -45,12 +45,12 @@ def _is_text(data_type: DataType) -> bool:
     return isinstance(data_type, StringType)
 
 
-def history_time(text: Column, data_type: DataType = StringType()) -> Column:
-    """Read a history time value as a UTC timestamp.
+def history_time_read(text: Column, data_type: DataType = StringType()) -> Column:
+    """The raw reading of a history time value, before the range check of :func:`history_time`.
 
     Text must match :data:`HISTORY_TIME_PATTERN`; an offset is converted to UTC
-    and a bare date means midnight. Anything else gives NULL. Columns that are
-    already typed as timestamps or dates are passed through.
+    and a bare date means midnight. Columns already typed as timestamps or
+    dates are passed through.
     """
     if isinstance(data_type, TimestampType):
         return text
@@ -58,9 +58,27 @@ def history_time(text: Column, data_type: DataType = StringType()) -> Column:
         return text.cast("timestamp")
     if not _is_text(data_type):
         return text.try_cast("string").try_cast("timestamp")
-    parsed = F.when(text.rlike(HISTORY_TIME_PATTERN), strip_space(text).try_cast("timestamp"))
-    in_range = parsed.between(F.lit(EARLIEST_TIME).cast("timestamp"), F.lit(LATEST_TIME).cast("timestamp"))
-    return F.when(in_range, parsed)
+    return F.when(text.rlike(HISTORY_TIME_PATTERN), strip_space(text).try_cast("timestamp"))
+
+
+def within_time_range(timestamp: Column) -> Column:
+    """The timestamp when it lies within years 0001 to 9999, else NULL."""
+    in_range = timestamp.between(F.lit(EARLIEST_TIME).cast("timestamp"), F.lit(LATEST_TIME).cast("timestamp"))
+    return F.when(in_range, timestamp)
+
+
+def history_time(text: Column, data_type: DataType = StringType()) -> Column:
+    """Read a history time value as a UTC timestamp; unreadable text gives NULL.
+
+    For use on one column at a time; the preparation step reads the text once
+    with :func:`history_time_read` and applies :func:`within_time_range` to it.
+    """
+    return within_time_range(history_time_read(text, data_type))
+
+
+def written_date_of(text: Column, readable: Column) -> Column:
+    """The date written at the start of a history time text, when ``readable`` is true."""
+    return F.when(readable, F.substring(strip_space(text), 1, 10).try_cast("date"))
 
 
 def written_date(text: Column, data_type: DataType = StringType()) -> Column:
@@ -72,8 +90,7 @@ def written_date(text: Column, data_type: DataType = StringType()) -> Column:
     """
     if not _is_text(data_type):
         return history_time(text, data_type).cast("date")
-    readable = history_time(text, data_type).isNotNull()
-    return F.when(readable, F.substring(strip_space(text), 1, 10).try_cast("date"))
+    return written_date_of(text, history_time(text, data_type).isNotNull())
 
 
 def order_count(text: Column, data_type: DataType = StringType()) -> Column:

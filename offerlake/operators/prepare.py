@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -60,25 +60,44 @@ def filter_countries(raw: DataFrame, countries: Iterable[str] | None) -> DataFra
     return raw.where(F.col("country_code").isin(wanted))
 
 
-def typed_history_columns(raw: DataFrame) -> dict[str, Column]:
-    """Expressions for the typed history values, chosen by the input column types."""
+def typed_history(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed history values (all prepared columns but the labels), plus the ``keep`` columns.
+
+    Each time text is read once into a helper column by a first projection;
+    the range check, the written date and the day gap read that column. Spark
+    does not merge a costly expression that is used several times back into
+    its users, so every text is parsed once per row.
+    """
     require_columns(raw)
     types = {field.name: field.dataType for field in raw.schema.fields}
-    stamp, last = F.col("timestamp"), F.col("last_order_ts")
-    event_ts = parsing.history_time(stamp, types["timestamp"])
-    last_ts = parsing.history_time(last, types["last_order_ts"])
-    first_ts = parsing.history_time(F.col("first_order_ts"), types["first_order_ts"])
-    gap = parsing.calendar_days_between(last_ts.cast("date"), parsing.written_date(stamp, types["timestamp"]))
-    return {
-        "timestamp": stamp.cast("string"),
-        "country_code": F.col("country_code").cast("string"),
-        "event_timestamp": event_ts,
-        "last_order_ts": last_ts,
-        "first_order_ts": first_ts,
-        "total_orders": parsing.order_count(F.col("total_orders"), types["total_orders"]),
-        "voucher_amount": parsing.amount(F.col("voucher_amount"), types["voucher_amount"]),
-        "days_since_last_order": gap,
-    }
+    stamp_is_text = isinstance(types["timestamp"], StringType)
+    read = raw.select(
+        *keep,
+        F.col("timestamp").cast("string").alias("timestamp"),
+        F.col("country_code").cast("string").alias("country_code"),
+        parsing.history_time_read(F.col("timestamp"), types["timestamp"]).alias("_event_read"),
+        parsing.history_time_read(F.col("last_order_ts"), types["last_order_ts"]).alias("_last_read"),
+        parsing.history_time(F.col("first_order_ts"), types["first_order_ts"]).alias("first_order_ts"),
+        parsing.order_count(F.col("total_orders"), types["total_orders"]).alias("total_orders"),
+        parsing.amount(F.col("voucher_amount"), types["voucher_amount"]).alias("voucher_amount"),
+    )
+    event_ts = parsing.within_time_range(F.col("_event_read"))
+    last_ts = parsing.within_time_range(F.col("_last_read"))
+    if stamp_is_text:
+        written = parsing.written_date_of(F.col("timestamp"), event_ts.isNotNull())
+    else:
+        written = event_ts.cast("date")
+    return read.select(
+        *keep,
+        "timestamp",
+        "country_code",
+        event_ts.alias("event_timestamp"),
+        last_ts.alias("last_order_ts"),
+        "first_order_ts",
+        "total_orders",
+        "voucher_amount",
+        parsing.calendar_days_between(last_ts.cast("date"), written).alias("days_since_last_order"),
+    )
 
 
 def prepare_history(
@@ -95,8 +114,7 @@ def prepare_history(
       to the date written in the event text (its offset is not applied).
     * ``recency_segment`` / ``frequent_segment``: labels from the two schemes, never NULL.
     """
-    exprs = typed_history_columns(filter_countries(raw, countries))
-    typed = filter_countries(raw, countries).select(*[expr.alias(name) for name, expr in exprs.items()])
+    typed = typed_history(filter_countries(raw, countries))
     return with_segments(typed, recency, frequency).select(*PREPARED_COLUMNS)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions import parsing
-from offerlake.operators.prepare import PREPARED_COLUMNS, typed_history_columns
+from offerlake.operators.prepare import PREPARED_COLUMNS, typed_history
 from offerlake.sources.history import HISTORY_COLUMNS
 
 
@@ -62,17 +62,22 @@ def history_quality(raw: DataFrame) -> DataFrame:
     ``n - 1`` repeated rows.
     """
     types = {field.name: field.dataType for field in raw.schema.fields}
-    distinct = raw.groupBy(*HISTORY_COLUMNS).agg(_count().alias("_copies"))
-    typed = typed_history_columns(distinct)
+    distinct = raw.groupBy(*HISTORY_COLUMNS).agg(_count().alias("_copies")).withColumns(
+        {
+            "missing_orders": parsing.missing_count(F.col("total_orders"), types["total_orders"]),
+            "missing_amount": parsing.missing_amount(F.col("voucher_amount"), types["voucher_amount"]),
+        }
+    )
+    typed = typed_history(distinct, keep=("_copies", "missing_orders", "missing_amount"))
     flags = {
-        "bad_timestamp": typed["event_timestamp"].isNull(),
-        "bad_last_order": typed["last_order_ts"].isNull(),
-        "missing_orders": parsing.missing_count(F.col("total_orders"), types["total_orders"]),
-        "missing_amount": parsing.missing_amount(F.col("voucher_amount"), types["voucher_amount"]),
-        "negative_gap": F.coalesce(typed["days_since_last_order"] < 0, F.lit(False)),
-        "before_first_order": F.coalesce(typed["event_timestamp"] < typed["first_order_ts"], F.lit(False)),
+        "bad_timestamp": F.col("event_timestamp").isNull(),
+        "bad_last_order": F.col("last_order_ts").isNull(),
+        "missing_orders": F.col("missing_orders"),
+        "missing_amount": F.col("missing_amount"),
+        "negative_gap": F.coalesce(F.col("days_since_last_order") < 0, F.lit(False)),
+        "before_first_order": F.coalesce(F.col("event_timestamp") < F.col("first_order_ts"), F.lit(False)),
     }
-    weighted = distinct.select(
+    weighted = typed.select(
         "country_code",
         "_copies",
         *[F.when(flag, F.col("_copies")).otherwise(F.lit(0)).alias(name) for name, flag in flags.items()],
