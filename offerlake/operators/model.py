@@ -187,7 +187,7 @@ def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFra
     winner per month and segment comes from those running totals. The work
     grows with segments x amounts x months, not with events x months.
 
-    With ``staging`` (a folder in shared storage), the monthly counts are
+    With ``staging`` (a new folder in shared storage), the monthly counts are
     written there once and everything after reads that small table, so the
     history is scanned exactly once and the lineage is cut.
     """
@@ -201,7 +201,7 @@ def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFra
         .agg(F.count(F.lit(1)).alias("_added"))
     )
     if staging is not None:
-        monthly.write.mode("overwrite").parquet(staging)
+        monthly.write.mode("errorifexists").parquet(staging)
         monthly = prepared.sparkSession.read.parquet(staging)
     # Reading the count column too keeps the subquery's plan equal to the main
     # one, so without staging Spark can still reuse the exchange.

@@ -102,12 +102,13 @@ def write_scored(scored: DataFrame, path: str) -> tuple[str, str]:
     """Write priced (OK, NOT_AVAILABLE) and rejected requests to separate outputs in one pass.
 
     The rows are scored once and written once, split into the folders
-    ``outcome=priced`` and ``outcome=rejected`` under ``path``; the two paths
-    are returned. Rejected rows keep their ``error_message``.
+    ``outcome=priced`` and ``outcome=rejected`` under ``path``, which must not
+    exist yet; the two paths are returned. Rejected rows keep their
+    ``error_message``.
     """
     accepted = F.col("status").isin(OK, NOT_AVAILABLE)
     outcome = F.when(accepted, F.lit("priced")).otherwise(F.lit("rejected"))
-    scored.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    scored.withColumn("outcome", outcome).write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return f"{path}/outcome=priced", f"{path}/outcome=rejected"
 
 
