@@ -19,6 +19,7 @@ dimension, label, amount) groups, not by rows.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offerlake.operators.model import amount_counts, top_amounts
 from offerlake.operators.prepare import prepare_history
 from offerlake.operators.scoring import score
-from offerlake.session import use_utc
+from offerlake.session import build_session, use_utc
 from offerlake.sources.documents import PARTITION_COLUMN, document_rows
 from offerlake.sources.history_table import with_country_key
 from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
@@ -183,3 +184,39 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def main(argv=None) -> None:
+    """Command line: run one streaming job continuously, or until the landed files are processed."""
+    parser = argparse.ArgumentParser(prog="offerlake.streaming.jobs", description=main.__doc__)
+    parser.add_argument("--every", help="run a batch every N seconds (default: process what has landed, then stop)")
+    parser.add_argument("--max-files", type=int, help="at most this many new files per batch")
+    commands = parser.add_subparsers(dest="command", required=True)
+    ingest = commands.add_parser("ingest-history", help="append prepared history to a country-partitioned table")
+    ingest.add_argument("--history", required=True)
+    model = commands.add_parser("model-upkeep", help="publish the offer model after every batch of history")
+    model.add_argument("--history", required=True)
+    for name, text in (("score-payloads", "score request payloads"), ("status-counts", "count payload outcomes")):
+        command = commands.add_parser(name, help=text)
+        command.add_argument("--payloads", required=True)
+        command.add_argument("--documents", required=True, help="stored offer documents (Parquet table)")
+    for command in (ingest, model, *[commands.choices[n] for n in ("score-payloads", "status-counts")]):
+        command.add_argument("--output", required=True)
+        command.add_argument("--checkpoint", required=True)
+    args = parser.parse_args(argv)
+    spark = build_session("offerlake-" + args.command)
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else None
+    common = {"max_files_per_trigger": args.max_files, "trigger": trigger}
+    if args.command == "ingest-history":
+        query = start_history_ingest(spark, args.history, args.output, args.checkpoint, **common)
+    elif args.command == "model-upkeep":
+        query = start_model_upkeep(spark, args.history, args.output, args.checkpoint, **common)
+    elif args.command == "score-payloads":
+        query = start_payload_scoring(spark, args.payloads, args.documents, args.output, args.checkpoint, **common)
+    else:
+        query = start_request_status_counts(spark, args.payloads, args.documents, args.output, args.checkpoint, **common)
+    run_to_end(query)
+
+
+if __name__ == "__main__":
+    main()
