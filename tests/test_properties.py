@@ -169,3 +169,97 @@ def test_model_against_brute_force(spark, rows):
     )
     got = {tuple(r) for r in build_model(prepare_history(raw)).collect()}
     assert got == python_model(rows)
+
+
+ALLOWED = ("Peru", "Latvia", "Australia", "China")
+# A made-up stored model: Peru prices some labels of both dimensions, China only recency.
+STORED = {
+    ("Peru", "recency_segment", "0-30"): 100.0,
+    ("Peru", "recency_segment", "180+"): 0.0,
+    ("Peru", "frequent_segment", "13-37"): 300.0,
+    ("Peru", "frequent_segment", "37+"): 400.0,
+    ("China", "recency_segment", "30-60"): 500.0,
+}
+
+
+def python_score(request, as_of):
+    """Status, label and amount of one typed request, read from the request rules."""
+    fields = [request[k] for k in ("customer_id", "country_code", "last_order_ts", "first_order_ts",
+                                   "total_orders", "segment_name")]
+    if any(v is None for v in fields):
+        return "INVALID_SCHEMA", None, None
+    last, first = python_request_time(request["last_order_ts"]), python_request_time(request["first_order_ts"])
+    if last is None or first is None:
+        return "INVALID_DATE_FORMAT", None, None
+    if first > last:
+        return "FIRST_AFTER_LAST", None, None
+    if last > as_of:
+        return "LAST_IN_FUTURE", None, None
+    if request["country_code"] not in ALLOWED:
+        return "INVALID_COUNTRY", None, None
+    if request["segment_name"] not in ("recency_segment", "frequent_segment"):
+        return "INVALID_SEGMENT", None, None
+    if request["segment_name"] == "recency_segment":
+        days = (as_of - last) // dt.timedelta(days=1)
+        bands = [(0, 30, "0-30"), (30, 60, "30-60"), (60, 90, "60-90"), (90, 120, "90-120"), (120, 180, "120-180"),
+                 (180, 10000, "180+")]
+        value = days
+    else:
+        bands = [(0, 5, "0-4"), (5, 14, "5-13"), (14, 38, "13-37"), (30, 10000, "37+")]
+        value = request["total_orders"]
+    label = next((name for low, high, name in bands if low <= value < high), None)
+    if label is None:
+        return "OUT_OF_RANGE", None, None
+    amount = STORED.get((request["country_code"], request["segment_name"], label))
+    return ("OK", label, amount) if amount is not None else ("NOT_AVAILABLE", label, None)
+
+
+AS_OF = dt.datetime(2021, 5, 4, 12, 30, 15, 250000)
+edge_days = st.sampled_from([0, 1, 29, 30, 59, 60, 89, 90, 119, 120, 179, 180, 9999, 10000, -1])
+edge_micros = st.sampled_from([-1_000_000, -1, 0, 1, 1_000_000, 250_000])
+
+
+@st.composite
+def typed_requests(draw):
+    days = draw(edge_days)
+    shift = draw(edge_micros)
+    last = AS_OF - dt.timedelta(days=days) + dt.timedelta(microseconds=shift)
+    last_text = draw(st.sampled_from([
+        last.strftime("%Y-%m-%d %H:%M:%S"),
+        f"{last.year}-{last.month}-{last.day}  {last.hour}:{last.minute}:{last.second}",
+        last.strftime("%Y-%m-%dT%H:%M:%S"),
+        "2021-02-30 00:00:00",
+    ]))
+    first_text = draw(st.sampled_from(["2001-01-01 00:00:00", "2030-01-01 00:00:00", "not a date", None]))
+    return {
+        "customer_id": draw(st.one_of(st.none(), st.integers(min_value=1, max_value=10**12))),
+        "country_code": draw(st.sampled_from([*ALLOWED, "peru", "Chile", None])),
+        "last_order_ts": last_text,
+        "first_order_ts": first_text,
+        "total_orders": draw(st.one_of(st.none(), st.sampled_from([-1, 0, 4, 5, 13, 14, 29, 30, 37, 38, 9999, 10000]))),
+        "segment_name": draw(st.sampled_from(["recency_segment", "frequent_segment", "recency", None])),
+    }
+
+
+@settings(max_examples=4, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate])
+@given(st.lists(typed_requests(), min_size=50, max_size=200))
+def test_scoring_against_the_request_rules(spark, requests):
+    from offerlake.operators.scoring import score
+
+    schema = (
+        "request_id bigint, customer_id bigint, country_code string, last_order_ts string, "
+        "first_order_ts string, total_orders bigint, segment_name string"
+    )
+    df = spark.createDataFrame(
+        [(i, r["customer_id"], r["country_code"], r["last_order_ts"], r["first_order_ts"], r["total_orders"],
+          r["segment_name"]) for i, r in enumerate(requests)],
+        schema,
+    )
+    model = spark.createDataFrame(
+        [(*key, amount) for key, amount in STORED.items()],
+        "country_code string, segment_name string, segment_value string, voucher_amount double",
+    )
+    as_of = F.lit(AS_OF).cast("timestamp")
+    for row in score(df, model, as_of).collect():
+        expected = python_score(requests[row["request_id"]], AS_OF)
+        assert (row["status"], row["segment_value"], row["voucher_amount"]) == expected, requests[row["request_id"]]
