@@ -18,7 +18,6 @@ from offerlake.functions.bands import FREQUENT_SEGMENT, RECENCY_SEGMENT, REQUEST
 from offerlake.functions.parsing import request_time, whole_days_between
 from offerlake.operators.validation import (
     ALLOWED_COUNTRIES,
-    CHECK_NAMES,
     NOT_AVAILABLE,
     OK,
     OUT_OF_RANGE,
