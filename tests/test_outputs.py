@@ -243,3 +243,27 @@ def test_read_document_files(spark):
         handle.write("not a document")
     rows = {tuple(r) for r in read_document_files(spark, folder).collect()}
     assert rows == {("Peru", name, label, 2640.0) for name, labels in document.items() for label in labels}
+
+
+def test_small_public_helpers(spark, data_root):
+    from offerlake.operators.profiles import sorted_day_gaps
+    from offerlake.operators.validation import CHECK_NAMES, with_checks
+    from offerlake.sources.documents import read_document_table, write_documents, written_document_rows
+
+    folder = table_folder(data_root, "sf0.001")
+    stored = read_document_table(spark, table_path(folder, "segment_documents"))
+    assert bag(stored) == bag(request_reports.stored_model_rows(spark, folder))
+
+    documents = model_documents(model_reports.segment_model(spark, folder))
+    path = tempfile.mkdtemp(prefix="offerlake-helpers-") + "/docs"
+    write_documents(documents, path)
+    assert bag(written_document_rows(spark, path)) == bag(
+        model_reports.segment_model(spark, folder).select("country_code", "segment_name", "segment_value", "voucher_amount")
+    )
+
+    checked = with_checks(spark.read.parquet(table_path(folder, "customer_requests")), F.col("requested_at"))
+    flags = checked.select(*CHECK_NAMES)
+    assert bag(flags) == bag(request_reports.request_checks(spark, folder).select(*CHECK_NAMES))
+
+    gaps = spark.createDataFrame([([3, -1, 3, 40],)], "g array<int>").select(sorted_day_gaps(F.col("g"))).first()[0]
+    assert gaps == [40, 3, 3, -1]
