@@ -15,7 +15,9 @@ from offerlake.llm.exact_duplicates import exact_duplicates
 from offerlake.llm.line_duplicates import drop_shared_lines
 from offerlake.llm.packing import pack_documents
 from offerlake.llm.personal_data import BASE_KINDS, personal_data
+from offerlake.llm.quality import quality_scores
 from offerlake.llm.sharding import shard_by_bytes
+from offerlake.llm.toxicity import toxicity_scores
 from offerlake.llm.url_filter import judge_urls
 from offerlake.sources.tables import read_table
 
@@ -28,6 +30,10 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 
+#: Words whose presence in a text labelled toxic makes it an insult, or contempt.
+INSULTS = ("idiot", "moron", "loser", "clown", "scum", "trash")
+CONTEMPT = ("stupid", "pathetic", "worthless", "disgusting")
+
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", *columns)
@@ -80,6 +86,36 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document by its words, its layout and both, and whether it is good enough to keep."""
+    scored = quality_scores(_documents(spark, folder, "text"), read_table(spark, folder, "labels"))
+    return scored.select("document.doc_id", "words", "layout", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def toxicity_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The toxic labels with two narrower categories, taken from the words of the labelled texts."""
+    found = documents.join(labels.select("doc_id", "toxic").dropna(), "doc_id")
+
+    def has(words: tuple[str, ...]) -> Column:
+        return (F.col("toxic") * F.coalesce(F.col("text").rlike(rf"(?i)\b(?:{'|'.join(words)})\b").cast("int"), F.lit(0)))
+
+    return found.select("doc_id", has(INSULTS).alias("insult"), has(CONTEMPT).alias("contempt"), "toxic")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is an insult, shows contempt or is toxic at all."""
+    documents = _documents(spark, folder, "text")
+    labels = toxicity_labels(documents, read_table(spark, folder, "labels"))
+    scored = toxicity_scores(documents, labels, ["insult", "contempt", "toxic"])
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        F.col("scores.insult").alias("insult_score"),
+        F.col("scores.contempt").alias("contempt_score"),
+        F.col("scores.toxic").alias("toxic_score"),
+        (F.col("scores.toxic") >= 0.5).alias("toxic"),
+    )
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl rules allow or block each page's url, and by which rule."""
     listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
