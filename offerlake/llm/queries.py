@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.llm.decontamination import benchmark_leaks
 from offerlake.llm.exact_duplicates import exact_duplicates
 from offerlake.llm.line_duplicates import drop_shared_lines
+from offerlake.llm.near_duplicates import near_duplicates
 from offerlake.llm.packing import pack_documents
 from offerlake.llm.personal_data import BASE_KINDS, personal_data
 from offerlake.llm.quality import quality_scores
@@ -116,6 +118,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain, also with other numbers and names."""
+    found = benchmark_leaks(_documents(spark, folder, "text"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "windows", "changed")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, named by its smallest doc_id."""
+    found = near_duplicates(_documents(spark, folder, "text"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", F.col("first").alias("kept"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the crawl rules allow or block each page's url, and by which rule."""
     listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
