@@ -139,7 +139,7 @@ def similarity(one: np.ndarray, other: np.ndarray) -> float:
     Each row of a text's array is a shingle: short hash, occurrences, weight. Within a large group of
     near copies the shared shingles are frequent, and only the plain weights show how much they share.
     """
-    _, a, b = np.intersect1d(one["key"], other["key"], assume_unique=True, return_indices=True)
+    _, a, b = np.intersect1d(one["key"], other["key"], return_indices=True)
     best = 0.0
     for weight_of in (lambda x: x["times"] * level_weights()[x["level"]], lambda x: x["times"].astype(float)):
         shared = np.minimum(weight_of(one[a]), weight_of(other[b])).sum()
@@ -164,7 +164,7 @@ def _sampled(texts: DataFrame, levels: np.ndarray) -> DataFrame:
                 if not len(filled):
                     continue
                 packed = np.empty(len(keys), dtype=SHINGLE_TYPE)
-                packed["key"], packed["times"] = keys & np.uint64(0xFFFFFFFF), np.minimum(times, 65535)
+                packed["key"], packed["times"] = keys >> np.uint64(32), np.minimum(times, 65535)
                 packed["level"] = shared.value[_cell(keys)]
                 rows = batch.iloc[first + filled]
                 yield pd.DataFrame(
