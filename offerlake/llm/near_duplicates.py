@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,27 +134,24 @@ def band_keys(keys: np.ndarray, times: np.ndarray, starts: np.ndarray, levels: n
     return bands.view(np.int64)
 
 
-def similarity(one: np.ndarray, other: np.ndarray) -> float:
+def similarity(one: np.ndarray, other: np.ndarray, levels: np.ndarray) -> float:
     """The larger of the weighted Jaccard similarity with and without document frequencies.
 
-    Each row of a text's array is a shingle: short hash, occurrences, weight. Within a large group of
-    near copies the shared shingles are frequent, and only the plain weights show how much they share.
+    Each array has the short hashes of a text's shingles, one for each occurrence. Within a large group
+    of near copies the shared shingles are frequent, and only the plain weights show how much they share.
     """
-    _, a, b = np.intersect1d(one["key"], other["key"], return_indices=True)
+    (keys_a, times_a), (keys_b, times_b) = (np.unique(x, return_counts=True) for x in (one, other))
+    _, a, b = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
+    idf_a, idf_b = (level_weights()[levels[keys >> (32 - COUNT_BITS)]] for keys in (keys_a, keys_b))
     best = 0.0
-    for weight_of in (lambda x: x["times"] * level_weights()[x["level"]], lambda x: x["times"].astype(float)):
-        shared = np.minimum(weight_of(one[a]), weight_of(other[b])).sum()
-        total = weight_of(one).sum() + weight_of(other).sum() - shared
-        best = max(best, shared / total if total else 0.0)
+    for weights_a, weights_b in ((times_a, times_b), (times_a * idf_a, times_b * idf_b)):
+        shared = np.minimum(weights_a[a], weights_b[b]).sum()
+        best = max(best, shared / (weights_a.sum() + weights_b.sum() - shared))
     return best
 
 
-SHINGLE_TYPE = np.dtype([("key", "<u4"), ("times", "<u2"), ("level", "u1")])
-
-
-def _sampled(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Each text's bands, and its shingles packed for the exact comparison."""
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
+def _sampled(texts: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
+    """Each text's bands, and the short hashes of its shingles for the exact comparison."""
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = sampling_table()
@@ -163,16 +161,15 @@ def _sampled(texts: DataFrame, levels: np.ndarray) -> DataFrame:
                 filled = np.flatnonzero(np.diff(starts) > 0)
                 if not len(filled):
                     continue
-                packed = np.empty(len(keys), dtype=SHINGLE_TYPE)
-                packed["key"], packed["times"] = keys >> np.uint64(32), np.minimum(times, 65535)
-                packed["level"] = shared.value[_cell(keys)]
+                packed = np.repeat(keys >> np.uint64(32), times).astype("<u4")
+                ends = np.append(0, np.cumsum(times))[starts]
                 rows = batch.iloc[first + filled]
                 yield pd.DataFrame(
                     {
                         "text_a": rows["text_a"].to_numpy(),
                         "text_b": rows["text_b"].to_numpy(),
                         "bands": list(band_keys(keys, times, starts, shared.value, table)),
-                        "shingles": [packed[starts[i] : starts[i + 1]].tobytes() for i in filled],
+                        "shingles": [packed[ends[i] : ends[i + 1]].tobytes() for i in filled],
                     }
                 )
 
@@ -207,7 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(
         F.col(id_col).alias("id"), row_a.alias("row_a"), row_b.alias("row_b"), text_a.alias("text_a"), text_b.alias("text_b")
     ).withColumn("row", F.monotonically_increasing_id())
-    sampled = saved(_sampled(texts, idf_levels(texts)).withColumn("node", F.monotonically_increasing_id()))
+    levels = docs.sparkSession.sparkContext.broadcast(idf_levels(texts))
+    sampled = saved(_sampled(texts, levels).withColumn("node", F.monotonically_increasing_id()))
     # One node for each distinct text.
     nodes = sampled.groupBy("text_a", "text_b").agg(F.min(F.struct("node", "bands")).alias("x")).select("text_a", "text_b", "x.*")
     nodes = saved(nodes)
@@ -225,7 +223,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     @F.pandas_udf("double")
     def compare(one: pd.Series, other: pd.Series) -> pd.Series:
         pairs = zip(one, other, strict=True)
-        return pd.Series([similarity(np.frombuffer(a, SHINGLE_TYPE), np.frombuffer(b, SHINGLE_TYPE)) for a, b in pairs], dtype=float)
+        return pd.Series(
+            [similarity(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), levels.value) for a, b in pairs], dtype=float
+        )
 
     shingled = sampled.select("node", "shingles")
     compared = (

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 #: Texts are handled in chunks of about so many characters, which bounds memory.
-CHUNK_CHARACTERS = 1 << 21
+CHUNK_CHARACTERS = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
