@@ -72,7 +72,10 @@ def history_time(text: Column, data_type: DataType = StringType()) -> Column:
 
     For use on one column at a time; the preparation step reads the text once
     with :func:`history_time_read` and applies :func:`within_time_range` to it.
+    Columns already typed as timestamps are passed through unchanged.
     """
+    if isinstance(data_type, TimestampType):
+        return text
     return within_time_range(history_time_read(text, data_type))
 
 

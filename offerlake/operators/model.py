@@ -181,15 +181,12 @@ def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFra
     """The model as it stood at the end of every month, from the first to the last event month.
 
     Rather than rebuilding the model once per month, events are counted once
-    per (segment, amount, month). Each (segment, amount) then folds its
-    monthly counts into a small map, and a running total is produced for every
-    month from its first one to the last event month, without a join. The
-    winner per month and segment comes from those running totals. The work
-    grows with segments x amounts x months, not with events x months.
+    per (segment, amount, month) and added up along the months that have
+    events. Each segment's winner so far then holds until the next such month.
 
     With ``staging`` (a new folder in shared storage), the monthly counts are
-    written there once and everything after reads that small table, so the
-    history is scanned exactly once and the lineage is cut.
+    written there once and everything after reads that small table. Only the
+    last month is looked up in the history again, which reads one column.
     """
     dated = prepared.where(F.col("event_timestamp").isNotNull()).withColumn(
         "_month", F.trunc(F.col("event_timestamp").cast("date"), "month")
@@ -203,29 +200,23 @@ def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFra
     if staging is not None:
         monthly.write.mode("errorifexists").parquet(staging)
         monthly = prepared.sparkSession.read.parquet(staging)
-    # Reading the count column too keeps the subquery's plan equal to the main
-    # one, so without staging Spark can still reuse the exchange.
-    last_month = monthly.select(F.max(F.when(F.col("_added") > 0, F.col("_month")))).scalar()
-    per_key = monthly.groupBy(*amount_key).agg(
-        F.min("_month").alias("_first"),
-        F.map_from_entries(F.collect_list(F.struct("_month", "_added"))).alias("_added_by_month"),
-    )
-    months = per_key.select(
-        *amount_key,
-        "_added_by_month",
-        F.explode(F.sequence(F.col("_first"), last_month, F.expr("INTERVAL 1 MONTH"))).alias("_month"),
-    )
-    running = months.select(
-        F.date_format("_month", "yyyy-MM").alias("model_month"),
-        *amount_key,
-        F.aggregate(
-            F.map_entries(F.map_filter("_added_by_month", lambda month, _: month <= F.col("_month"))),
-            F.lit(0).cast("bigint"),
-            lambda total, entry: total + entry["value"],
-        ).alias("rec_counts"),
-    )
-    return top_amounts(running, ("model_month", *SEGMENT_KEY)).select(
-        "model_month", *SEGMENT_KEY, "voucher_amount", "rec_counts"
+    last_month = dated.select(F.max("_month")).scalar()
+    so_far = Window.partitionBy(*amount_key).orderBy("_month")
+    totals = monthly.withColumn("_total", F.sum("_added").over(so_far))
+    # Totals never fall, so the best of all totals up to a month belongs to that month's winner.
+    best = totals.groupBy(*SEGMENT_KEY, "_month").agg(
+        F.max(F.struct("_total", (-F.col("voucher_amount")).alias("_negative"))).alias("_best")
+    )
+    months = Window.partitionBy(*SEGMENT_KEY).orderBy("_month")
+    until = F.coalesce(F.add_months(F.lead("_month").over(months), -1), last_month)
+    winners = best.select(*SEGMENT_KEY, "_month", F.max("_best").over(months).alias("_best"), until.alias("_until"))
+    return winners.select(
+        *SEGMENT_KEY, "_best", F.explode(F.sequence("_month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("_in")
+    ).select(
+        F.date_format("_in", "yyyy-MM").alias("model_month"),
+        *SEGMENT_KEY,
+        (-F.col("_best._negative")).alias("voucher_amount"),
+        F.col("_best._total").alias("rec_counts"),
     )
 
 

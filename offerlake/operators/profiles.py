@@ -9,7 +9,7 @@ combined map-side. Lists that grow with the number of events
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -240,47 +240,33 @@ def longest_gap_events(prepared: DataFrame, n: int = 20) -> DataFrame:
     return prepared.orderBy(*order).limit(n).select(*PREPARED_COLUMNS)
 
 
-# Accented Latin letters and their plain forms, for comparing country texts.
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ"
-PLAIN = "aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC"
-
-
-def country_fold(country: Column) -> Column:
-    """A country text without white space (including no-break spaces), accents or case."""
-    return F.lower(F.regexp_replace(F.translate(country, ACCENTED, PLAIN), r"[\s\u00a0]+", ""))
+def resembled_country(country: Column, allowed: tuple[str, ...]) -> Column:
+    """The allowed country from which a text differs only by case, white space or accents, else NULL."""
+    folded = F.collate(F.regexp_replace(country, r"[\s\u00a0]+", ""), "UNICODE_CI_AI")
+    return F.coalesce(*(F.when(folded == F.collate(F.lit(name.replace(" ", "")), "UNICODE_CI_AI"), name) for name in allowed))
 
 
 def country_variants(sources: dict[str, DataFrame], allowed: tuple[str, ...]) -> DataFrame:
-    """Country texts that are not exactly an allowed country, with the allowed one they resemble.
+    """Country texts that miss an allowed country only by their spelling.
 
-    For each named source, one row per distinct ``country_code`` text that is
-    not exactly in ``allowed``: ``resembles`` is the allowed country with the
-    same folded form (see :func:`country_fold`), or NULL; ``rows`` counts them.
-    The allowed names are a literal map, so no join is needed.
+    For each named source, one row per distinct ``country_code`` text that is not in
+    ``allowed`` but resembles one of them (see :func:`resembled_country`), with
+    the number of its ``rows``. Other countries, empty texts and NULL don't appear.
     """
-    folded = F.create_map(*[item for name in allowed for item in (F.lit(country_fold_text(name)), F.lit(name))])
-    parts = []
-    for source, frame in sources.items():
-        counted = frame.where(F.col("country_code").isNull() | ~F.col("country_code").isin(list(allowed)))
-        parts.append(
-            counted.groupBy("country_code")
-            .agg(_count().alias("rows"))
-            .select(
-                F.lit(source).alias("source"),
-                "country_code",
-                F.element_at(folded, country_fold(F.col("country_code"))).alias("resembles"),
-                "rows",
-            )
+    parts = [
+        frame.where(~F.col("country_code").isin(list(allowed)))
+        .groupBy("country_code")
+        .agg(_count().alias("rows"))
+        .select(
+            F.lit(source).alias("source"),
+            "country_code",
+            resembled_country(F.col("country_code"), allowed).alias("resembles"),
+            "rows",
         )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
-def country_fold_text(country: str) -> str:
-    """The folded form of a country name, computed in Python for literal names."""
-    return re.sub(r"[\s\u00a0]+", "", country.translate(str.maketrans(ACCENTED, PLAIN))).lower()
+        .where(F.col("resembles").isNotNull())
+        for source, frame in sources.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def sorted_day_gaps(gaps: Column) -> Column:

@@ -14,14 +14,17 @@ the job; they are read as NULL and filled as in the prepared history.
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerlake.operators.model import build_model, model_documents
 from offerlake.operators.prepare import PREPARED_SCHEMA, prepare_history
+from offerlake.operators.scoring import score
 from offerlake.session import build_session, fresh_location, use_utc
-from offerlake.sources.documents import read_documents, write_documents
+from offerlake.sources.documents import read_documents, read_stored_rows, write_documents
 from offerlake.sources.history import read_history
 from offerlake.sources.history_table import read_history_by_country, write_history_by_country
 from offerlake.sources.tables import VOUCHER_HISTORY, table_path
@@ -45,9 +48,14 @@ def run_segment_model_job(
     use_utc(spark)
     selected = None if countries is None else list(countries)
     raw = read_history(spark, history_path, **read_options)
-    documents = model_documents(build_model(prepare_history(raw, selected)))
-    write_documents(documents, output_path)
-    return read_documents(spark, output_path, selected)
+    return _write_model(spark, prepare_history(raw, selected), output_path)
+
+
+def _write_model(spark: SparkSession, prepared: DataFrame, output_path: str) -> DataFrame:
+    """Write the model's documents and read back those of this run."""
+    run_id = uuid.uuid4().hex
+    write_documents(model_documents(build_model(prepared)), output_path, run_id)
+    return read_documents(spark, output_path, run_id=run_id)
 
 
 def segment_model_job(spark: SparkSession, root: str) -> DataFrame:
@@ -71,8 +79,7 @@ def run_segment_model_from_table(
     use_utc(spark)
     selected = None if countries is None else list(countries)
     prepared = read_history_by_country(spark, table_path_, PREPARED_SCHEMA, selected)
-    write_documents(model_documents(build_model(prepared)), output_path)
-    return read_documents(spark, output_path, selected)
+    return _write_model(spark, prepared, output_path)
 
 
 def run_history_by_country_write(
@@ -92,6 +99,18 @@ def history_by_country_write(spark: SparkSession, root: str) -> DataFrame:
     return run_history_by_country_write(spark, table_path(root, VOUCHER_HISTORY), output)
 
 
+def run_scoring_job(spark: SparkSession, requests_path: str, documents_path: str, output_path: str) -> DataFrame:
+    """Price a table of typed requests from the stored documents; return the written results.
+
+    ``documents_path`` is the output of the model job, or any other layout that
+    :func:`offerlake.sources.documents.read_stored_rows` reads. The output must not exist yet.
+    """
+    use_utc(spark)
+    documents = read_stored_rows(spark, documents_path)
+    score(spark.read.parquet(requests_path), documents, F.col("requested_at")).write.parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="offerlake.plans.jobs", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -109,12 +128,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     from_table.add_argument("--table", required=True, help="table written by history-by-country")
     from_table.add_argument("--output", required=True)
     from_table.add_argument("--country", action="append")
+    scoring = commands.add_parser("score-requests", help="price a table of requests from the stored documents")
+    scoring.add_argument("--requests", required=True)
+    scoring.add_argument("--documents", required=True, help="output of segment-model, or another document store")
+    scoring.add_argument("--output", required=True)
     args = parser.parse_args(argv)
     spark = build_session("offerlake-" + args.command)
     if args.command == "segment-model":
         run_segment_model_job(spark, args.history, args.output, args.country)
     elif args.command == "history-by-country":
         run_history_by_country_write(spark, args.history, args.output, args.country)
+    elif args.command == "score-requests":
+        run_scoring_job(spark, args.requests, args.documents, args.output)
     else:
         run_segment_model_from_table(spark, args.table, args.output, args.country)
 

@@ -14,7 +14,7 @@ from offerlake.functions.bands import FREQUENT_SEGMENT, RECENCY_SEGMENT
 from offerlake.operators import model as model_ops
 from offerlake.operators.prepare import prepare_history
 from offerlake.session import use_utc
-from offerlake.sources.tables import VOUCHER_HISTORY, read_table, spread_input
+from offerlake.sources.tables import VOUCHER_HISTORY, read_table
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +25,7 @@ def prepared(spark: SparkSession, root: str) -> DataFrame:
 
 def history_input(spark: SparkSession, root: str) -> DataFrame:
     """The raw history of ``root``, spread over the cores when its files are coarse."""
-    return spread_input(read_table(spark, root, VOUCHER_HISTORY), ("timestamp",))
+    return read_table(spark, root, VOUCHER_HISTORY)
 
 
 def prepared_history(spark: SparkSession, root: str) -> DataFrame:

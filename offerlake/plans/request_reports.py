@@ -19,7 +19,7 @@ from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, segment_model
 from offerlake.session import fresh_location, use_utc
 from offerlake.sources.documents import document_rows
 from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
-from offerlake.sources.tables import CUSTOMER_REQUESTS, REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, read_table, spread_input
+from offerlake.sources.tables import CUSTOMER_REQUESTS, REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, read_table
 
 PAYLOAD_SCORE_COLUMNS = (
     "request_id",
@@ -33,12 +33,12 @@ PAYLOAD_SCORE_COLUMNS = (
 
 def typed_requests(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_input(read_table(spark, root, CUSTOMER_REQUESTS), ("request_id",))
+    return read_table(spark, root, CUSTOMER_REQUESTS)
 
 
 def payload_input(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_input(read_table(spark, root, REQUEST_PAYLOADS), ("request_id",))
+    return read_table(spark, root, REQUEST_PAYLOADS)
 
 
 def stored_model_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -437,29 +437,16 @@ WHERE status NOT IN ('OK', 'NOT_AVAILABLE')
 
 COUNTRY_VARIANTS_SQL = r"""
 WITH allowed(name) AS (VALUES ('Peru'), ('Latvia'), ('Australia'), ('China')),
-folded_allowed AS (
-    SELECT name, lower(regexp_replace(translate(name, 'áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ',
-                                                'aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC'),
-                                      '[\s\x{00A0}]+', '', 'g')) AS folded
-    FROM allowed
-),
 texts AS (
     SELECT 'voucher_history' AS source, country_code FROM voucher_history
     UNION ALL
     SELECT 'customer_requests', country_code FROM customer_requests
-),
-counted AS (
-    SELECT source, country_code, count(*) AS rows
-    FROM texts
-    WHERE country_code IS NULL OR country_code NOT IN (SELECT name FROM allowed)
-    GROUP BY source, country_code
 )
-SELECT c.source, c.country_code, a.name AS resembles, c.rows
-FROM counted c
-LEFT JOIN folded_allowed a
-  ON a.folded = lower(regexp_replace(translate(c.country_code, 'áàâäãåéèêëíìîïóòôöõúùûüñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ',
-                                               'aaaaaaeeeeiiiiooooouuuuncAAAAAAEEEEIIIIOOOOOUUUUNC'),
-                                     '[\s\x{00A0}]+', '', 'g'))
+SELECT t.source, t.country_code, a.name AS resembles, count(*) AS rows
+FROM texts t
+JOIN allowed a ON lower(a.name) = lower(strip_accents(regexp_replace(t.country_code, '[\s\x{00A0}]+', '', 'g')))
+WHERE t.country_code NOT IN (SELECT name FROM allowed)
+GROUP BY ALL
 """
 
 CUSTOMER_REQUEST_VOLUME_SQL = """

@@ -3,8 +3,8 @@
 All times are read and reported in UTC, so plans pin the session time zone.
 Outputs that plans write for themselves (streaming checkpoints, written
 tables) go under the cluster's shared checkpoint folder, taken from the
-session's ``spark.checkpoint.dir``. Only when that is unset, as in a local
-run, a fresh local folder is created and registered as the checkpoint folder.
+session's ``spark.checkpoint.dir``. Where that is unset, a local run creates and
+registers a fresh local folder, and a run on a cluster fails with a clear error.
 """
 
 from __future__ import annotations
@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="offerlake-")
     context.setCheckpointDir(local)
     return context.getCheckpointDir().rstrip("/")

@@ -25,8 +25,9 @@ from offerlake.functions.bands import FREQUENT_SEGMENT, RECENCY_SEGMENT, SEGMENT
 
 DOCUMENT_SCHEMA = StructType(
     [
-        StructField(FREQUENT_SEGMENT, MapType(StringType(), DoubleType())),
-        StructField(RECENCY_SEGMENT, MapType(StringType(), DoubleType())),
+        # Amounts are read as text first, so that one that is no number costs only itself.
+        StructField(FREQUENT_SEGMENT, MapType(StringType(), StringType())),
+        StructField(RECENCY_SEGMENT, MapType(StringType(), StringType())),
     ]
 )
 
@@ -66,9 +67,15 @@ def _explode_dimensions(maps: DataFrame) -> DataFrame:
         ]
     )
     per_dimension = maps.select("country_code", F.inline(entries))
-    return per_dimension.select(
-        "country_code", "segment_name", F.explode("labels").alias("segment_value", "voucher_amount")
-    ).select(*STORED_ROW_COLUMNS)
+    entries = F.map_entries("labels")
+    # Of a label that is given twice, the last amount counts.
+    last = F.filter(
+        entries,
+        lambda entry, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == entry["key"]),
+    )
+    return per_dimension.select("country_code", "segment_name", F.inline(last).alias("segment_value", "amount")).select(
+        "country_code", "segment_name", "segment_value", F.col("amount").try_cast("double").alias("voucher_amount")
+    )
 
 
 def read_document_table(spark: SparkSession, path: str) -> DataFrame:
@@ -76,16 +83,17 @@ def read_document_table(spark: SparkSession, path: str) -> DataFrame:
     return document_rows(spark.read.parquet(path))
 
 
-def write_documents(documents: DataFrame, path: str) -> None:
+def write_documents(documents: DataFrame, path: str, run_id: str | None = None) -> None:
     """Write one JSON document per country, replacing only the countries present.
 
     ``documents`` has ``country_code`` and the two dimension maps. Each country
     gets a folder ``country_key=<key>`` holding one JSON line with the exact
     country text and both maps. Dynamic partition overwrite replaces the
     folders of the countries in ``documents`` and leaves all others as they were.
+    A ``run_id`` is written into each document, so that a run can tell its own.
     """
     (
-        documents.withColumn(PARTITION_COLUMN, country_key(F.col("country_code")))
+        documents.withColumns({"run_id": F.lit(run_id), PARTITION_COLUMN: country_key(F.col("country_code"))})
         .repartition(PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -99,13 +107,16 @@ WRITTEN_DOCUMENT_SCHEMA = StructType(
         StructField("country_code", StringType()),
         StructField(FREQUENT_SEGMENT, MapType(StringType(), DoubleType())),
         StructField(RECENCY_SEGMENT, MapType(StringType(), DoubleType())),
+        StructField("run_id", StringType()),
         StructField(PARTITION_COLUMN, StringType()),
     ]
 )
 
 
-def read_documents(spark: SparkSession, path: str, countries: Iterable[str] | None = None) -> DataFrame:
-    """Read documents written by :func:`write_documents`; optionally only some countries.
+def read_documents(
+    spark: SparkSession, path: str, countries: Iterable[str] | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Read documents written by :func:`write_documents`; optionally only some countries, or one run's.
 
     Selecting countries prunes partition folders by their key and then keeps
     the exact country texts.
@@ -115,9 +126,27 @@ def read_documents(spark: SparkSession, path: str, countries: Iterable[str] | No
         wanted = list(countries)
         keys = [country_key(F.lit(name)) for name in wanted]
         docs = docs.where(F.col(PARTITION_COLUMN).isin(*keys) & F.col("country_code").isin(wanted))
+    if run_id is not None:
+        docs = docs.where(F.col("run_id") == run_id)
     return docs.select("country_code", FREQUENT_SEGMENT, RECENCY_SEGMENT)
 
 
+def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Model rows from stored documents in any layout that this module reads or writes.
+
+    ``path`` is a folder written by :func:`write_documents`, one with a JSON file per
+    country, or a Parquet table with the JSON text in ``document``.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(hadoop_path)]
+    if any(name.startswith(f"{PARTITION_COLUMN}=") for name in names):
+        return written_document_rows(spark, path)
+    if any(name.endswith(DOCUMENT_FILE_SUFFIX) for name in names):
+        return read_document_files(spark, path)
+    return read_document_table(spark, path)
+
+
 def written_document_rows(spark: SparkSession, path: str) -> DataFrame:
     """Model rows from documents written by :func:`write_documents`."""
     return _explode_dimensions(read_documents(spark, path))

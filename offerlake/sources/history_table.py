@@ -26,12 +26,12 @@ def with_country_key(prepared: DataFrame) -> DataFrame:
 def write_history_by_country(prepared: DataFrame, path: str, max_records_per_file: int | None = None) -> None:
     """Write prepared rows partitioned by country, replacing only the countries present.
 
-    Rows are written from the partitions they were read in, without a shuffle,
-    so a country holding a large share of the rows is written by many tasks in
-    parallel. Dynamic partition overwrite replaces the folders of countries in
+    Rows are dealt out by country first. Spark splits countries that are too large for
+    one task and joins small ones, so each gets few files of a good size. Dynamic partition overwrite replaces the folders of countries in
     ``prepared`` and keeps all other folders.
     """
-    writer = with_country_key(prepared.select(*PREPARED_COLUMNS)).write.mode("overwrite")
+    keyed = with_country_key(prepared.select(*PREPARED_COLUMNS)).hint("rebalance", PARTITION_COLUMN)
+    writer = keyed.write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))

@@ -28,38 +28,3 @@ def read_table(spark: SparkSession, root: str, name: str, **options: str) -> Dat
     or ``mergeSchema``).
     """
     return spark.read.options(**options).parquet(table_path(root, name))
-
-
-def spread_input(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
-    """Spread an input over the cluster's cores when its scan yields fewer partitions.
-
-    Parquet splits by row group, so a small file with one row group is read by
-    a single task, and all per-row parsing before the first shuffle would run
-    on one core. When the scan has fewer partitions than ``min_partitions``
-    (default: the default parallelism, capped at the session's shuffle
-    partitions so a large cluster does not cut a modest table into thousands
-    of slivers), the rows are hash-partitioned on ``keys`` into that many
-    partitions (round-robin when no key is given, which needs a sort first to
-    stay repeatable on retry). A single, nearly
-    unique key column is cheapest: only it is added to the columns read.
-    Inputs that are already split finely enough, as any large table is, are
-    returned unchanged, so no shuffle is added at scale. Filters still reach
-    the scan below the exchange.
-    """
-    try:
-        target = min_partitions or _spread_target(df.sparkSession)
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if partitions >= target:
-        return df
-    if keys:
-        return df.repartition(target, *keys)
-    return df.repartition(target)
-
-
-def _spread_target(spark: SparkSession) -> int:
-    cores = spark.sparkContext.defaultParallelism
-    shuffle = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return min(cores, int(shuffle)) if shuffle and shuffle.isdigit() else cores

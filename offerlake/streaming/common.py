@@ -10,8 +10,9 @@ restart resumes after the last one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -22,14 +23,25 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+#: Spark skips files that are older than the newest one by more than this; its own default is a week.
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """A Parquet file stream over ``path``, which may be a folder or a single file.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds each batch.
+    Files are taken oldest first; ``max_files_per_trigger`` bounds each batch. Files
+    that arrive late are read too, unless they are ``max_file_age`` older than the newest.
     """
-    reader: DataStreamReader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader: DataStreamReader = (
+        spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", max_file_age)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     try:
@@ -48,8 +60,12 @@ def file_stream(
 
 
 def write_batch(batch: DataFrame, output: str, batch_id: int) -> None:
-    """Write one micro-batch to its own folder, replacing any earlier attempt of it."""
-    batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    """Write one micro-batch to its own folder, replacing any earlier attempt of it.
+
+    The marker of a finished write is asked for here, as readers rely on it and a session may leave it out.
+    """
+    writer = batch.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
 def finished_batches(spark: SparkSession, output: str) -> list[int]:
@@ -61,16 +77,8 @@ def finished_batches(spark: SparkSession, output: str) -> list[int]:
         hadoop_path, fs = _hadoop_path(spark, output)
     except Exception:
         return _batches_from_data(spark, output)
-    if not fs.exists(hadoop_path):
-        return []
-    ids = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BATCH_COLUMN}="):
-            marker = status.getPath().suffix("/_SUCCESS")
-            if fs.exists(marker):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    markers = fs.globStatus(hadoop_path.suffix(f"/{BATCH_COLUMN}=*/_SUCCESS")) or []
+    return sorted(int(marker.getPath().getParent().getName().split("=", 1)[1]) for marker in markers)
 
 
 def _batches_from_data(spark: SparkSession, output: str) -> list[int]:
@@ -87,13 +95,19 @@ def read_appended(spark: SparkSession, output: str, schema: StructType) -> DataF
     batches = finished_batches(spark, output)
     if not batches:
         return spark.createDataFrame([], schema)
-    paths = [f"{output.rstrip('/')}/{BATCH_COLUMN}={i}" for i in batches]
-    return spark.read.schema(schema).parquet(*paths)
+    # Batches finish in order, so only what follows the last finished one can be incomplete.
+    table = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(output)
+    return table.where(F.col(BATCH_COLUMN) <= batches[-1]).drop(BATCH_COLUMN)
 
 
-def read_latest_snapshot(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """The newest complete snapshot of a snapshot-style output (one folder per batch)."""
-    batches = finished_batches(spark, output)
+def read_latest_snapshot(
+    spark: SparkSession, output: str, schema: StructType, before: int | None = None
+) -> DataFrame:
+    """The newest complete snapshot of a snapshot-style output (one folder per batch).
+
+    With ``before``, only batches with a smaller id count.
+    """
+    batches = [i for i in finished_batches(spark, output) if before is None or i < before]
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batches[-1]}")

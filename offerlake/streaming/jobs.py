@@ -8,9 +8,10 @@ replayed batches without losing or repeating rows:
   table through the file sink, whose commit log makes each batch land once.
 * :func:`start_payload_scoring` scores each batch against the stored
   documents loaded again for that batch, and writes it to its own folder.
-* :func:`start_request_status_counts` and :func:`start_model_upkeep` keep
-  running counts in Spark's state store and publish a complete snapshot after
-  every batch.
+* :func:`start_request_status_counts` adds each batch's counts to the last
+  published ones.
+* :func:`start_model_upkeep` keeps running counts in Spark's state store and
+  publishes a complete snapshot after every batch.
 
 None of them uses a watermark: late rows are counted like any other, and the
 state they keep is bounded by (day, country, status) or by (country,
@@ -30,10 +31,10 @@ from offerlake.operators.model import amount_counts, top_amounts
 from offerlake.operators.prepare import prepare_history
 from offerlake.operators.scoring import score
 from offerlake.session import build_session, use_utc
-from offerlake.sources.documents import PARTITION_COLUMN, document_rows
+from offerlake.sources.documents import PARTITION_COLUMN, read_stored_rows
 from offerlake.sources.history_table import with_country_key
 from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
-from offerlake.streaming.common import file_stream, write_batch
+from offerlake.streaming.common import file_stream, read_latest_snapshot, write_batch
 
 SCORED_PAYLOAD_COLUMNS = (
     "request_id",
@@ -48,6 +49,9 @@ SCORED_PAYLOAD_COLUMNS = (
 
 Trigger = dict
 
+#: How many files at most a batch of the history writes for each country.
+FILES_PER_COUNTRY = 4
+
 
 def _apply_trigger(writer, trigger: Trigger | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -71,7 +75,9 @@ def start_history_ingest(
     """
     use_utc(spark)
     raw = file_stream(spark, history_path, _schema_of(spark, history_path), max_files_per_trigger)
-    prepared = with_country_key(prepare_history(raw))
+    # A few tasks share each country, so that a batch writes few files and a large country isn't one task's work.
+    part = F.pmod(F.xxhash64("timestamp", "voucher_amount"), F.lit(FILES_PER_COUNTRY))
+    prepared = with_country_key(prepare_history(raw)).repartition(PARTITION_COLUMN, part)
     writer = (
         prepared.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -90,7 +96,7 @@ def scored_batch_writer(spark: SparkSession, documents_path: str, output_path: s
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        documents = document_rows(spark.read.parquet(documents_path))
+        documents = read_stored_rows(spark, documents_path)
         scored = score(parse_payloads(batch), documents, F.col("received_at"))
         write_batch(scored.select(*SCORED_PAYLOAD_COLUMNS), output_path, batch_id)
 
@@ -135,21 +141,23 @@ def start_request_status_counts(
 ) -> StreamingQuery:
     """Running payload counts per UTC arrival day, parsed country and status.
 
-    The counts live in the state store (kept in the checkpoint across
-    restarts); after every batch the complete table is published.
+    Each batch is scored against the stored documents as they are then. Its counts are
+    added to the snapshot of the batch before it and published as a new one, so
+    a replayed batch replaces its own snapshot and adds nothing twice.
     """
     use_utc(spark)
     payloads = file_stream(spark, payloads_path, _schema_of(spark, payloads_path), max_files_per_trigger)
-    documents = document_rows(spark.read.parquet(documents_path))
-    scored = score(parse_payloads(payloads), documents, F.col("received_at"))
-    counts = scored.groupBy(
-        F.to_date("received_at").alias("received_date"), "country_code", "status"
-    ).agg(F.count(F.lit(1)).alias("requests"))
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(snapshot_writer(output_path))
-    )
+    key = ["received_date", "country_code", "status"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        scored = score(parse_payloads(batch), read_stored_rows(spark, documents_path), F.col("received_at"))
+        dated = scored.withColumn("received_date", F.to_date("received_at"))
+        added = dated.groupBy(*key).agg(F.count(F.lit(1)).alias("requests"))
+        before = read_latest_snapshot(spark, output_path, added.schema, before=batch_id)
+        total = before.unionByName(added).groupBy(*key).agg(F.sum("requests").alias("requests"))
+        write_batch(total, output_path, batch_id)
+
+    writer = payloads.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return _apply_trigger(writer, trigger).start()
 
 
@@ -199,7 +207,7 @@ def main(argv=None) -> None:
     for name, text in (("score-payloads", "score request payloads"), ("status-counts", "count payload outcomes")):
         command = commands.add_parser(name, help=text)
         command.add_argument("--payloads", required=True)
-        command.add_argument("--documents", required=True, help="stored offer documents (Parquet table)")
+        command.add_argument("--documents", required=True, help="stored offer documents: the model job's output, a folder of files, or a table")
     for command in (ingest, model, *[commands.choices[n] for n in ("score-payloads", "status-counts")]):
         command.add_argument("--output", required=True)
         command.add_argument("--checkpoint", required=True)

@@ -232,17 +232,17 @@ def test_read_document_files(spark):
     from offerlake.sources.documents import read_document_files
 
     folder = tempfile.mkdtemp(prefix="offerlake-docfiles-")
-    # A made-up stored model in the per-country file layout, all amounts 2640.0.
+    # An invented stored model in the per-country file layout.
     document = {
-        "frequent_segment": {"0-4": 2640.0, "5-13": 2640.0, "13-37": 2640.0, "Unknown": 2640.0},
-        "recency_segment": {"30-60": 2640.0, "90-120": 2640.0, "Unknown": 2640.0},
+        "recency_segment": {"60-90": 540.0, "120-180": 985.0, "180+": 1410.0},
+        "frequent_segment": {"5-13": 275.0, "0-4": 130.0},
     }
-    with open(os.path.join(folder, "Peru_customer_segment_data.json"), "w") as handle:
+    with open(os.path.join(folder, "China_customer_segment_data.json"), "w") as handle:
         json.dump(document, handle, indent=2)
     with open(os.path.join(folder, "notes.txt"), "w") as handle:
         handle.write("not a document")
     rows = {tuple(r) for r in read_document_files(spark, folder).collect()}
-    assert rows == {("Peru", name, label, 2640.0) for name, labels in document.items() for label in labels}
+    assert rows == {("China", name, label, x) for name, labels in document.items() for label, x in labels.items()}
 
 
 def test_small_public_helpers(spark, data_root):
