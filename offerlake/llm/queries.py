@@ -96,12 +96,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The toxic labels with two narrower categories, taken from the words of the labelled texts."""
-    found = documents.join(labels.select("doc_id", "toxic").dropna(), "doc_id")
 
     def has(words: tuple[str, ...]) -> Column:
-        return (F.col("toxic") * F.coalesce(F.col("text").rlike(rf"(?i)\b(?:{'|'.join(words)})\b").cast("int"), F.lit(0)))
+        return F.coalesce(F.col("text").rlike(rf"(?i)\b(?:{'|'.join(words)})\b").cast("int"), F.lit(0))
 
-    return found.select("doc_id", has(INSULTS).alias("insult"), has(CONTEMPT).alias("contempt"), "toxic")
+    flags = documents.select("doc_id", has(INSULTS).alias("insult"), has(CONTEMPT).alias("contempt"))
+    toxic = F.col("toxic")
+    return flags.join(labels.select("doc_id", "toxic").dropna(), "doc_id").select(
+        "doc_id", (toxic * F.col("insult")).alias("insult"), (toxic * F.col("contempt")).alias("contempt"), "toxic"
+    )
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ have not seen the document, as they won't have when new documents are scored.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,16 +33,24 @@ def word_beginnings(text: str | None) -> set[str]:
     return {word[:length] for word in words for length in BEGINNING_LENGTHS}
 
 
-@F.pandas_udf("array<string>")
-def beginnings_of(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: list(word_beginnings(text)), na_action=None)
-
-
 def telling_beginnings(sample: DataFrame, categories: list[str], most: int, least_evidence: float) -> list[str]:
     """The beginnings most associated with any category, by the log-likelihood ratio of their counts."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts_with = {name: Counter() for name in ["n", *categories]}
+        for batch in batches:
+            for text, *flags in batch[["text", *categories]].itertuples(index=False):
+                beginnings = word_beginnings(text)
+                for name, flag in zip(texts_with, [1, *flags], strict=True):
+                    if flag:
+                        texts_with[name].update(beginnings)
+        found = list(texts_with["n"])
+        yield pd.DataFrame({"beginning": pd.Series(found, dtype=object), **{name: [c[b] for b in found] for name, c in texts_with.items()}})
+
     totals = sample.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()
-    found = sample.select(F.explode("beginnings").alias("beginning"), *categories).groupBy("beginning")
-    counts = found.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories))
+    names = ["n", *categories]
+    counted = sample.mapInPandas(count, "beginning string, " + ", ".join(f"`{name}` long" for name in names))
+    counts = counted.groupBy("beginning").agg(*(F.sum(name).alias(name) for name in names))
 
     def evidence(category: str) -> Column:
         share = (totals[category] or 0) / max(totals["n"], 1)
@@ -94,27 +103,31 @@ def toxicity_scores(
     """
     known = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna()
     known = known.groupBy("id").agg(*(F.max(c).alias(c) for c in categories))
+    known = saved(known)
     chosen = drawn(known.select("id"), training_rows).join(known, "id")
     # The sample is at most training_rows rows of a few numbers.
-    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col)).join(F.broadcast(chosen), "id")
-    sample = saved(sample.select("id", *categories, beginnings_of(text_col).alias("beginnings")))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = saved(texts.join(F.broadcast(chosen), "id"))
     telling = telling_beginnings(sample, categories, vocabulary, least_evidence)
     number = {beginning: i for i, beginning in enumerate(telling)}
-    known_words = F.array(*map(F.lit, telling)).cast("array<string>")
 
-    def presence(found: list[Collection[str]]) -> np.ndarray:
-        rows = np.zeros((len(found), len(number)))
-        for row, beginnings in zip(rows, found, strict=True):
-            row[[number[b] for b in number.keys() & set(beginnings)]] = 1
+    def presence(texts: pd.Series) -> np.ndarray:
+        rows = np.zeros((len(texts), len(number)), dtype=bool)
+        for row, text in zip(rows, texts, strict=True):
+            row[[number[b] for b in number.keys() & word_beginnings(text)]] = True
         return rows
 
-    table = sample.withColumn("beginnings", F.array_intersect("beginnings", known_words)).toPandas()
-    table = table.sort_values("id", key=hash_order)
-    chain = fit_chain(presence(table["beginnings"]), table[categories].to_numpy(dtype=float).reshape(-1, len(categories)))
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([row.tobytes() for row in presence(texts)], dtype=object)
+
+    table = sample.select("id", *categories, packed("text").alias("present")).toPandas().sort_values("id", key=hash_order)
+    features = np.frombuffer(b"".join(table["present"]), dtype=bool).reshape(len(table), len(number)).astype(float)
+    chain = fit_chain(features, table[categories].to_numpy(dtype=float).reshape(-1, len(categories)))
 
     @F.pandas_udf(", ".join(f"`{c}` double" for c in categories))
     def score(texts: pd.Series) -> pd.DataFrame:
-        features = presence([word_beginnings(text) for text in texts])
+        features = presence(texts).astype(float)
         for model in chain:
             features = np.column_stack([features, model.probability(features)])
         return pd.DataFrame(features[:, len(number) :], columns=categories)
