@@ -56,9 +56,14 @@ def text_features(text: str) -> tuple[float, ...]:
     )
 
 
-@F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
-def features_of(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_features(text or "") for text in texts], columns=FEATURES, dtype=float)
+def features_of(text_col: str) -> Column:
+    """The features of a column of texts, as a struct."""
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
+    def compute(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_features(text or "") for text in texts], columns=FEATURES, dtype=float)
+
+    return compute(text_col)
 
 
 def co_train(
