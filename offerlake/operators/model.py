@@ -10,7 +10,7 @@ events, so a hot country or label costs no more than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.bands import FREQUENT_SEGMENT, RECENCY_SEGMENT, SEGMENT_NAMES
@@ -177,40 +177,52 @@ def model_documents(model: DataFrame) -> DataFrame:
     return model.groupBy("country_code").agg(dimension_map(FREQUENT_SEGMENT), dimension_map(RECENCY_SEGMENT))
 
 
-def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFrame:
-    """The model as it stood at the end of every month, from the first to the last event month.
+def _event_month() -> Column:
+    return F.trunc(F.col("event_timestamp").cast("date"), "month")
 
-    Rather than rebuilding the model once per month, events are counted once
-    per (segment, amount, month) and added up along the months that have
-    events. Each segment's winner so far then holds until the next such month.
 
-    With ``staging`` (a new folder in shared storage), the monthly counts are
-    written there once and everything after reads that small table. Only the
-    last month is looked up in the history again, which reads one column.
-    """
-    dated = prepared.where(F.col("event_timestamp").isNotNull()).withColumn(
-        "_month", F.trunc(F.col("event_timestamp").cast("date"), "month")
-    )
-    amount_key = [*SEGMENT_KEY, "voucher_amount"]
+def _monthly_counts(prepared: DataFrame, staging: str | None) -> DataFrame:
+    """Dated events per segment, amount and month (``_added``), kept in the folder ``staging`` if given."""
+    dated = prepared.where(F.col("event_timestamp").isNotNull()).withColumn("_month", _event_month())
     monthly = (
         long_labels(dated, keep=("voucher_amount", "_month"))
-        .groupBy(*amount_key, "_month")
+        .groupBy(*SEGMENT_KEY, "voucher_amount", "_month")
         .agg(F.count(F.lit(1)).alias("_added"))
     )
-    if staging is not None:
-        monthly.write.mode("errorifexists").parquet(staging)
-        monthly = prepared.sparkSession.read.parquet(staging)
-    last_month = dated.select(F.max("_month")).scalar()
-    so_far = Window.partitionBy(*amount_key).orderBy("_month")
+    if staging is None:
+        return monthly
+    monthly.write.mode("errorifexists").parquet(staging)
+    return prepared.sparkSession.read.parquet(staging)
+
+
+def _winners_by_month(monthly: DataFrame) -> DataFrame:
+    """For each segment and month with events, the total and negated amount (``_best``) that lead at its end."""
+    so_far = Window.partitionBy(*SEGMENT_KEY, "voucher_amount").orderBy("_month")
     totals = monthly.withColumn("_total", F.sum("_added").over(so_far))
     # Totals never fall, so the best of all totals up to a month belongs to that month's winner.
     best = totals.groupBy(*SEGMENT_KEY, "_month").agg(
         F.max(F.struct("_total", (-F.col("voucher_amount")).alias("_negative"))).alias("_best")
     )
     months = Window.partitionBy(*SEGMENT_KEY).orderBy("_month")
+    return best.withColumn("_best", F.max("_best").over(months))
+
+
+def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFrame:
+    """The model as it stood at the end of every month, from the first to the last event month.
+
+    Rather than rebuilding the model once per month, events are counted once
+    per (segment, amount, month) and added up along the months that have
+    events. Each segment's winner so far then holds until the next such month.
+
+    With ``staging`` (a new folder in shared storage), the monthly counts are
+    written there once and everything after reads that small table. Only the
+    last month is looked up in the history again, which reads one column.
+    """
+    winners = _winners_by_month(_monthly_counts(prepared, staging))
+    last_month = prepared.select(F.max(_event_month())).scalar()
+    months = Window.partitionBy(*SEGMENT_KEY).orderBy("_month")
     until = F.coalesce(F.add_months(F.lead("_month").over(months), -1), last_month)
-    winners = best.select(*SEGMENT_KEY, "_month", F.max("_best").over(months).alias("_best"), until.alias("_until"))
-    return winners.select(
+    return winners.withColumn("_until", until).select(
         *SEGMENT_KEY, "_best", F.explode(F.sequence("_month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("_in")
     ).select(
         F.date_format("_in", "yyyy-MM").alias("model_month"),
@@ -220,6 +232,34 @@ def monthly_backfill(prepared: DataFrame, staging: str | None = None) -> DataFra
     )
 
 
+def offer_backtest(prepared: DataFrame, staging: str | None = None) -> DataFrame:
+    """Per event month, country and dimension: events, those with an offer, and those whose amount it hit.
+
+    An event's offer comes from the model as it stood before the event's month, which
+    is the one after the latest earlier month in which the segment had events. Only monthly
+    counts are compared. ``staging`` works as in :func:`monthly_backfill`.
+    """
+    monthly = _monthly_counts(prepared, staging)
+    months = Window.partitionBy(*SEGMENT_KEY).orderBy("_month")
+    offers = _winners_by_month(monthly).select(
+        *SEGMENT_KEY, "_month", (-F.lag("_best").over(months)["_negative"]).alias("_offer")
+    )
+    compared = monthly.join(offers, [*SEGMENT_KEY, "_month"])
+
+    def events(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_added")).otherwise(0))
+
+    return (
+        compared.groupBy(F.date_format("_month", "yyyy-MM").alias("event_month"), "country_code", "segment_name")
+        .agg(
+            F.sum("_added").alias("events"),
+            events(F.col("_offer").isNotNull()).alias("offered"),
+            events(F.col("_offer") == F.col("voucher_amount")).alias("hits"),
+        )
+        .withColumn("hit_rate", F.try_divide("hits", "offered"))
+    )
+
+
 def model_drift(built: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare built and stored model rows: `same`, `changed`, `added` or `removed`.
 

@@ -167,6 +167,34 @@ def request_labels(requests: DataFrame, as_of: Column, countries: Sequence[str]
     )
 
 
+def release_impact(answered: DataFrame, new_model: DataFrame) -> DataFrame:
+    """What a new model changes for requests already answered (``OK`` or ``NOT_AVAILABLE``), per segment.
+
+    The answer depends on the segment alone, so requests are counted first, and the few
+    counts are compared with the new model's amounts.
+    """
+    segment = ["country_code", "segment_name", "segment_value"]
+    counted = answered.groupBy(*segment).agg(
+        F.count(F.lit(1)).alias("requests"), F.max("voucher_amount").alias("_before")
+    )
+    offers = pricing_rows(new_model).select(*segment[:2], F.col("_label").alias("segment_value"), F.col("_amount").alias("_after"))
+    before, after = F.col("_before"), F.col("_after")
+
+    def requests(condition: Column) -> Column:
+        return F.when(condition, F.col("requests")).otherwise(0)
+
+    return counted.join(offers, segment, "left").select(
+        *segment,
+        "requests",
+        requests(before.isNull() & after.isNotNull()).alias("gained"),
+        requests(before.isNotNull() & after.isNull()).alias("lost"),
+        requests(before != after).alias("changed"),
+        requests(before.eqNullSafe(after)).alias("unchanged"),
+        (F.coalesce(before, F.lit(0.0)) * F.col("requests")).alias("amount_before"),
+        (F.coalesce(after, F.lit(0.0)) * F.col("requests")).alias("amount_after"),
+    )
+
+
 def label_grid(
     spark_frame: DataFrame,
     countries: Sequence[str] = ALLOWED_COUNTRIES,

@@ -239,11 +239,12 @@ WHERE rn = 1
 
 
 def voucher_amount_model(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out accuracy per country of a learned amount model and of the segment lookups."""
+    """Held-out error per country of a learned amount model and of the segment lookups."""
     from offerlake.operators.learning import evaluate_amount_model
 
     return evaluate_amount_model(prepared(spark, root), staging=fresh_location(spark, "amount-features"))
 
+
 DAY_GAP_QUANTILES_BY_AMOUNT_SQL = PREPARED_HISTORY_CTE.rstrip() + """,
 cells AS (
     SELECT country_code, voucher_amount, days_since_last_order AS gap,
@@ -264,3 +265,32 @@ SELECT country_code, voucher_amount, CAST(max(total) AS BIGINT) AS gaps,
 FROM running
 GROUP BY country_code, voucher_amount
 """
+
+
+def offer_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often each month's vouchers carried the amount that the model built before that month would offer."""
+    return model_ops.offer_backtest(prepared(spark, root), staging=fresh_location(spark, "monthly-counts"))
+
+
+OFFER_BACKTEST_SQL = PREPARED_HISTORY_CTE.rstrip() + """,
+dated AS (
+    SELECT *, date_trunc('month', event_timestamp) AS month_start FROM labelled WHERE event_timestamp IS NOT NULL
+),
+past AS (
+    SELECT m.month_start, d.country_code, d.segment_name, d.segment_value, d.voucher_amount, count(*) AS n
+    FROM (SELECT DISTINCT month_start FROM dated) m JOIN dated d ON d.event_timestamp < m.month_start
+    GROUP BY ALL
+),
+offers AS (
+    SELECT * FROM past
+    QUALIFY row_number() OVER (PARTITION BY month_start, country_code, segment_name, segment_value
+                               ORDER BY n DESC, voucher_amount ASC) = 1
+)
+SELECT strftime(d.month_start, '%Y-%m') AS event_month, d.country_code, d.segment_name, count(*) AS events,
+       count(o.voucher_amount) AS offered, count(*) FILTER (d.voucher_amount = o.voucher_amount) AS hits,
+       count(*) FILTER (d.voucher_amount = o.voucher_amount) / nullif(count(o.voucher_amount), 0) AS hit_rate
+FROM dated d LEFT JOIN offers o
+  ON o.month_start = d.month_start AND o.country_code = d.country_code AND o.segment_name = d.segment_name
+     AND o.segment_value = d.segment_value
+GROUP BY ALL
+"""

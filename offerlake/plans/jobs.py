@@ -27,7 +27,8 @@ from offerlake.session import build_session, fresh_location, use_utc
 from offerlake.sources.documents import read_documents, read_stored_rows, write_documents
 from offerlake.sources.history import read_history
 from offerlake.sources.history_table import read_history_by_country, write_history_by_country
-from offerlake.sources.tables import VOUCHER_HISTORY, table_path
+from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
+from offerlake.sources.tables import CUSTOMER_REQUESTS, REQUEST_PAYLOADS, VOUCHER_HISTORY, table_path
 
 
 def run_segment_model_job(
@@ -111,6 +112,44 @@ def run_scoring_job(spark: SparkSession, requests_path: str, documents_path: str
     return spark.read.parquet(output_path)
 
 
+PRICED_COLUMNS = (
+    "source", "request_id", "asked_at", "customer_id", "country_code", "segment_name", "segment_value", "voucher_amount",
+    "status", "error_message",
+)
+
+
+def run_pricing_job(
+    spark: SparkSession, requests_path: str, payloads_path: str, documents_path: str, output_path: str
+) -> DataFrame:
+    """Price typed requests and raw request bodies from the stored documents; return all written results.
+
+    The output, which must not exist yet, has the folders ``rejected=false`` and
+    ``rejected=true``, so that rejected requests lie apart, with their messages.
+    """
+    use_utc(spark)
+    documents = read_stored_rows(spark, documents_path)
+    typed = spark.read.parquet(requests_path).withColumns({"source": F.lit("typed"), "asked_at": F.col("requested_at")})
+    raw = parse_payloads(spark.read.parquet(payloads_path)).withColumns({"source": F.lit("raw"), "asked_at": F.col("received_at")})
+    inputs = [df.select("source", "request_id", "asked_at", *REQUEST_FIELDS) for df in (typed, raw)]
+    priced = score(inputs[0].unionByName(inputs[1]), documents, F.col("asked_at")).select(*PRICED_COLUMNS)
+    rejected = F.col("error_message").isNotNull().alias("rejected")
+    priced.select("*", rejected).write.partitionBy("rejected").parquet(output_path)
+    return spark.read.parquet(output_path).select(*PRICED_COLUMNS)
+
+
+def price_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price all of ``root``'s requests from documents that the model job writes from its whole history."""
+    documents = fresh_location(spark, "offer-documents")
+    run_segment_model_job(spark, table_path(root, VOUCHER_HISTORY), documents)
+    return run_pricing_job(
+        spark,
+        table_path(root, CUSTOMER_REQUESTS),
+        table_path(root, REQUEST_PAYLOADS),
+        documents,
+        fresh_location(spark, "priced-requests"),
+    )
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="offerlake.plans.jobs", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -132,6 +171,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     scoring.add_argument("--requests", required=True)
     scoring.add_argument("--documents", required=True, help="output of segment-model, or another document store")
     scoring.add_argument("--output", required=True)
+    pricing = commands.add_parser("price-requests", help="price typed requests and raw request bodies together")
+    pricing.add_argument("--requests", required=True)
+    pricing.add_argument("--payloads", required=True)
+    pricing.add_argument("--documents", required=True)
+    pricing.add_argument("--output", required=True)
     args = parser.parse_args(argv)
     spark = build_session("offerlake-" + args.command)
     if args.command == "segment-model":
@@ -140,6 +184,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_history_by_country_write(spark, args.history, args.output, args.country)
     elif args.command == "score-requests":
         run_scoring_job(spark, args.requests, args.documents, args.output)
+    elif args.command == "price-requests":
+        run_pricing_job(spark, args.requests, args.payloads, args.documents, args.output)
     else:
         run_segment_model_from_table(spark, args.table, args.output, args.country)
 

@@ -179,6 +179,12 @@ def duplicate_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def model_release_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How many requests a model built from the history would answer differently than the stored documents."""
+    answered = scored_requests(spark, root).where(F.col("status").isin(OK, NOT_AVAILABLE))
+    return scoring.release_impact(answered, segment_model(spark, root))
+
+
 # Reference SQL (DuckDB dialect) for the reports above, used by the tests.
 
 STORED_ROWS_CTE = """
@@ -285,10 +291,12 @@ SELECT request_id, customer_id, country_code, segment_name,
 FROM scored
 """
 
-SCORE_WITH_FRESH_MODEL_SQL = _scored_sql(
+FRESH_MODEL_CTE = (
     PREPARED_HISTORY_CTE.strip().removeprefix("WITH").rstrip()
     + ",\nstored AS (SELECT country_code, segment_name, segment_value, voucher_amount FROM model)"
-) + """
+)
+
+SCORE_WITH_FRESH_MODEL_SQL = _scored_sql(FRESH_MODEL_CTE) + """
 SELECT request_id, customer_id, country_code, segment_name,
        CASE WHEN status IN ('OK', 'NOT_AVAILABLE') THEN label END AS segment_value,
        CASE WHEN status = 'OK' THEN amount END AS voucher_amount,
@@ -301,16 +309,18 @@ SELECT request_id, fields_present, dates_valid, date_order_valid, not_future, co
 FROM judged
 """
 
-REQUEST_REJECTIONS_SQL = SCORED_REQUESTS_CTE + """
-SELECT request_id, customer_id, status,
-       CASE status
+ERROR_MESSAGE_SQL = """CASE status
            WHEN 'INVALID_SCHEMA' THEN 'provide a valid payload'
            WHEN 'INVALID_DATE_FORMAT' THEN 'Incorrect data format, should be YYYY-MM-DD'
            WHEN 'FIRST_AFTER_LAST' THEN 'Error in dates passed, first_order_ts cannot be greater than last_order_ts'
            WHEN 'LAST_IN_FUTURE' THEN 'Error in dates passed, last_order_ts cannot be greater than current_ts'
            WHEN 'INVALID_COUNTRY' THEN 'provide valid country_codes'
            WHEN 'INVALID_SEGMENT' THEN 'Provide valid customer segment'
-           WHEN 'OUT_OF_RANGE' THEN 'value is outside every segment' END AS error_message
+           WHEN 'OUT_OF_RANGE' THEN 'value is outside every segment' END"""
+
+REQUEST_REJECTIONS_SQL = SCORED_REQUESTS_CTE + """
+SELECT request_id, customer_id, status,
+       """ + ERROR_MESSAGE_SQL + """ AS error_message
 FROM scored
 WHERE status NOT IN ('OK', 'NOT_AVAILABLE')
 """
@@ -423,14 +433,7 @@ GROUP BY ALL
 
 PAYLOAD_REJECTIONS_SQL = SCORED_PAYLOADS_CTE + """
 SELECT request_id, timezone('UTC', received_at) AS received_at, payload, status,
-       CASE status
-           WHEN 'INVALID_SCHEMA' THEN 'provide a valid payload'
-           WHEN 'INVALID_DATE_FORMAT' THEN 'Incorrect data format, should be YYYY-MM-DD'
-           WHEN 'FIRST_AFTER_LAST' THEN 'Error in dates passed, first_order_ts cannot be greater than last_order_ts'
-           WHEN 'LAST_IN_FUTURE' THEN 'Error in dates passed, last_order_ts cannot be greater than current_ts'
-           WHEN 'INVALID_COUNTRY' THEN 'provide valid country_codes'
-           WHEN 'INVALID_SEGMENT' THEN 'Provide valid customer segment'
-           WHEN 'OUT_OF_RANGE' THEN 'value is outside every segment' END AS error_message
+       """ + ERROR_MESSAGE_SQL + """ AS error_message
 FROM scored
 WHERE status NOT IN ('OK', 'NOT_AVAILABLE')
 """
@@ -457,3 +460,40 @@ SELECT customer_id, count(*) AS requests,
 FROM customer_requests
 GROUP BY customer_id
 """
+
+MODEL_RELEASE_IMPACT_SQL = _scored_sql(
+    PREPARED_HISTORY_CTE.strip().removeprefix("WITH").rstrip() + "," + STORED_ROWS_CTE
+) + """,
+compared AS (
+    SELECT s.country_code, s.segment_name, s.label AS segment_value,
+           CASE WHEN s.status = 'OK' THEN s.amount END AS before, m.voucher_amount AS after
+    FROM scored s LEFT JOIN model m
+      ON m.country_code = s.country_code AND m.segment_name = s.segment_name AND m.segment_value = s.label
+    WHERE s.status IN ('OK', 'NOT_AVAILABLE')
+)
+SELECT country_code, segment_name, segment_value, count(*) AS requests,
+       count(*) FILTER (before IS NULL AND after IS NOT NULL) AS gained,
+       count(*) FILTER (before IS NOT NULL AND after IS NULL) AS lost,
+       count(*) FILTER (before != after) AS changed,
+       count(*) FILTER (before IS NOT DISTINCT FROM after) AS unchanged,
+       coalesce(sum(before), 0) AS amount_before, coalesce(sum(after), 0) AS amount_after
+FROM compared
+GROUP BY ALL
+"""
+
+
+def _priced_sql(source: str, asked_at: str, scored_cte: str) -> str:
+    return f"""
+SELECT '{source}' AS source, request_id, timezone('UTC', {asked_at}) AS asked_at, customer_id, country_code, segment_name,
+       CASE WHEN status IN ('OK', 'NOT_AVAILABLE') THEN label END AS segment_value,
+       CASE WHEN status = 'OK' THEN amount END AS voucher_amount,
+       status, {ERROR_MESSAGE_SQL} AS error_message
+FROM ({scored_cte} SELECT * FROM scored)
+"""
+
+
+PRICE_REQUESTS_SQL = _priced_sql("typed", "requested_at", _scored_sql(FRESH_MODEL_CTE)) + "UNION ALL" + _priced_sql(
+    "raw",
+    "received_at",
+    _scored_sql(FRESH_MODEL_CTE + "," + PARSED_PAYLOADS_CTE, request_checks_cte("parsed_payloads", "received_at")),
+)

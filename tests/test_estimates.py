@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from offerlake.operators.learning import AmountModelSettings, evaluate_amount_model
+from offerlake.operators.learning import evaluate_amount_model
 from offerlake.operators.prepare import prepare_history
 from offerlake.plans import history_reports, model_reports
 from tests.conftest import table_folder
@@ -56,13 +56,27 @@ def test_amount_model_learns_a_known_rule(spark):
         "timestamp string, country_code string, last_order_ts string, first_order_ts timestamp, "
         "total_orders string, voucher_amount double",
     )
-    result = evaluate_amount_model(prepare_history(raw), AmountModelSettings(max_depth=6)).collect()
+    result = evaluate_amount_model(prepare_history(raw)).collect()
     assert len(result) == 1
     row = result[0]
     assert row["train_events"] + row["test_events"] == 3000
     assert row["test_events"] > 300
-    assert row["model_accuracy"] >= 0.97
-    assert row["model_accuracy"] >= row["recency_lookup_accuracy"]
+    assert row["model_error"] < 100
+    assert row["model_error"] < row["recency_lookup_error"] / 2
+
+
+def test_amount_model_takes_any_number_of_countries_and_amounts(spark):
+    # Made-up events of 500 countries with 5,000 different amounts.
+    raw = spark.range(5000).select(
+        F.lit("2020-12-31 00:00:00").alias("timestamp"),
+        F.format_string("country %d", F.col("id") % 500).alias("country_code"),
+        F.lit("2020-11-01 00:00:00").alias("last_order_ts"),
+        F.lit(None).cast("timestamp").alias("first_order_ts"),
+        (F.col("id") % 40).cast("string").alias("total_orders"),
+        (F.col("id") + 0.125).alias("voucher_amount"),
+    )
+    result = evaluate_amount_model(prepare_history(raw))
+    assert result.agg(F.count("*"), F.sum("train_events") + F.sum("test_events")).first()[:] == (500, 5000)
 
 
 def test_amount_model_report_is_whole(spark, data_root):
@@ -71,8 +85,8 @@ def test_amount_model_report_is_whole(spark, data_root):
     total = result.agg(F.sum("train_events") + F.sum("test_events")).first()[0]
     assert total == model_reports.prepared_history(spark, folder).where(F.col("country_code").isNotNull()).count()
     for row in result.collect():
-        for name in ("model_accuracy", "recency_lookup_accuracy", "frequency_lookup_accuracy"):
+        for name in ("model_error", "recency_lookup_error", "frequency_lookup_error"):
             if row["test_events"] == 0:
                 assert row[name] is None
-            else:
-                assert 0.0 <= row[name] <= 1.0 and not math.isnan(row[name])
+            elif row[name] is not None:
+                assert row[name] >= 0.0 and not math.isnan(row[name])

@@ -36,6 +36,7 @@ CASES = {
     "longest_gap_events": (H.longest_gap_events, H.LONGEST_GAP_EVENTS_SQL),
     "banded_segments": (H.banded_segments, H.BANDED_SEGMENTS_SQL),
     "monthly_model_backfill": (H.monthly_model_backfill, H.MONTHLY_MODEL_BACKFILL_SQL),
+    "offer_backtest": (H.offer_backtest, H.OFFER_BACKTEST_SQL),
 }
 
 
