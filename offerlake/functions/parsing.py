@@ -27,10 +27,13 @@ LATEST_TIME = "9999-12-31 23:59:59.999999"
 # optional exponent; white space around the value is ignored.
 ORDER_COUNT_PATTERN = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
+# All white space of Unicode, of which Java's `\s` covers only the ASCII part.
+WHITE_SPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
 # Request form time text, read as `%Y-%m-%d %H:%M:%S`: a four-digit year from
 # 0001, one or two ASCII digits for the other parts, and one or more white-space
 # characters between date and time.
-REQUEST_TIME_PATTERN = r"\A(?!0000)\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}\z"
+REQUEST_TIME_PATTERN = rf"\A(?!0000)\d{{4}}-\d{{1,2}}-\d{{1,2}}{WHITE_SPACE}+\d{{1,2}}:\d{{1,2}}:\d{{1,2}}\z"
 REQUEST_TIME_FORMAT = "yyyy-M-d H:m:s"
 
 MICROS_PER_DAY = 86_400_000_000
@@ -137,7 +140,7 @@ def request_time(text: Column) -> Column:
     that do not exist (`2021-02-30`), year 0000, `T` separators, fractions and
     date-only text give NULL.
     """
-    normalized = F.regexp_replace(text, r"\s+", " ")
+    normalized = F.regexp_replace(text, WHITE_SPACE + "+", " ")
     return F.when(text.rlike(REQUEST_TIME_PATTERN), F.try_to_timestamp(normalized, F.lit(REQUEST_TIME_FORMAT)))
 
 

@@ -82,6 +82,13 @@ def pricing_rows(
     )
 
 
+def judged(requests: DataFrame, as_of: Column, countries: Sequence[str]) -> DataFrame:
+    """Requests with the status of a failed check (``_rejected``, else NULL) and the label to price (``_label``)."""
+    checks = check_columns(as_of, countries, last=F.col("_last_ts"), first=F.col("_first_ts"))
+    staged = with_parsed_times(requests, as_of).withColumns(checks).withColumn("_rejected", rejection_status())
+    return staged.withColumn("_label", F.when(F.col("_rejected").isNull(), requested_label(F.col("_elapsed"))))
+
+
 def score(
     requests: DataFrame,
     model_rows: DataFrame,
@@ -99,11 +106,8 @@ def score(
     instead of recording it.
     """
     as_of = F.current_timestamp() if as_of is None else as_of
-    checks = check_columns(as_of, countries, last=F.col("_last_ts"), first=F.col("_first_ts"))
-    staged = with_parsed_times(requests, as_of).withColumns(checks).withColumn("_rejected", rejection_status())
-    staged = staged.withColumn("_label", F.when(F.col("_rejected").isNull(), requested_label(F.col("_elapsed"))))
     lookup = F.broadcast(pricing_rows(model_rows, countries))
-    joined = staged.join(lookup, on=["country_code", "segment_name", "_label"], how="left")
+    joined = judged(requests, as_of, countries).join(lookup, on=["country_code", "segment_name", "_label"], how="left")
     status = (
         F.when(F.col("_rejected").isNotNull(), F.col("_rejected"))
         .when(F.col("_label").isNull(), F.lit(OUT_OF_RANGE))

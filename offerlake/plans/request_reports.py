@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerlake.operators import archive, scoring
 from offerlake.operators import model as model_ops
-from offerlake.operators import scoring
 from offerlake.operators.validation import CHECK_NAMES, NOT_AVAILABLE, OK, check_columns
 from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, segment_model
 from offerlake.session import fresh_location, use_utc
 from offerlake.sources.documents import document_rows
 from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
-from offerlake.sources.tables import CUSTOMER_REQUESTS, REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, read_table
+from offerlake.sources.tables import CUSTOMER_REQUESTS, DOCUMENT_ARCHIVE, REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, read_table
 
 PAYLOAD_SCORE_COLUMNS = (
     "request_id",
@@ -185,6 +185,19 @@ def model_release_impact(spark: SparkSession, root: str) -> DataFrame:
     return scoring.release_impact(answered, segment_model(spark, root))
 
 
+def stored_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Missing dimensions, extra keys and foreign labels of every stored and archived offer document."""
+    stored = read_table(spark, root, SEGMENT_DOCUMENTS).withColumn("document_id", F.lit(None).cast("bigint"))
+    columns = ["document_id", "country_code", "document"]
+    archived = read_table(spark, root, DOCUMENT_ARCHIVE)
+    return archive.document_quality(stored.select(*columns).unionByName(archived.select(*columns)))
+
+
+def score_at_request_time(spark: SparkSession, root: str) -> DataFrame:
+    """Every typed request priced from the archived document that was in force when it arrived."""
+    return archive.score_as_answered(typed_requests(spark, root), read_table(spark, root, DOCUMENT_ARCHIVE))
+
+
 # Reference SQL (DuckDB dialect) for the reports above, used by the tests.
 
 STORED_ROWS_CTE = """

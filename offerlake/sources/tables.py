@@ -14,6 +14,7 @@ CUSTOMER_REQUESTS = "customer_requests"
 REQUEST_PAYLOADS = "request_payloads"
 SEGMENT_DOCUMENTS = "segment_documents"
 SEGMENT_BANDS = "segment_bands"
+DOCUMENT_ARCHIVE = "document_archive"
 
 
 def table_path(root: str, name: str) -> str:

@@ -14,7 +14,7 @@ from offerlake.functions.parsing import history_time, order_count, request_time,
 HISTORY_SHAPE = re.compile(
     r"\s*(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\s*", re.ASCII
 )
-REQUEST_SHAPE = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})", re.ASCII)
+REQUEST_SHAPE = re.compile(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})")
 
 
 def python_history_time(text):
@@ -76,7 +76,7 @@ near_dates = st.builds(
     digits,
     st.sampled_from(["", ".5", ".123456", ".1234567"]),
     st.sampled_from(["", "Z", "+05:00", "-07:30", "+5"]),
-    st.sampled_from([" ", "T", "  ", "\t"]),
+    st.sampled_from([" ", "T", "  ", "\t", "\u00a0", " \u3000"]),
     st.sampled_from(["", " "]),
 )
 texts = st.one_of(near_dates, near_dates.map(lambda t: t.strip()[:10]), st.text(max_size=25), st.none())
