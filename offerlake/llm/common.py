@@ -28,13 +28,41 @@ def row_fingerprint(*columns: Column) -> list[Column]:
     return [F.xxhash64(*columns), F.xxhash64(F.lit(1), *columns)]
 
 
-def join_spread(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "inner", parts: int = 32) -> DataFrame:
-    """Equi-join ``rows`` with ``keyed`` (one row per key), dealing every key over ``parts`` tasks.
+#: Beyond the so many most frequent keys, none has more than a thousandth of the rows.
+FREQUENT_KEYS = 1000
+
+
+def _dealt(rows: DataFrame, keys: list[str], parts: Column) -> DataFrame:
+    """``rows`` with a ``_part`` from 0 to ``parts - 1``, taken from what is not in the key."""
+    others = [c for c in rows.columns if c not in (*keys, "_parts")]
+    return rows.withColumn("_part", F.pmod(F.xxhash64(*(others or keys)), parts.cast("long")))
+
+
+def _repeated(keyed: DataFrame, parts: Column) -> DataFrame:
+    """``keyed`` once for every ``_part``."""
+    return keyed.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)))
+
+
+def join_few(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "inner", parts: int = 32) -> DataFrame:
+    """Equi-join ``rows`` with a far smaller ``keyed`` (one row per key), dealing every key over ``parts`` tasks.
 
     A key that a third of ``rows`` share would otherwise land in one task.
-    ``keyed`` is repeated ``parts`` times, so it should be the narrow, aggregated side.
+    All of ``keyed`` is repeated ``parts`` times.
+    """
+    return _dealt(rows, keys, F.lit(parts)).join(_repeated(keyed, F.lit(parts)), [*keys, "_part"], how).drop("_part")
+
+
+def join_spread(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "inner", parts: int = 32) -> DataFrame:
+    """Equi-join ``rows`` with a ``keyed`` of any size (one row per key), dealing only frequent keys over ``parts`` tasks.
+
+    The most frequent keys are counted first and broadcast, at most ``FREQUENT_KEYS`` of
+    them. Only their rows of ``keyed`` are repeated. ``rows`` must give the same keys
+    whenever it is computed.
     """
-    others = [c for c in rows.columns if c not in keys]
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*(others or keys)), F.lit(parts)))
-    copies = keyed.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    return dealt.join(copies, [*keys, "_part"], how).drop("_part")
+    counted = rows.groupBy(*keys).count().where("count > 1")
+    # The keys break ties, so both sides see the same list.
+    frequent = F.broadcast(counted.orderBy(F.desc("count"), *keys).limit(FREQUENT_KEYS).select(*keys, F.lit(parts).alias("_parts")))
+    own_parts = F.coalesce("_parts", F.lit(1))
+    dealt = _dealt(rows.join(frequent, keys, "left"), keys, own_parts)
+    copies = _repeated(keyed.join(frequent, keys, "left"), own_parts)
+    return dealt.drop("_parts").join(copies.drop("_parts"), [*keys, "_part"], how).drop("_part")

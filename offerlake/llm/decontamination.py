@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_spread, saved
+from offerlake.llm.common import join_few, saved
 from offerlake.llm.words import chunks, flatten, hashes, windows
 
 UNITS = frozenset(
@@ -126,7 +126,7 @@ def benchmark_leaks(
 
     asked = listed.select("item", "length", "key", "slots", F.col("position").alias("item_position"), F.col("words").alias("item_words"))
     pairs = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda x: x["slots"])
-    joined = join_spread(hits.drop("slots"), asked, ["key", "length"]).select(
+    joined = join_few(hits.drop("slots"), asked, ["key", "length"]).select(
         "id",
         "item",
         # Windows of one occurrence of an item are all shifted by the same number of words.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_spread, row_fingerprint, saved
+from offerlake.llm.common import join_few, row_fingerprint, saved
 
 WHITE_SPACE = " \t\n\v\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -54,7 +54,7 @@ def drop_shared_lines(
         .select("key_a", "key_b")
     )
     dropped = (
-        join_spread(lines, shared, ["key_a", "key_b"])
+        join_few(lines, shared, ["key_a", "key_b"])
         .groupBy("row_a", "row_b")
         .agg(F.collect_set("position").alias("dropped"))
     )

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_spread, row_fingerprint, saved
+from offerlake.llm.common import join_few, join_spread, row_fingerprint, saved
 from offerlake.llm.components import connected_components
 from offerlake.llm.words import MULTIPLIER, chunks, flatten, hashes, windows
 
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     ends = members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     edges = (
-        join_spread(members, ends, ["band", "key"])
+        join_few(members, ends, ["band", "key"])
         .select("node", F.explode(F.array("low", "high")).alias("end"))
         .where("node != end")
         .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))

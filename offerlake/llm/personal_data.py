@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_spread, row_fingerprint, saved
+from offerlake.llm.common import row_fingerprint, saved
 
 #: Possessive quantifiers and look-behinds match what plain ones would, in time linear in the text.
 PATTERNS = {
@@ -94,14 +94,14 @@ def _matches(texts: DataFrame) -> DataFrame:
         found = F.regexp_extract_all("text", pattern, F.lit(0))
         return F.when(F.regexp_like("text", pattern), F.struct(F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), found.alias("match")).alias("parts")))
 
-    order = Window.partitionBy("text_a", "text_b", "kind").orderBy("nth")
+    order = Window.partitionBy("row_a", "row_b", "kind").orderBy("nth")
     end = F.sum(F.col("part.gap.length") + F.length("part.match")).over(order)
     return (
-        texts.select("text_a", "text_b", F.explode(F.filter(F.array(*map(parts, KINDS)), lambda x: x.isNotNull())).alias("found"))
-        .select("text_a", "text_b", "found.kind", F.posexplode("found.parts").alias("nth", "part"))
+        texts.select("row_a", "row_b", F.explode(F.filter(F.array(*map(parts, KINDS)), lambda x: x.isNotNull())).alias("found"))
+        .select("row_a", "row_b", "found.kind", F.posexplode("found.parts").alias("nth", "part"))
         .where("part.match is not null")
-        .dropDuplicates(["text_a", "text_b", "kind", "nth"])
-        .select("text_a", "text_b", "kind", F.col("part.match").alias("match"), F.col("part.gap.end").alias("before"), end.alias("end"))
+        .dropDuplicates(["row_a", "row_b", "kind", "nth"])
+        .select("row_a", "row_b", "kind", F.col("part.match").alias("match"), F.col("part.gap.end").alias("before"), end.alias("end"))
         .withColumn("start", F.col("end") - F.length("match"))
     )
 
@@ -173,8 +173,8 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans; repeated rows get equal results. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    text_a, text_b = row_fingerprint(text)
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), text_a.alias("text_a"), text_b.alias("text_b"))
+    row_a, row_b = row_fingerprint(F.col(id_col), text)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), row_a.alias("row_a"), row_b.alias("row_b"))
     found = saved(_matches(texts))
     candidates = found.where(F.col("kind") == "secret")
     accepted = found.where(
@@ -183,7 +183,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     span = F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order"), "start", "end", "kind", "match"
     )
-    spans = accepted.groupBy("text_a", "text_b").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    return join_spread(texts.select("id", "text_a", "text_b"), spans, ["text_a", "text_b"], "left").select(
+    spans = accepted.groupBy("row_a", "row_b").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return texts.select("id", "row_a", "row_b").join(spans, ["row_a", "row_b"], "left").select(
         "id", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")
     )

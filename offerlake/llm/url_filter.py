@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_spread
+from offerlake.llm.common import join_few, join_spread
 from offerlake.llm.line_duplicates import UPPER
 
 PROBES = 4
@@ -97,7 +97,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", defaul
     )
     hits = candidates.join(F.broadcast(bloom), "block").where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"))
     best = (
-        join_spread(hits.select("host", "path", "rule"), entries, ["rule"])
+        join_few(hits.select("host", "path", "rule"), entries, ["rule"])
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
     )
