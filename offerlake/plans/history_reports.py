@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.operators import banding, profiles
+from offerlake.operators import banding, fitted_bands, profiles
 from offerlake.operators import model as model_ops
 from offerlake.plans.model_reports import PREPARED_HISTORY_CTE, history_input, prepared
 from offerlake.session import fresh_location, use_utc
@@ -238,6 +238,11 @@ WHERE rn = 1
 """
 
 
+def fitted_recency_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, the six recency bands whose most frequent amounts match the most vouchers."""
+    return fitted_bands.fitted_recency_bands(prepared(spark, root))
+
+
 def voucher_amount_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out error per country of a learned amount model and of the segment lookups."""
     from offerlake.operators.learning import evaluate_amount_model
