@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_spread, saved
+from offerlake.llm.common import join_few, saved
 
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
@@ -13,7 +13,7 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     side = both if larger else both.where("b < a")
     smallest = side.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    linked = join_spread(side.where("b > a") if larger else side, smallest, ["a"])
+    linked = join_few(side.where("b > a") if larger else side, smallest, ["a"])
     found = linked.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not larger:
         found = found.unionByName(smallest.select("a", F.col("least").alias("b")))

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_few, join_spread, row_fingerprint, saved
+from offerlake.llm.common import join_few, row_fingerprint, saved
 from offerlake.llm.components import connected_components
 from offerlake.llm.words import MULTIPLIER, chunks, flatten, hashes, windows
 
@@ -239,11 +239,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A text without near-duplicates is a class of its own, named by its fingerprint.
     alone = F.col("root").isNull()
     classed = saved(
-        join_spread(rows, found, ["text_a", "text_b"], "left").select(
+        join_few(rows, found, ["text_a", "text_b"], "left").select(
             "id", "row", "row_a", "row_b", "root", *(F.when(alone, F.col(c)).otherwise(0).alias(c) for c in ("text_a", "text_b"))
         ).fillna(-1, ["root"])
     )
     first = classed.groupBy("root", "text_a", "text_b").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("best"))
-    return join_spread(classed, first, ["root", "text_a", "text_b"]).select(
+    return join_few(classed, first, ["root", "text_a", "text_b"]).select(
         "id", F.col("best.id").alias("class_id"), (F.col("row") == F.col("best.row")).alias("first"), "row_a", "row_b"
     )
