@@ -3,13 +3,15 @@
 Numbers, names and units become typed placeholders. Windows of such template
 words are joined with those of the benchmark by their hash. What stands in the
 placeholders must then correspond: one value of the question to one value in
-the document.
+the document. Windows of the bare words are joined as well, so that a word-for-word
+copy is found whatever its words are taken for.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -27,10 +29,12 @@ UNITS = frozenset(
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*%?")
 MARKS = "\"'()[]{}<>.,;:!?*_-–—…«»„“”‘’¿¡"
 FILTER_BITS = 24
+#: Sets the hashes of bare words apart from those of template words.
+EXACT = np.uint64(0x5DEECE66D1CE4E5B)
 
 
-def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all words in a row: template hash, whether it is a placeholder, the bare word; and each text's start.
+def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all words in a row: hash, template hash, whether it is a placeholder, the bare word; and each text's start.
 
     Words lose outer punctuation and capitals. A name is a capitalized word that doesn't
     begin a sentence; a unit follows a number.
@@ -46,14 +50,15 @@ def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     unit &= np.append(False, number[:-1])[: len(codes)]
     name = capital & ~begins & ~number
     lower = np.array([word.lower() for word in bare], dtype=object)
-    hashed = hashes(lower)[codes] if len(codes) else np.empty(0, dtype=np.uint64)
+    exact = hashes(lower)[codes] if len(codes) else np.empty(0, dtype=np.uint64)
+    hashed = exact.copy()
     for kind, placeholder in ((number, 1), (unit, 2), (name, 3)):
         hashed[kind] = placeholder
-    return hashed, number | unit | name, lower[codes] if len(codes) else lower, starts
+    return exact, hashed, number | unit | name, lower[codes] if len(codes) else lower, starts
 
 
 def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None) -> DataFrame:
-    """Every window of template words; only those that pass the filter ``listed``, if given.
+    """Every window of template words and of bare words; only those that pass the filter ``listed``, if given.
 
     Without a filter, a text's windows have the first of ``lengths``, or the text's own
     length if it is shorter and among them.
@@ -63,12 +68,12 @@ def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, words in chunks(batch["text"]):
-                hashed, slots, bare, starts = template(words)
+                exact, hashed, slots, bare, starts = template(words)
                 sizes = np.diff(starts)
                 text_of = np.repeat(np.arange(len(words)), sizes)
                 rows = []
-                for length in lengths:
-                    keys = windows(hashed, length)
+                for length, is_exact in product(lengths, (False, True)):
+                    keys = windows(exact, length) ^ EXACT if is_exact else windows(hashed, length)
                     at = np.arange(len(keys))
                     inside = text_of[at] == text_of[at + length - 1]
                     if shared.value is None:
@@ -77,16 +82,16 @@ def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None
                         low = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                         inside &= (shared.value[low >> 3] >> (low & 7).astype(np.uint8) & 1).astype(bool)
                     rows += [
-                        (first + text_of[i], i - starts[text_of[i]], length, keys[i].astype(np.int64), slots[i : i + length].tolist(), bare[i : i + length].tolist())
+                        (first + text_of[i], sizes[text_of[i]], i - starts[text_of[i]], length, is_exact, keys[i].astype(np.int64), slots[i : i + length].tolist(), bare[i : i + length].tolist())
                         for i in np.flatnonzero(inside)
                     ]
-                table = pd.DataFrame(rows, columns=["row", "position", "length", "key", "slots", "words"])
+                table = pd.DataFrame(rows, columns=["row", "size", "position", "length", "exact", "key", "slots", "words"])
                 table.insert(0, "id", batch["id"].to_numpy()[table.pop("row").to_numpy(dtype=int)])
                 yield table
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInPandas(
-        found, f"id {kind}, position long, length int, key long, slots array<boolean>, words array<string>"
+        found, f"id {kind}, size long, position long, length int, exact boolean, key long, slots array<boolean>, words array<string>"
     )
 
 
@@ -105,16 +110,18 @@ def benchmark_leaks(
     ``window`` template words, half of them plain ones: ``id``, ``item``, ``windows``
     (how many they share) and ``changed`` (whether a placeholder's value differs).
     Shorter items must be contained whole; those of fewer than ``shortest`` words
-    are not looked for. Null and empty texts contain nothing. An empty table on
+    only count word for word. An item contained whole and word for word is always found, also if
+    it consists of numbers and names. Null and empty texts contain nothing. An empty table on
     either side gives an empty result.
 
     Documents are first probed in a bit table of the benchmark's hashes with a fixed
     size of 2 MB, and only the hits are joined.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    lengths = list(range(window, shortest - 1, -1))
-    plain = F.size(F.filter("slots", lambda slot: ~slot))
-    listed = saved(_window_rows(items, lengths, None).where(plain * 2 >= F.col("length")).withColumnRenamed("id", "item"))
+    lengths = list(range(window, 0, -1))
+    telling = F.size(F.filter("slots", lambda slot: ~slot)) * 2 >= F.col("length")
+    listed = _window_rows(items, lengths, None).withColumn("telling", telling & (F.col("length") >= shortest))
+    listed = saved(listed.where("exact or telling").withColumnRenamed("id", "item"))
     bits = np.zeros(1 << FILTER_BITS, dtype=bool)
     cells = listed.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("cell"), "length").groupBy("cell").agg(F.collect_set("length").alias("lengths"))
     present = set()
@@ -124,22 +131,32 @@ def benchmark_leaks(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hits = _window_rows(texts, sorted(present, reverse=True) or [window], np.packbits(bits, bitorder="little"))
 
-    asked = listed.select("item", "length", "key", "slots", F.col("position").alias("item_position"), F.col("words").alias("item_words"))
+    asked = listed.select("item", "size", "length", "exact", "telling", "key", "slots", F.col("position").alias("item_position"), F.col("words").alias("item_words"))
     pairs = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda x: x["slots"])
-    joined = join_few(hits.drop("slots"), asked, ["key", "length"]).select(
+    joined = join_few(hits.select("id", "position", "length", "key", "words"), asked, ["key", "length"]).select(
         "id",
         "item",
+        "size",
+        "length",
+        "exact",
+        "telling",
+        "item_position",
         # Windows of one occurrence of an item are all shifted by the same number of words.
         (F.col("position") - F.col("item_position")).alias("shift"),
         F.transform(pairs, lambda x: F.struct(x["item_words"].alias("asked"), x["words"].alias("found"))).alias("values"),
     )
-    occurrences = joined.groupBy("id", "item", "shift").agg(
-        F.count("*").alias("windows"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+    occurrences = joined.groupBy("id", "item", "size", "length", "shift").agg(
+        F.size(F.collect_set("item_position")).cast("long").alias("windows"),
+        F.size(F.collect_set(F.when(F.col("exact"), F.col("item_position")))).alias("copied"),
+        F.bool_or(F.col("exact") & F.col("telling")).alias("telling_copy"),
+        F.bool_or(~F.col("exact")).alias("similar"),
+        F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
+    whole = F.col("copied") == F.col("size") - F.col("length") + 1
     consistent = F.size("values") == F.size(F.array_distinct("values.asked"))
     changed = F.exists("values", lambda x: x["asked"] != x["found"])
     return (
-        occurrences.where(consistent)
+        occurrences.where(whole | F.col("telling_copy") | (F.col("similar") & consistent))
         .groupBy("id", "item")
         .agg(F.max("windows").alias("windows"), F.min(changed).alias("changed"))
     )
