@@ -1,9 +1,9 @@
 """Finding benchmark questions in documents, also with other numbers and names.
 
 Numbers, names and units become typed placeholders. Windows of such template
-words are joined with those of the benchmark by their hash. What stands in the
-placeholders must then correspond: one value of the question to one value in
-the document. Windows of the bare words are joined as well, so that a word-for-word
+words are joined with those of the benchmark by their hash. The names in the
+placeholders must then correspond: one name of the question to one name in
+the document. Numbers and units need not, as a question may have the same one twice by chance. Windows of the bare words are joined as well, so that a word-for-word
 copy is found whatever its words are taken for.
 """
 
@@ -29,12 +29,14 @@ UNITS = frozenset(
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*%?")
 MARKS = "\"'()[]{}<>.,;:!?*_-–—…«»„“”‘’¿¡"
 FILTER_BITS = 24
+#: What a word is taken for.
+PLAIN, NUMERIC, UNIT, NAME = range(4)
 #: Sets the hashes of bare words apart from those of template words.
 EXACT = np.uint64(0x5DEECE66D1CE4E5B)
 
 
 def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all words in a row: hash, template hash, whether it is a placeholder, the bare word; and each text's start.
+    """For all words in a row: hash, template hash, kind of placeholder, the bare word; and each text's start.
 
     Words lose outer punctuation and capitals. A name is a capitalized word that doesn't
     begin a sentence; a unit follows a number.
@@ -51,10 +53,10 @@ def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     name = capital & ~begins & ~number
     lower = np.array([word.lower() for word in bare], dtype=object)
     exact = hashes(lower)[codes] if len(codes) else np.empty(0, dtype=np.uint64)
-    hashed = exact.copy()
-    for kind, placeholder in ((number, 1), (unit, 2), (name, 3)):
-        hashed[kind] = placeholder
-    return exact, hashed, number | unit | name, lower[codes] if len(codes) else lower, starts
+    hashed, slots = exact.copy(), np.full(len(codes), PLAIN)
+    for kind, placeholder in ((number, NUMERIC), (unit, UNIT), (name, NAME)):
+        hashed[kind] = slots[kind] = placeholder
+    return exact, hashed, slots, lower[codes] if len(codes) else lower, starts
 
 
 def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None) -> DataFrame:
@@ -91,7 +93,7 @@ def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInPandas(
-        found, f"id {kind}, size long, position long, length int, exact boolean, key long, slots array<boolean>, words array<string>"
+        found, f"id {kind}, size long, position long, length int, exact boolean, key long, slots array<int>, words array<string>"
     )
 
 
@@ -119,7 +121,7 @@ def benchmark_leaks(
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     lengths = list(range(window, 0, -1))
-    telling = F.size(F.filter("slots", lambda slot: ~slot)) * 2 >= F.col("length")
+    telling = F.size(F.filter("slots", lambda slot: slot == PLAIN)) * 2 >= F.col("length")
     listed = _window_rows(items, lengths, None).withColumn("telling", telling & (F.col("length") >= shortest))
     listed = saved(listed.where("exact or telling").withColumnRenamed("id", "item"))
     bits = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -132,7 +134,7 @@ def benchmark_leaks(
     hits = _window_rows(texts, sorted(present, reverse=True) or [window], np.packbits(bits, bitorder="little"))
 
     asked = listed.select("item", "size", "length", "exact", "telling", "key", "slots", F.col("position").alias("item_position"), F.col("words").alias("item_words"))
-    pairs = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda x: x["slots"])
+    pairs = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda x: x["slots"] != PLAIN)
     joined = join_few(hits.select("id", "position", "length", "key", "words"), asked, ["key", "length"]).select(
         "id",
         "item",
@@ -143,7 +145,7 @@ def benchmark_leaks(
         "item_position",
         # Windows of one occurrence of an item are all shifted by the same number of words.
         (F.col("position") - F.col("item_position")).alias("shift"),
-        F.transform(pairs, lambda x: F.struct(x["item_words"].alias("asked"), x["words"].alias("found"))).alias("values"),
+        F.transform(pairs, lambda x: F.struct(x["slots"].alias("kind"), x["item_words"].alias("asked"), x["words"].alias("found"))).alias("values"),
     )
     occurrences = joined.groupBy("id", "item", "size", "length", "shift").agg(
         F.size(F.collect_set("item_position")).cast("long").alias("windows"),
@@ -153,7 +155,8 @@ def benchmark_leaks(
         F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
     whole = F.col("copied") == F.col("size") - F.col("length") + 1
-    consistent = F.size("values") == F.size(F.array_distinct("values.asked"))
+    names = F.filter("values", lambda x: x["kind"] == NAME)
+    consistent = F.size(names) == F.size(F.array_distinct(F.transform(names, lambda x: x["asked"])))
     changed = F.exists("values", lambda x: x["asked"] != x["found"])
     return (
         occurrences.where(whole | F.col("telling_copy") | (F.col("similar") & consistent))
