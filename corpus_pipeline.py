@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm.decontamination import benchmark_leaks
+from offerlake.llm.decontamination import without_benchmark_leaks
 from offerlake.llm.line_duplicates import drop_shared_lines
 from offerlake.llm.near_duplicates import without_near_duplicates
 from offerlake.llm.packing import pack_documents
@@ -38,8 +38,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = benchmark_leaks(docs, read_table(spark, folder, "benchmark")).select("id").distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["id"]), "left_anti")
+    return without_benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_few, saved
+from offerlake.llm.common import join_few, row_fingerprint, saved
 from offerlake.llm.words import chunks, flatten, hashes, windows
 
 UNITS = frozenset(
@@ -63,8 +63,9 @@ def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None
     """Every window of template words and of bare words; only those that pass the filter ``listed``, if given.
 
     Without a filter, a text's windows have the first of ``lengths``, or the text's own
-    length if it is shorter and among them.
+    length if it is shorter and among them. The other columns of ``texts`` are kept.
     """
+    others = [field for field in texts.schema if field.name != "text"]
     shared = texts.sparkSession.sparkContext.broadcast(listed)
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -88,15 +89,23 @@ def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None
                         for i in np.flatnonzero(inside)
                     ]
                 table = pd.DataFrame(rows, columns=["row", "size", "position", "length", "exact", "key", "slots", "words"])
-                table.insert(0, "id", batch["id"].to_numpy()[table.pop("row").to_numpy(dtype=int)])
-                yield table
+                kept = batch.drop(columns="text").iloc[table.pop("row").to_numpy(dtype=int)]
+                yield pd.concat([kept.reset_index(drop=True), table], axis=1)
 
-    kind = texts.schema["id"].dataType.simpleString()
+    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in others)
     return texts.mapInPandas(
-        found, f"id {kind}, size long, position long, length int, exact boolean, key long, slots array<int>, words array<string>"
+        found, f"{kept}, size long, position long, length int, exact boolean, key long, slots array<int>, words array<string>"
     )
 
 
+def without_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input rows that contain no benchmark item, with all their columns."""
+    leaks = benchmark_leaks(docs, benchmark, id_col, text_col).select("row_a", "row_b").distinct()
+    row_a, row_b = row_fingerprint(F.col("document")[id_col], F.col("document")[text_col])
+    marked = docs.select(F.struct("*").alias("document")).withColumns({"row_a": row_a, "row_b": row_b})
+    return marked.join(leaks, ["row_a", "row_b"], "left_anti").select("document.*")
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -108,9 +117,10 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Which documents contain which benchmark items, word for word or with other values.
 
-    Returns one row per document id and item that share at least one window of
+    Returns one row per document and item that share at least one window of
     ``window`` template words, half of them plain ones: ``id``, ``item``, ``windows``
-    (how many they share) and ``changed`` (whether a placeholder's value differs).
+    (how many they share), ``changed`` (whether a placeholder's value differs) and ``row_a``,
+    ``row_b`` (a fingerprint of id and text, which tells documents apart whose ids repeat or are missing).
     Shorter items must be contained whole; those of fewer than ``shortest`` words
     only count word for word. An item contained whole and word for word is always found, also if
     it consists of numbers and names. Null and empty texts contain nothing. An empty table on
@@ -130,13 +140,16 @@ def benchmark_leaks(
     for cell, of_length in cells.toLocalIterator():
         bits[cell] = True
         present.update(of_length)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    row_a, row_b = row_fingerprint(F.col(id_col), F.col(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), row_a.alias("row_a"), row_b.alias("row_b"), F.col(text_col).alias("text"))
     hits = _window_rows(texts, sorted(present, reverse=True) or [window], np.packbits(bits, bitorder="little"))
 
     asked = listed.select("item", "size", "length", "exact", "telling", "key", "slots", F.col("position").alias("item_position"), F.col("words").alias("item_words"))
     pairs = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda x: x["slots"] != PLAIN)
-    joined = join_few(hits.select("id", "position", "length", "key", "words"), asked, ["key", "length"]).select(
+    joined = join_few(hits.select("id", "row_a", "row_b", "position", "length", "key", "words"), asked, ["key", "length"]).select(
         "id",
+        "row_a",
+        "row_b",
         "item",
         "size",
         "length",
@@ -147,7 +160,7 @@ def benchmark_leaks(
         (F.col("position") - F.col("item_position")).alias("shift"),
         F.transform(pairs, lambda x: F.struct(x["slots"].alias("kind"), x["item_words"].alias("asked"), x["words"].alias("found"))).alias("values"),
     )
-    occurrences = joined.groupBy("id", "item", "size", "length", "shift").agg(
+    occurrences = joined.groupBy("id", "row_a", "row_b", "item", "size", "length", "shift").agg(
         F.size(F.collect_set("item_position")).cast("long").alias("windows"),
         F.size(F.collect_set(F.when(F.col("exact"), F.col("item_position")))).alias("copied"),
         F.bool_or(F.col("exact") & F.col("telling")).alias("telling_copy"),
@@ -160,6 +173,7 @@ def benchmark_leaks(
     changed = F.exists("values", lambda x: x["asked"] != x["found"])
     return (
         occurrences.where(whole | F.col("telling_copy") | (F.col("similar") & consistent))
-        .groupBy("id", "item")
+        .groupBy("id", "row_a", "row_b", "item")
         .agg(F.max("windows").alias("windows"), F.min(changed).alias("changed"))
+        .select("id", "item", "windows", "changed", "row_a", "row_b")
     )
