@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 
 from offerlake.llm.common import row_fingerprint, saved
 
+#: A token may end a sentence, but a dot before a word character belongs to it.
+_TOKEN_END = r"(?![\w@]|\.\w)"
+_TOKEN = r"(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+"
+#: Parts joined by dots, as in signed tokens; one of them is at least as long as a token without dots.
+_DOTTED_TOKEN = (
+    r"(?=[A-Za-z_.-]*+[0-9])(?=[0-9_.-]*+[A-Za-z])(?=(?:[A-Za-z0-9_-]{1,11}+\.)*+[A-Za-z0-9_-]{12})"
+    r"[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)++(?![/+])"
+)
+
 #: Possessive quantifiers and look-behinds match what plain ones would, in time linear in the text.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?<![\w.@/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+(?![\w.@])",
+    "secret": rf"(?<![\w.@/+-])(?:{_TOKEN}|{_DOTTED_TOKEN}){_TOKEN_END}",
 }
 KINDS = list(PATTERNS)
 BASE_KINDS = KINDS[:4]
