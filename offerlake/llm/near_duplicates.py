@@ -26,7 +26,7 @@ BANDS, DRAWS_PER_BAND = 20, 4
 #: Documents per shingle are counted in so many cells (4 MB), whatever the size of the corpus.
 COUNT_BITS = 20
 PAGE = 1 << 14
-#: Shingles share so many sets of random numbers, which are computed once.
+#: Shingles share so many sets of random numbers, which are computed once. Among those with equal numbers the hash decides.
 RANDOM_SETS = 1 << 16
 #: A shingle that all documents have still weighs this much of one that is unique.
 LEAST_IDF, IDF_LEVELS, FREQUENCY_LEVELS = 0.75, 5, 24
@@ -107,14 +107,16 @@ def sampling_table() -> np.ndarray:
     """For each weight and set of random numbers, the value by which a shingle competes to be drawn.
 
     Values agree between weights exactly when sampling would draw the same (shingle, step)
-    pair, so the smallest value identifies what was drawn. Occurrences count in steps of a half power of two.
+    pair, so the smallest value and the shingle's hash identify what was drawn. Values are unsigned integers in the
+    order of the numbers that they stand for. Occurrences count in steps of a half power of two.
     """
     random = np.random.default_rng(7)
     r, c = random.gamma(2, 1, RANDOM_SETS), random.gamma(2, 1, RANDOM_SETS)
     beta = random.random(RANDOM_SETS)
     weights = np.outer(2 ** (np.arange(FREQUENCY_LEVELS) / 2), level_weights()).ravel()
     step = np.floor(np.log(weights)[:, None] / r + beta)
-    return (np.log(c) - r * (step + 1 - beta)).astype(np.float32).ravel()
+    bits = (np.log(c) - r * (step + 1 - beta)).astype(np.float32).ravel().view(np.uint32)
+    return np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
 
 
 def band_keys(keys: np.ndarray, times: np.ndarray, starts: np.ndarray, levels: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -125,8 +127,10 @@ def band_keys(keys: np.ndarray, times: np.ndarray, starts: np.ndarray, levels: n
     first = starts[:-1][np.diff(starts) > 0]
     bands = np.zeros((len(first), BANDS), dtype=np.uint64)
     for draw, factor in enumerate(odd):
-        values = table[base + ((keys * factor) >> np.uint64(48)).astype(np.int64)]
-        drawn = np.minimum.reduceat(values, first).view(np.uint32).astype(np.uint64)
+        hashed = keys * factor
+        values = table[base + (hashed >> np.uint64(48)).astype(np.int64)].astype(np.uint64) << np.uint64(32)
+        values |= (hashed >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
+        drawn = np.minimum.reduceat(values, first)
         band = bands[:, draw // DRAWS_PER_BAND]
         band ^= drawn + np.uint64(draw)
         band *= MULTIPLIER
