@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerlake.llm.decontamination import benchmark_leaks
 from offerlake.llm.exact_duplicates import exact_duplicates
+from offerlake.llm.language_model import score_texts
 from offerlake.llm.line_duplicates import drop_shared_lines
 from offerlake.llm.near_duplicates import near_duplicates
 from offerlake.llm.packing import pack_documents
@@ -21,6 +22,7 @@ from offerlake.llm.quality import quality_scores
 from offerlake.llm.sharding import shard_by_bytes
 from offerlake.llm.toxicity import toxicity_scores
 from offerlake.llm.url_filter import judge_urls
+from offerlake.llm.whitening import whiten
 from offerlake.sources.tables import read_table
 
 #: Hosts and paths that a crawl may or may not use, as (host, path, verdict).
@@ -146,3 +148,15 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
     return cleaned.select(
         "document.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model trained on six sevenths of them, dealt by id."""
+    documents = _documents(spark, folder, "text")
+    remainder = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    return score_texts(documents, training=remainder != 2).withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four strongest components of all distinct ones, scaled to variance one."""
+    return whiten(read_table(spark, folder, "embeddings")).withColumnRenamed("id", "vec_id")
