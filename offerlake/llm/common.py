@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.session import checkpoint_root
+from offerlake.session import checkpoint_root, fresh_location
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -19,6 +19,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``saved``, as compressed Parquet files that stay: for large tables of which later jobs read some columns."""
+    path = fresh_location(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def row_fingerprint(*columns: Column) -> list[Column]:
     """Two independent 64-bit hashes that together identify a row by these columns.
 
