@@ -140,3 +140,35 @@ def score_as_answered(requests: DataFrame, archive: DataFrame, countries: Sequen
         *request, F.lit(None).cast("bigint").alias("document_id"), F.lit(None).cast("double").alias("voucher_amount"), "status"
     )
     return priced.unionByName(rejected)
+
+
+def offer_periods(archive: DataFrame) -> DataFrame:
+    """From when to when each amount was on offer, per country, dimension and label.
+
+    A document is in force until its country's next one; of several written at the same time, only the one with the
+    highest id is. A period is as long as the same amount stays on offer without a break. ``valid_to`` is null while it still is.
+    """
+    country = Window.partitionBy("country_code").orderBy("written_at")
+    in_force = archive.groupBy("country_code", "written_at").agg(F.max_by("document", "document_id").alias("document"))
+    # Only times are sorted per country. The documents' texts stay out of it.
+    times = in_force.select("country_code", "written_at").withColumns(
+        {"position": F.row_number().over(country), "replaced_at": F.lead("written_at").over(country)}
+    )
+    parts = in_force.select("country_code", "written_at", document_parts(F.col("document")).alias("parts"))
+    dimensions = F.array(*(F.struct(F.lit(name).alias("segment_name"), F.col(f"parts.{name}").alias("labels")) for name in (FREQUENT_SEGMENT, RECENCY_SEGMENT)))
+    offered = (
+        parts.select("country_code", "written_at", F.inline(dimensions))
+        .select("country_code", "written_at", "segment_name", F.explode("labels").alias("segment_value", "voucher_amount"))
+        .where("voucher_amount is not null")
+        .join(times, ["country_code", "written_at"])
+    )
+    segment = ["country_code", "segment_name", "segment_value"]
+    label = Window.partitionBy(*segment).orderBy("position")
+    goes_on = (F.lag("position").over(label) == F.col("position") - 1) & (F.lag("voucher_amount").over(label) == F.col("voucher_amount"))
+    numbered = offered.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("period", F.sum("starts").over(label))
+    return numbered.groupBy(*segment, "period").agg(
+        F.min("written_at").alias("valid_from"),
+        F.max_by("replaced_at", "position").alias("valid_to"),
+        F.first("voucher_amount").alias("voucher_amount"),
+        F.count("*").alias("documents"),
+    ).drop("period")

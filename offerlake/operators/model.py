@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.bands import FREQUENT_SEGMENT, RECENCY_SEGMENT, SEGMENT_NAMES
+from offerlake.operators.prepare import prepare_history, typed_history, with_segments
+from offerlake.sources.history import HISTORY_COLUMNS
 
 SEGMENT_KEY = ("country_code", "segment_name", "segment_value")
 MODEL_COLUMNS = (*SEGMENT_KEY, "voucher_amount", "rec_counts")
@@ -277,3 +279,33 @@ def model_drift(built: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise(F.lit("removed"))
     )
     return joined.select(*SEGMENT_KEY, "stored_amount", "built_amount", change.alias("change"))
+
+
+def withdrawn_counts(raw: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Amount counts of the history (``rec_counts``), and how many of them the withdrawn records take away (``removed``).
+
+    Every withdrawn record takes out one exact copy of itself, as long as there is one. Only records
+    on the list are prepared again; everything else is a difference of counts.
+    """
+    columns = list(HISTORY_COLUMNS)
+    copies = raw.select(*columns, F.lit(1).alias("copies"), F.lit(0).alias("listed"))
+    both = copies.unionByName(withdrawn.select(*columns, F.lit(0).alias("copies"), F.lit(1).alias("listed")))
+    matched = both.groupBy(*columns).agg(F.least(F.sum("copies"), F.sum("listed")).alias("removed")).where("removed > 0")
+    removed = long_labels(with_segments(typed_history(matched, keep=("removed",))), keep=("voucher_amount", "removed"))
+    removed = removed.groupBy(*SEGMENT_KEY, "voucher_amount").agg(F.sum("removed").alias("removed"))
+    return amount_counts(prepare_history(raw)).join(removed, [*SEGMENT_KEY, "voucher_amount"], "left").fillna(0, ["removed"])
+
+
+def model_changes(counts: DataFrame) -> DataFrame:
+    """The offer model before and after a withdrawal, side by side, from :func:`withdrawn_counts`."""
+
+    def model(counts: DataFrame, side: str) -> DataFrame:
+        return top_amounts(counts).select(*SEGMENT_KEY, F.col("voucher_amount").alias(f"amount_{side}"), F.col("rec_counts").alias(f"counts_{side}"))
+
+    before = model(counts.select(*MODEL_COLUMNS), "before")
+    return before.join(model(remaining_counts(counts), "after"), list(SEGMENT_KEY), "left")
+
+
+def remaining_counts(counts: DataFrame) -> DataFrame:
+    """The amount counts that a withdrawal leaves."""
+    return counts.withColumn("rec_counts", F.col("rec_counts") - F.col("removed")).where("rec_counts > 0").select(*MODEL_COLUMNS)

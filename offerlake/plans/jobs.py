@@ -20,7 +20,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.operators.model import build_model, model_documents
+from offerlake.functions.parsing import history_time
+from offerlake.operators.model import build_model, model_changes, model_documents, remaining_counts, top_amounts, withdrawn_counts
 from offerlake.operators.prepare import PREPARED_SCHEMA, prepare_history
 from offerlake.operators.scoring import score
 from offerlake.session import build_session, fresh_location, use_utc
@@ -112,6 +113,33 @@ def run_scoring_job(spark: SparkSession, requests_path: str, documents_path: str
     return spark.read.parquet(output_path)
 
 
+def run_withdrawal_job(spark: SparkSession, history_path: str, withdrawn_path: str, documents_path: str) -> DataFrame:
+    """Correct the offer documents after history records turn out to be wrong; return the model before and after.
+
+    ``withdrawn_path`` lists records with the history's columns, each taking out one copy of itself. Only
+    countries that lose events get a new document under ``documents_path``, and one that
+    loses all of them is written as having none. The history files themselves stay as they are.
+    """
+    use_utc(spark)
+    staged = fresh_location(spark, "withdrawn-counts")
+    withdrawn_counts(read_history(spark, history_path), read_history(spark, withdrawn_path)).write.parquet(staged)
+    counts = spark.read.parquet(staged)
+    touched = counts.where("removed > 0").select("country_code").distinct()
+    documents = model_documents(top_amounts(remaining_counts(counts)))
+    write_documents(touched.join(documents, "country_code", "left"), documents_path)
+    return model_changes(counts)
+
+
+def withdraw_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the model's documents, then withdraw all events dated before the customer's first order."""
+    history, documents, withdrawn = table_path(root, VOUCHER_HISTORY), *(fresh_location(spark, x) for x in ("offer-documents", "withdrawn"))
+    run_segment_model_job(spark, history, documents)
+    raw = read_history(spark, history)
+    event, first = (history_time(F.col(c), raw.schema[c].dataType) for c in ("timestamp", "first_order_ts"))
+    raw.where(event < first).write.parquet(withdrawn)
+    return run_withdrawal_job(spark, history, withdrawn, documents)
+
+
 PRICED_COLUMNS = (
     "source", "request_id", "asked_at", "customer_id", "country_code", "segment_name", "segment_value", "voucher_amount",
     "status", "error_message",
@@ -176,6 +204,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     pricing.add_argument("--payloads", required=True)
     pricing.add_argument("--documents", required=True)
     pricing.add_argument("--output", required=True)
+    withdrawal = commands.add_parser("withdraw-events", help="correct the offer documents after records are withdrawn")
+    withdrawal.add_argument("--history", required=True)
+    withdrawal.add_argument("--withdrawn", required=True, help="records to take out, with the history's columns")
+    withdrawal.add_argument("--documents", required=True, help="output of segment-model, to be corrected")
     args = parser.parse_args(argv)
     spark = build_session("offerlake-" + args.command)
     if args.command == "segment-model":
@@ -184,6 +216,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_history_by_country_write(spark, args.history, args.output, args.country)
     elif args.command == "score-requests":
         run_scoring_job(spark, args.requests, args.documents, args.output)
+    elif args.command == "withdraw-events":
+        run_withdrawal_job(spark, args.history, args.withdrawn, args.documents)
     elif args.command == "price-requests":
         run_pricing_job(spark, args.requests, args.payloads, args.documents, args.output)
     else:

@@ -185,6 +185,12 @@ def model_release_impact(spark: SparkSession, root: str) -> DataFrame:
     return scoring.release_impact(answered, segment_model(spark, root))
 
 
+def offer_periods(spark: SparkSession, root: str) -> DataFrame:
+    """From when to when each amount was on offer, per country and segment label, by all archived documents."""
+    use_utc(spark)
+    return archive.offer_periods(read_table(spark, root, DOCUMENT_ARCHIVE))
+
+
 def stored_document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Missing dimensions, extra keys and foreign labels of every stored and archived offer document."""
     stored = read_table(spark, root, SEGMENT_DOCUMENTS).withColumn("document_id", F.lit(None).cast("bigint"))
@@ -510,3 +516,5 @@ PRICE_REQUESTS_SQL = _priced_sql("typed", "requested_at", _scored_sql(FRESH_MODE
     "received_at",
     _scored_sql(FRESH_MODEL_CTE + "," + PARSED_PAYLOADS_CTE, request_checks_cte("parsed_payloads", "received_at")),
 )
+
+PRICED_ONCE_SQL = f"SELECT * FROM ({SCORE_PAYLOADS_SQL}) QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1"

@@ -119,7 +119,7 @@ def read_documents(
     """Read documents written by :func:`write_documents`; optionally only some countries, or one run's.
 
     Selecting countries prunes partition folders by their key and then keeps
-    the exact country texts.
+    the exact country texts. A country written without either dimension has no document any more.
     """
     docs = spark.read.schema(WRITTEN_DOCUMENT_SCHEMA).json(path)
     if countries is not None:
@@ -128,7 +128,7 @@ def read_documents(
         docs = docs.where(F.col(PARTITION_COLUMN).isin(*keys) & F.col("country_code").isin(wanted))
     if run_id is not None:
         docs = docs.where(F.col("run_id") == run_id)
-    return docs.select("country_code", FREQUENT_SEGMENT, RECENCY_SEGMENT)
+    return docs.select("country_code", FREQUENT_SEGMENT, RECENCY_SEGMENT).dropna("all", subset=list(SEGMENT_NAMES))
 
 
 def read_stored_rows(spark: SparkSession, path: str) -> DataFrame:

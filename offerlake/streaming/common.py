@@ -100,6 +100,16 @@ def read_appended(spark: SparkSession, output: str, schema: StructType) -> DataF
     return table.where(F.col(BATCH_COLUMN) <= batches[-1]).drop(BATCH_COLUMN)
 
 
+def read_first(spark: SparkSession, output: str, schema: StructType, key: str, order: str) -> DataFrame:
+    """Of all finished batches, the row with the smallest ``order`` for every ``key``; of equal ones that of the first batch."""
+    batches = finished_batches(spark, output)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    table = spark.read.schema(StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])).parquet(output)
+    rows = table.where(F.col(BATCH_COLUMN) <= batches[-1]).select(key, F.struct(order, BATCH_COLUMN).alias("place"), F.struct(*schema.names).alias("row"))
+    return rows.groupBy(key).agg(F.min_by("row", "place").alias("row")).select("row.*")
+
+
 def read_latest_snapshot(
     spark: SparkSession, output: str, schema: StructType, before: int | None = None
 ) -> DataFrame:

@@ -8,14 +8,15 @@ replayed batches without losing or repeating rows:
   table through the file sink, whose commit log makes each batch land once.
 * :func:`start_payload_scoring` scores each batch against the stored
   documents loaded again for that batch, and writes it to its own folder.
+* :func:`start_pricing_once` prices each request once, however often it is delivered.
 * :func:`start_request_status_counts` adds each batch's counts to the last
   published ones.
 * :func:`start_model_upkeep` keeps running counts in Spark's state store and
   publishes a complete snapshot after every batch.
 
-None of them uses a watermark: late rows are counted like any other, and the
+None of them uses a watermark: late rows are counted like any other. The
 state they keep is bounded by (day, country, status) or by (country,
-dimension, label, amount) groups, not by rows.
+dimension, label, amount) groups, not by rows; only pricing once keeps a delivery of every request.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from offerlake.operators.model import amount_counts, top_amounts
 from offerlake.operators.prepare import prepare_history
@@ -34,7 +36,7 @@ from offerlake.session import build_session, use_utc
 from offerlake.sources.documents import PARTITION_COLUMN, read_stored_rows
 from offerlake.sources.history_table import with_country_key
 from offerlake.sources.requests import REQUEST_FIELDS, parse_payloads
-from offerlake.streaming.common import file_stream, read_latest_snapshot, write_batch
+from offerlake.streaming.common import file_stream, read_first, read_latest_snapshot, write_batch
 
 SCORED_PAYLOAD_COLUMNS = (
     "request_id",
@@ -121,6 +123,38 @@ def start_payload_scoring(
     return _apply_trigger(writer, trigger).start()
 
 
+def start_pricing_once(
+    spark: SparkSession,
+    payloads_path: str,
+    documents_path: str,
+    output_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: Trigger | None = None,
+) -> StreamingQuery:
+    """Price each request by its earliest delivery, however often and however late others of it land.
+
+    The state store keeps the earliest delivery of every request, for good. A batch prices those of the
+    requests it has deliveries of. :func:`read_priced_once` then gives one result for each request: that
+    of the earliest delivery, as it was priced first.
+    """
+    use_utc(spark)
+    payloads = file_stream(spark, payloads_path, _schema_of(spark, payloads_path), max_files_per_trigger)
+    earliest = payloads.groupBy("request_id").agg(F.min(F.struct("received_at", "payload")).alias("delivery"))
+    writer = (
+        earliest.select("request_id", "delivery.*")
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(scored_batch_writer(spark, documents_path, output_path))
+    )
+    return _apply_trigger(writer, trigger).start()
+
+
+def read_priced_once(spark: SparkSession, output_path: str, schema: StructType) -> DataFrame:
+    """The results of :func:`start_pricing_once` up to the last finished batch, one for each request."""
+    return read_first(spark, output_path, schema, "request_id", "received_at")
+
+
 def snapshot_writer(output_path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function publishing the complete result of each batch as a snapshot."""
 
@@ -204,11 +238,11 @@ def main(argv=None) -> None:
     ingest.add_argument("--history", required=True)
     model = commands.add_parser("model-upkeep", help="publish the offer model after every batch of history")
     model.add_argument("--history", required=True)
-    for name, text in (("score-payloads", "score request payloads"), ("status-counts", "count payload outcomes")):
+    for name, text in (("score-payloads", "score request payloads"), ("price-once", "price each request once"), ("status-counts", "count payload outcomes")):
         command = commands.add_parser(name, help=text)
         command.add_argument("--payloads", required=True)
         command.add_argument("--documents", required=True, help="stored offer documents: the model job's output, a folder of files, or a table")
-    for command in (ingest, model, *[commands.choices[n] for n in ("score-payloads", "status-counts")]):
+    for command in (ingest, model, *[commands.choices[n] for n in ("score-payloads", "price-once", "status-counts")]):
         command.add_argument("--output", required=True)
         command.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
@@ -221,6 +255,8 @@ def main(argv=None) -> None:
         query = start_model_upkeep(spark, args.history, args.output, args.checkpoint, **common)
     elif args.command == "score-payloads":
         query = start_payload_scoring(spark, args.payloads, args.documents, args.output, args.checkpoint, **common)
+    elif args.command == "price-once":
+        query = start_pricing_once(spark, args.payloads, args.documents, args.output, args.checkpoint, **common)
     else:
         query = start_request_status_counts(spark, args.payloads, args.documents, args.output, args.checkpoint, **common)
     run_to_end(query)

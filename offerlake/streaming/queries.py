@@ -58,6 +58,15 @@ def score_request_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_appended(spark, f"{base}/results", _scored_schema(spark, root)).select(*PAYLOAD_RESULT_COLUMNS)
 
 
+def price_once_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream request payloads and price each request once, by its earliest delivery; return all results."""
+    use_utc(spark)
+    base = fresh_location(spark, "priced-once")
+    payloads, documents = table_path(root, REQUEST_PAYLOADS), table_path(root, SEGMENT_DOCUMENTS)
+    jobs.run_to_end(jobs.start_pricing_once(spark, payloads, documents, f"{base}/results", f"{base}/checkpoint"))
+    return jobs.read_priced_once(spark, f"{base}/results", _scored_schema(spark, root)).select(*PAYLOAD_RESULT_COLUMNS)
+
+
 def request_status_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream payloads into running counts per arrival day, country and status; return the counts."""
     use_utc(spark)
