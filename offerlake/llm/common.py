@@ -19,11 +19,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Like ``saved``, as compressed Parquet files that stay: for large tables of which later jobs read some columns."""
+def written(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like ``saved``, as compressed Parquet files that stay: for large tables of which later jobs read some columns or parts."""
     path = fresh_location(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    # An empty table that is dealt into folders leaves no file to read a schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def row_fingerprint(*columns: Column) -> list[Column]:

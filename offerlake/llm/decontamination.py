@@ -3,8 +3,9 @@
 Numbers, names and units become typed placeholders. Windows of such template
 words are joined with those of the benchmark by their hash. The names in the
 placeholders must then correspond: one name of the question to one name in
-the document. Numbers and units need not, as a question may have the same one twice by chance. Windows of the bare words are joined as well, so that a word-for-word
-copy is found whatever its words are taken for.
+the document. Numbers and units need not, as a question may have the same one twice by
+chance. Windows of the bare words are joined as well, so that a word-for-word copy is found
+whatever its words are taken for.
 """
 
 from __future__ import annotations
@@ -31,15 +32,15 @@ MARKS = "\"'()[]{}<>.,;:!?*_-–—…«»„“”‘’¿¡"
 FILTER_BITS = 24
 #: What a word is taken for.
 PLAIN, NUMERIC, UNIT, NAME = range(4)
-#: Sets the hashes of bare words apart from those of template words.
-EXACT = np.uint64(0x5DEECE66D1CE4E5B)
+#: Set the hashes of bare words, and of templates whose sentences begin with a name, apart from those of other templates.
+EXACT, OPENING = np.uint64(0x5DEECE66D1CE4E5B), np.uint64(0x3C6EF372FE94F82B)
 
 
-def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all words in a row: hash, template hash, kind of placeholder, the bare word; and each text's start.
+def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all words in a row: hash, template hash, kind of placeholder, the bare word, whether it may be a name; and each text's start.
 
     Words lose outer punctuation and capitals. A name is a capitalized word that doesn't
-    begin a sentence; a unit follows a number.
+    begin a sentence; one that does may be a name or not. A unit follows a number.
     """
     codes, distinct, starts = flatten(texts)
     bare = np.array([word.strip(MARKS) or word for word in distinct], dtype=object)
@@ -56,12 +57,14 @@ def template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     hashed, slots = exact.copy(), np.full(len(codes), PLAIN)
     for kind, placeholder in ((number, NUMERIC), (unit, UNIT), (name, NAME)):
         hashed[kind] = slots[kind] = placeholder
-    return exact, hashed, slots, lower[codes] if len(codes) else lower, starts
+    return exact, hashed, slots, lower[codes] if len(codes) else lower, capital & begins & ~number, starts
 
 
 def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None) -> DataFrame:
     """Every window of template words and of bare words; only those that pass the filter ``listed``, if given.
 
+    Windows with capitalized words at the start of a sentence occur a second time, with these taken for names.
+
     Without a filter, a text's windows have the first of ``lengths``, or the text's own
     length if it is shorter and among them. The other columns of ``texts`` are kept.
     """
@@ -71,21 +74,26 @@ def _window_rows(texts: DataFrame, lengths: list[int], listed: np.ndarray | None
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, words in chunks(batch["text"]):
-                exact, hashed, slots, bare, starts = template(words)
+                exact, hashed, slots, bare, opening, starts = template(words)
+                opened, open_slots = np.where(opening, np.uint64(NAME), hashed), np.where(opening, NAME, slots)
+                forms = ((hashed, np.uint64(0), slots), (exact, EXACT, slots), (opened, OPENING, open_slots))
+                openings = np.append(0, np.cumsum(opening))
                 sizes = np.diff(starts)
                 text_of = np.repeat(np.arange(len(words)), sizes)
                 rows = []
-                for length, is_exact in product(lengths, (False, True)):
-                    keys = windows(exact, length) ^ EXACT if is_exact else windows(hashed, length)
+                for length, (form, mark, kinds) in product(lengths, forms):
+                    keys = windows(form, length) ^ mark
                     at = np.arange(len(keys))
                     inside = text_of[at] == text_of[at + length - 1]
+                    if mark == OPENING:
+                        inside &= openings[at + length] > openings[at]
                     if shared.value is None:
                         inside &= (sizes[text_of[at]] == length) | (length == lengths[0])
                     else:
                         low = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                         inside &= (shared.value[low >> 3] >> (low & 7).astype(np.uint8) & 1).astype(bool)
                     rows += [
-                        (first + text_of[i], sizes[text_of[i]], i - starts[text_of[i]], length, is_exact, keys[i].astype(np.int64), slots[i : i + length].tolist(), bare[i : i + length].tolist())
+                        (first + text_of[i], sizes[text_of[i]], i - starts[text_of[i]], length, mark == EXACT, keys[i].astype(np.int64), kinds[i : i + length].tolist(), bare[i : i + length].tolist())
                         for i in np.flatnonzero(inside)
                     ]
                 table = pd.DataFrame(rows, columns=["row", "size", "position", "length", "exact", "key", "slots", "words"])
@@ -169,7 +177,9 @@ def benchmark_leaks(
     )
     whole = F.col("copied") == F.col("size") - F.col("length") + 1
     names = F.filter("values", lambda x: x["kind"] == NAME)
-    consistent = F.size(names) == F.size(F.array_distinct(F.transform(names, lambda x: x["asked"])))
+    # Each name of the item stands for one name in the document, and the other way round.
+    asked_names, found_names = F.transform(names, lambda x: x["asked"]), F.transform(names, lambda x: x["found"])
+    consistent = (F.size(names) == F.size(F.array_distinct(asked_names))) & (F.size(names) == F.size(F.array_distinct(found_names)))
     changed = F.exists("values", lambda x: x["asked"] != x["found"])
     return (
         occurrences.where(whole | F.col("telling_copy") | (F.col("similar") & consistent))

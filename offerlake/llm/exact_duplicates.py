@@ -7,71 +7,16 @@ passes straight through. Only the rest is shuffled and grouped by its full hash.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_spread, saved
+from offerlake.llm.common import join_spread, saved, written
+from offerlake.llm.screening import CELLS_PER_KEY, screen
 
-PROBES = 4
-CELLS_PER_ROW = 8
-PAGE_CELLS = 1 << 18
 
-
-def _cells(hashes: np.ndarray, pages: int) -> list[np.ndarray]:
-    """One cell per probe for every hash, each probe in its own quarter of the filter."""
-    span = np.uint64(pages * PAGE_CELLS // PROBES)
-    mixed = hashes.astype(np.int64).view(np.uint64)
-    found = []
-    for probe in range(PROBES):
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-        found.append(((mixed >> np.uint64(20)) % span + np.uint64(probe) * span).astype(np.int64))
-    return found
-
-
-def _repeated_cells(hashes: DataFrame, pages: int) -> np.ndarray:
-    """The filter as one flag per cell, packed to bits: was the cell hit at least twice."""
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        once = np.zeros(pages * PAGE_CELLS, dtype=bool)
-        twice = np.zeros(pages * PAGE_CELLS, dtype=bool)
-        for batch in batches:
-            for cells in _cells(batch["hash"].to_numpy(), pages):
-                distinct, hits = np.unique(cells, return_counts=True)
-                twice[distinct[(hits > 1) | once[distinct]]] = True
-                once[distinct] = True
-        for page in range(pages):
-            cells = slice(page * PAGE_CELLS, (page + 1) * PAGE_CELLS)
-            if once[cells].any():
-                bits = np.packbits(once[cells]).tobytes(), np.packbits(twice[cells]).tobytes()
-                yield pd.DataFrame({"page": [page], "once": [bits[0]], "twice": [bits[1]]})
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for page, one, two in zip(batch["page"], batch["once"], batch["twice"], strict=True):
-                one, two = np.frombuffer(one, dtype=np.uint8), np.frombuffer(two, dtype=np.uint8)
-                if page in merged:
-                    seen, again = merged[page]
-                    one, two = seen | one, again | two | (seen & one)
-                merged[page] = one, two
-        for page, (_, two) in merged.items():
-            yield pd.DataFrame({"page": [page], "twice": [two.tobytes()]})
-
-    marked = hashes.mapInPandas(mark, "page long, once binary, twice binary")
-    flags = np.zeros(pages * PAGE_CELLS // 8, dtype=np.uint8)
-    for page, bits in marked.repartition("page").mapInPandas(merge, "page long, twice binary").toLocalIterator():
-        start = page * PAGE_CELLS // 8
-        flags[start : start + PAGE_CELLS // 8] = np.frombuffer(bits, dtype=np.uint8)
-    return flags
-
-
-def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_filter_bytes: int = 1 << 25
-) -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_cells: int = 1 << 29) -> DataFrame:
     """For every document, which row of its group of equal texts stays.
 
     Returns one row per input row: ``id``, ``keep_id`` (largest id of the group),
@@ -80,34 +25,24 @@ def exact_duplicates(
     rows is kept; null ids sort below all others. An empty table gives an empty
     result.
 
-    The filter has eight cells a row up to ``max_filter_bytes``, the most that is
-    ever broadcast. Beyond about ``max_filter_bytes`` rows, more unique texts are
-    taken for possible repeats and shuffled as 50-byte rows; results stay exact.
+    The filter has eight cells a row, and at most ``most_cells`` (64 MB) are ever broadcast. Larger tables are
+    split by hash into parts, which are screened one after the other with a filter each.
     """
-    spark = docs.sparkSession
-    rows = saved(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("text_hash"),
-            F.monotonically_increasing_id().alias("row"),
-        ).withColumn("hash", F.xxhash64("text_hash"))
-    )
-    cells = min(rows.count() * CELLS_PER_ROW, max_filter_bytes * 8)
-    pages = -(-max(cells, 1) // PAGE_CELLS)
-    repeated = spark.sparkContext.broadcast(_repeated_cells(rows.select("hash"), pages))
-
-    @F.pandas_udf("boolean")
-    def may_repeat(hashes: pd.Series) -> pd.Series:
-        result = np.ones(len(hashes), dtype=bool)
-        for cells in _cells(hashes.to_numpy(), pages):
-            result &= (repeated.value[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
-        return pd.Series(result)
-
-    probed = rows.withColumn("suspect", may_repeat("hash"))
-    unique = probed.where(~F.col("suspect")).select(
+    hashed = docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("text_hash"))
+    parts = max(1, -(-docs.count() * CELLS_PER_KEY // most_cells))
+    keyed = hashed.withColumns({"key": F.xxhash64("text_hash"), "row": F.monotonically_increasing_id()})
+    rows = written(keyed.withColumn("part", F.pmod(F.xxhash64(F.lit(1), "text_hash"), F.lit(parts))), "text-hashes", "part")
+    probed = []
+    for part, count in rows.groupBy("part").count().orderBy("part").collect():
+        own = rows.where(F.col("part") == part)
+        suspect, flags = screen(own, count, most_cells)
+        probed.append(saved(own.select("id", "text_hash", "row", suspect("key").alias("suspect"))))
+        flags.destroy()
+    found = reduce(DataFrame.unionByName, probed) if probed else rows.select("id", "text_hash", "row", F.lit(True).alias("suspect"))
+    unique = found.where("not suspect").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_hash"
     )
-    suspects = probed.where("suspect").select("id", "row", "text_hash")
+    suspects = found.where("suspect").select("id", "row", "text_hash")
     groups = suspects.groupBy("text_hash").agg(
         F.max(F.struct("id", "row")).alias("best"), F.count("*").alias("group_size")
     )

@@ -1,8 +1,9 @@
-"""A count-min sketch that tells which keys occur only once, built from any number of tasks.
+"""A filter that tells which keys occur only once, built from any number of tasks.
 
-Each key has one cell in every row of the sketch, and its smallest count there is never
-below the true one. What matters is whether a cell was hit more than once, so one bit a cell is
-kept. Tasks send the cells that they hit, two bytes each, never whole tables.
+Each key has one cell in every row of the filter. The smallest count in its cells is never
+below the true one, as in any count-min sketch. What matters here is whether a cell was hit more than
+once, so one bit a cell is kept, as in a Bloom filter. Tasks send the cells that they hit, two bytes
+each, never whole tables.
 """
 
 from __future__ import annotations

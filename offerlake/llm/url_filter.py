@@ -41,23 +41,22 @@ def _mask(key: Column) -> Column:
     return mask
 
 
-def _parents(host: Column) -> Column:
-    """The host and every domain above it."""
-    labels = F.split(host, r"\.")
+def _parents(host: Column, most_labels: int) -> Column:
+    """The host and every domain above it, of those with at most ``most_labels`` labels."""
+    labels = F.split(F.substring_index(host, ".", -most_labels), r"\.")
     return F.transform(
         F.sequence(F.lit(1), F.size(labels)),
         lambda start: F.array_join(F.slice(labels, start, F.size(labels)), "."),
     )
 
 
-def _prefixes(path: Column) -> Column:
-    """The whole path and every start of it that ends in a slash."""
-    parts = F.split(path, "/")
+def _prefixes(path: Column, most_slashes: int) -> Column:
+    """Every start of the path that ends in one of its first slashes, and the whole path."""
     folders = F.transform(
-        F.sequence(F.lit(1), F.size(parts)),
-        lambda end: F.when(end == F.size(parts), path).otherwise(F.concat(F.array_join(F.slice(parts, 1, end), "/"), F.lit("/"))),
+        F.sequence(F.lit(1), F.lit(max(most_slashes, 1))),
+        lambda end: F.concat(F.call_function("substring_index", path, F.lit("/"), end), F.lit("/")),
     )
-    return F.array_distinct(folders)
+    return F.array_distinct(F.array_append(F.filter(folders, lambda folder: path.startswith(folder)), path))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", default: str = "allow", max_blocks: int = 1 << 18) -> DataFrame:
@@ -83,15 +82,18 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", defaul
         .groupBy("rule")
         .agg(F.max("verdict").alias("verdict"))
     )
-    blocks = min(max(entries.count() // 4, 64), max_blocks)
+    # No url needs more prefixes than the deepest entry has, which keeps very long ones cheap.
+    slashes, labels = (F.length("rule") - F.length(F.replace("rule", F.lit(c))) for c in ("/", "."))
+    count, most_slashes, most_dots = entries.agg(F.count("*"), F.coalesce(F.max(slashes), F.lit(0)), F.coalesce(F.max(labels), F.lit(0))).first()
+    blocks = min(max(count // 4, 64), max_blocks)
     key = F.col("rule")
     bloom = entries.groupBy(_block(key, blocks).alias("block")).agg(F.bit_or(_mask(key)).alias("bits"))
     seen = pages.select(F.struct("*").alias("page"), F.col(url_col).alias("url"))
     seen = seen.select("page", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     candidates = (
         seen.select("host", "path").distinct()
-        .select("host", "path", F.explode(_parents(F.col("host"))).alias("domain"))
-        .select("host", "path", "domain", F.explode(_prefixes(F.col("path"))).alias("start"))
+        .select("host", "path", F.explode(_parents(F.col("host"), most_dots + 1)).alias("domain"))
+        .select("host", "path", "domain", F.explode(_prefixes(F.col("path"), most_slashes)).alias("start"))
         .select("host", "path", F.concat("domain", "start").alias("rule"))
         .withColumns({"block": _block(key, blocks), "mask": _mask(key)})
     )
