@@ -11,6 +11,7 @@ replayed batches without losing or repeating rows:
 * :func:`start_pricing_once` prices each request once, however often it is delivered.
 * :func:`start_request_status_counts` adds each batch's counts to the last
   published ones.
+* :func:`start_caller_watch` keeps a sketch of the busiest callers.
 * :func:`start_model_upkeep` keeps running counts in Spark's state store and
   publishes a complete snapshot after every batch.
 
@@ -195,6 +196,52 @@ def start_request_status_counts(
     return _apply_trigger(writer, trigger).start()
 
 
+#: The sketch of callers keeps so many of them. Its counts are never too low, and too high by less than a thousandth of all requests.
+TRACKED_CALLERS = 10_000
+CALLER_SKETCH = "struct<sketch:binary,maxItemsTracked:int,itemDataType:bigint,itemDataTypeDDL:string>"
+
+
+def start_caller_watch(
+    spark: SparkSession,
+    requests_path: str,
+    output_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    trigger: Trigger | None = None,
+) -> StreamingQuery:
+    """Keep a sketch of the customers who send the most requests, in one small row whatever their number.
+
+    Each batch's sketch is merged with the snapshot of the batch before it. Requests without a customer
+    count towards the total only. :func:`read_busiest_callers` reads the result.
+    """
+    use_utc(spark)
+    requests = file_stream(spark, requests_path, _schema_of(spark, requests_path), max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        total = F.count("*").alias("requests")
+        added = batch.agg(F.expr(f"approx_top_k_accumulate(customer_id, {TRACKED_CALLERS})").cast(CALLER_SKETCH).alias("callers"), total)
+        before = read_latest_snapshot(spark, output_path, added.schema, before=batch_id)
+        merged = F.expr(f"approx_top_k_combine(callers, {TRACKED_CALLERS})").cast(CALLER_SKETCH).alias("callers")
+        # Both are one row, and merging sketches fails in a task without any.
+        write_batch(before.unionByName(added).coalesce(1).agg(merged, F.sum("requests").alias("requests")), output_path, batch_id)
+
+    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
+    return _apply_trigger(writer, trigger).start()
+
+
+def read_busiest_callers(spark: SparkSession, output_path: str, least_share: float = 0.01) -> DataFrame:
+    """Every customer with at least ``least_share`` of all requests so far, with their estimated number.
+
+    One with very slightly less may be listed too.
+    """
+    schema = spark.createDataFrame([], f"callers {CALLER_SKETCH}, requests long").schema
+    latest = read_latest_snapshot(spark, output_path, schema).where("requests > 0")
+    # No more than this can have the share, even with counts that are a thousandth too high.
+    most = int(1.2 / least_share) + 1
+    callers = latest.select(F.col("requests").alias("total"), F.expr(f"inline(approx_top_k_estimate(callers, {most}))").alias("customer_id", "requests"))
+    return callers.select("customer_id", "requests", (F.col("requests") / F.col("total")).alias("share")).where(F.col("share") >= least_share)
+
+
 def start_model_upkeep(
     spark: SparkSession,
     history_path: str,
@@ -242,7 +289,9 @@ def main(argv=None) -> None:
         command = commands.add_parser(name, help=text)
         command.add_argument("--payloads", required=True)
         command.add_argument("--documents", required=True, help="stored offer documents: the model job's output, a folder of files, or a table")
-    for command in (ingest, model, *[commands.choices[n] for n in ("score-payloads", "price-once", "status-counts")]):
+    callers = commands.add_parser("busiest-callers", help="keep a sketch of the customers who send the most requests")
+    callers.add_argument("--requests", required=True)
+    for command in (ingest, model, callers, *[commands.choices[n] for n in ("score-payloads", "price-once", "status-counts")]):
         command.add_argument("--output", required=True)
         command.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
@@ -255,6 +304,8 @@ def main(argv=None) -> None:
         query = start_model_upkeep(spark, args.history, args.output, args.checkpoint, **common)
     elif args.command == "score-payloads":
         query = start_payload_scoring(spark, args.payloads, args.documents, args.output, args.checkpoint, **common)
+    elif args.command == "busiest-callers":
+        query = start_caller_watch(spark, args.requests, args.output, args.checkpoint, **common)
     elif args.command == "price-once":
         query = start_pricing_once(spark, args.payloads, args.documents, args.output, args.checkpoint, **common)
     else:

@@ -17,7 +17,7 @@ from offerlake.session import fresh_location, use_utc
 from offerlake.sources.documents import document_rows
 from offerlake.sources.history_table import read_history_by_country
 from offerlake.sources.requests import parse_payloads
-from offerlake.sources.tables import REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, VOUCHER_HISTORY, read_table, table_path
+from offerlake.sources.tables import CUSTOMER_REQUESTS, REQUEST_PAYLOADS, SEGMENT_DOCUMENTS, VOUCHER_HISTORY, read_table, table_path
 from offerlake.streaming import jobs
 from offerlake.streaming.common import read_appended, read_latest_snapshot
 
@@ -67,6 +67,14 @@ def price_once_stream(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_priced_once(spark, f"{base}/results", _scored_schema(spark, root)).select(*PAYLOAD_RESULT_COLUMNS)
 
 
+def busiest_callers_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream typed requests into a sketch of callers; return those with a hundredth of all requests or more."""
+    use_utc(spark)
+    base = fresh_location(spark, "busiest-callers")
+    jobs.run_to_end(jobs.start_caller_watch(spark, table_path(root, CUSTOMER_REQUESTS), f"{base}/sketch", f"{base}/checkpoint"))
+    return jobs.read_busiest_callers(spark, f"{base}/sketch")
+
+
 def request_status_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream payloads into running counts per arrival day, country and status; return the counts."""
     use_utc(spark)

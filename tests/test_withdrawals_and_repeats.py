@@ -59,6 +59,25 @@ def test_requests_are_priced_once_across_restarts(spark, data_root, tmp_path):
     assert found.exceptAll(wanted).count() == 0 and wanted.exceptAll(found).count() == 0
 
 
+def test_busiest_callers(spark, data_root, tmp_path):
+    folder = table_folder(data_root, "sf0.01")
+    (hot,) = queries.busiest_callers_stream(spark, folder).collect()
+    requests = request_reports.typed_requests(spark, folder)
+    count = requests.where(F.col("customer_id") == hot["customer_id"]).count()
+    assert hot["customer_id"] == 100001 and count <= hot["requests"] <= count + 0.001 * requests.count()
+    # Far more callers than the sketch keeps, in several batches.
+    random = np.random.default_rng(2)
+    callers = np.append(random.integers(1000, 10**9, 60_000), np.repeat(np.arange(20), 40 * np.arange(1, 21) ** 2 // 10))
+    random.shuffle(callers)
+    landing, output, checkpoint = (str(tmp_path / name) for name in ("landing", "output", "checkpoint"))
+    spark.createDataFrame([(int(c),) for c in callers], "customer_id long").repartition(3).write.parquet(landing)
+    streams.run_to_end(streams.start_caller_watch(spark, landing, output, checkpoint, max_files_per_trigger=1))
+    found = {r["customer_id"]: r["requests"] for r in streams.read_busiest_callers(spark, output).collect()}
+    counts = {c: int((callers == c).sum()) for c in range(20)}
+    assert {c for c, n in counts.items() if n >= 0.01 * len(callers)} <= set(found) <= {c for c, n in counts.items() if n >= 0.009 * len(callers)}
+    assert all(counts[c] <= n <= counts[c] + 0.001 * len(callers) for c, n in found.items())
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_offer_periods_agree_with_past_answers(spark, data_root, name):
     folder = table_folder(data_root, name)
