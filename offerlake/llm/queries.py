@@ -91,9 +91,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """The quality of every document by its words, its layout and both, and whether it is good enough to keep."""
-    scored = quality_scores(_documents(spark, folder, "text"), read_table(spark, folder, "labels"))
-    return scored.select("document.doc_id", "words", "layout", "quality", (F.col("quality") >= 0.5).alias("kept"))
+    """The quality of every document by its words, its page and both, and whether it is good enough to keep."""
+    scored = quality_scores(_documents(spark, folder, "text", "source", "lang"), read_table(spark, folder, "labels"))
+    return scored.select("document.doc_id", "words", "page", "quality", (F.col("quality") >= 0.5).alias("kept"))
 
 
 def toxicity_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
