@@ -99,7 +99,7 @@ def _with_document_in_force(requests: DataFrame, documents: DataFrame) -> DataFr
         "country_code",
         F.date_trunc("hour", "written_at").alias("hour"),
         F.col("written_at").alias("at"),
-        F.struct("written_at", "document_id", "parts").alias("in_force"),
+        F.struct("written_at", "document_id").alias("in_force"),
     )
     latest = written.groupBy(*key).agg(F.max_by("in_force", F.struct("at", "in_force.document_id")).alias("in_force"))
     hours = latest.unionByName(asked.select(*key).distinct(), allowMissingColumns=True)
@@ -117,9 +117,11 @@ def _with_document_in_force(requests: DataFrame, documents: DataFrame) -> DataFr
     return events.withColumn("in_force", F.last("in_force", ignorenulls=True).over(so_far)).where("asked")
 
 
-def score_as_answered(requests: DataFrame, archive: DataFrame, countries: Sequence[str] = ALLOWED_COUNTRIES) -> DataFrame:
+def score_as_answered(requests: DataFrame, archive: DataFrame, staging: str, countries: Sequence[str] = ALLOWED_COUNTRIES) -> DataFrame:
     """Score every request from the archived document that was in force when it arrived.
 
+    Requests are checked once, and the result is written to the new folder ``staging`` for the steps that follow.
+
     Checks and labels are those of ordinary scoring, judged at ``requested_at``. An
     unreadable or incomplete document in force means ``NOT_AVAILABLE``; older ones never step in.
     """
@@ -127,14 +129,18 @@ def score_as_answered(requests: DataFrame, archive: DataFrame, countries: Sequen
     checked = judged(requests, F.col("requested_at"), countries).select(
         "request_id", "country_code", "segment_name", F.col("_label").alias("segment_value"), "requested_at", status.alias("status")
     )
-    documents = archive.where(F.col("country_code").isin(list(countries))).withColumn("parts", document_parts(F.col("document")))
-    answered = _with_document_in_force(checked.where("status is null").drop("status"), documents)
-    labels = F.when(F.col("segment_name") == FREQUENT_SEGMENT, F.col(f"in_force.parts.{FREQUENT_SEGMENT}")).otherwise(
-        F.col(f"in_force.parts.{RECENCY_SEGMENT}")
-    )
+    checked.write.parquet(staging)
+    checked = requests.sparkSession.read.parquet(staging)
+    documents = archive.where(F.col("country_code").isin(list(countries)))
+    # Only ids of documents are sorted together with the requests. Their amounts are looked up afterwards.
+    answered = _with_document_in_force(checked.where("status is null").drop("status"), documents.select("country_code", "written_at", "document_id"))
+    key = ["country_code", "written_at", "document_id"]
+    parts = documents.dropDuplicates(key).select(*key, document_parts(F.col("document")).alias("parts"))
+    answered = answered.withColumns({name: F.col(f"in_force.{name}") for name in key[1:]}).join(parts, key, "left")
+    labels = F.when(F.col("segment_name") == FREQUENT_SEGMENT, F.col(f"parts.{FREQUENT_SEGMENT}")).otherwise(F.col(f"parts.{RECENCY_SEGMENT}"))
     request = ["request_id", "country_code", "segment_name", "segment_value"]
     priced = answered.select(
-        *request, F.col("in_force.document_id").alias("document_id"), F.try_element_at(labels, F.col("segment_value")).alias("voucher_amount")
+        *request, "document_id", F.try_element_at(labels, F.col("segment_value")).alias("voucher_amount")
     ).withColumn("status", F.when(F.col("voucher_amount").isNull(), NOT_AVAILABLE).otherwise(OK))
     rejected = checked.where("status is not null").select(
         *request, F.lit(None).cast("bigint").alias("document_id"), F.lit(None).cast("double").alias("voucher_amount"), "status"

@@ -201,7 +201,8 @@ def stored_document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def score_at_request_time(spark: SparkSession, root: str) -> DataFrame:
     """Every typed request priced from the archived document that was in force when it arrived."""
-    return archive.score_as_answered(typed_requests(spark, root), read_table(spark, root, DOCUMENT_ARCHIVE))
+    staging = fresh_location(spark, "checked-requests")
+    return archive.score_as_answered(typed_requests(spark, root), read_table(spark, root, DOCUMENT_ARCHIVE), staging)
 
 
 # Reference SQL (DuckDB dialect) for the reports above, used by the tests.
