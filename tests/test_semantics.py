@@ -119,7 +119,6 @@ def test_history_frequency_boundaries(spark):
     assert got == expected
 
 
-# A made-up stored model in which every amount is 2640.0.
 # An invented model with another amount for every label, so that a wrong lookup shows.
 PERU_MODEL = [
     ("Peru", "frequent_segment", "0-4", 310.0),
