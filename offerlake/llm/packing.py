@@ -24,6 +24,9 @@ from offerlake.llm.common import saved
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Gaps that a plan may leave alone, as parts of a sequence.
+TOLERATED_GAPS = (1 << 20, 128, 32, 8)
+
 
 def byte_bpe_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     """A function from text to the token ids of a byte-level BPE tokenizer file's content."""
@@ -53,10 +56,19 @@ def byte_bpe_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
 def plan_sequences(counts: Counter[int], capacity: int) -> list[tuple[list[int], int]]:
     """Fillings of a sequence, each with the number of sequences that get it, by best-two-fit.
 
-    ``counts`` has how many documents there are of each length up to
-    ``capacity``. A sequence takes the longest documents that still fit. Then its
-    shortest document gives way to two others if these leave less room. The same choice is
-    repeated for as many sequences as the documents allow.
+    ``counts`` has how many documents there are of each length up to ``capacity``.
+    Short documents that close small gaps early are missed at the end, so several
+    plans are made that leave ever larger gaps alone, and the one with the fewest sequences is used.
+    """
+    plans = [_best_two_fit(counts, capacity, capacity // part) for part in TOLERATED_GAPS]
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _best_two_fit(counts: Counter[int], capacity: int, tolerated: int) -> list[tuple[list[int], int]]:
+    """A plan in which a sequence takes the longest documents that still fit.
+
+    If this leaves more room than ``tolerated``, its shortest document gives way to two
+    others that leave less. The same choice is repeated for as many sequences as the documents allow.
     """
     left = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in counts.items():
@@ -70,7 +82,7 @@ def plan_sequences(counts: Counter[int], capacity: int) -> list[tuple[list[int],
             chosen += [length] * take
             spare[length] -= take
             room -= length * take
-        if room and len(chosen) > 1 and (pair := _best_pair(spare, chosen[-1], room + chosen[-1])):
+        if room > tolerated and len(chosen) > 1 and (pair := _best_pair(spare, chosen[-1], room + chosen[-1])):
             chosen[-1:] = pair
         times = min(int(left[length]) // n for length, n in Counter(chosen).items())
         for length in chosen:
