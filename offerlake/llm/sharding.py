@@ -2,8 +2,8 @@
 
 Documents are ordered by a hash of their text, so equal texts are neighbours.
 Keys drawn in proportion to their size give the boundaries of many narrow
-ranges. A range that holds more than a shard's share, as one very common text can, is
-subdivided. The ranges then go to the shards, largest first, each to the
+ranges. A range with far more bytes or rows than others, as one very common text
+makes it, is subdivided. The ranges then go to the shards, largest first, each to the
 shard with the fewest bytes so far.
 """
 
@@ -42,6 +42,14 @@ def _range_of(key: Column, starts: list[int]) -> Column:
     )[0]
 
 
+def subdivisions(held: list[tuple[int, int]], total: int, n_rows: int, ranges: int) -> list[int]:
+    """Into how many pieces to divide each range, given the bytes and rows that it holds.
+
+    On average no piece has more than twice a range's even share of either.
+    """
+    return [math.ceil(max(size / total, count / n_rows) * ranges / 2) or 1 for size, count in held]
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assign every document a shard from 0 to ``shards - 1`` and a slot in it.
 
@@ -64,7 +72,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    total = rows.agg(F.sum("size")).first()[0] or 1
+    total, n_rows = (value or 1 for value in rows.agg(F.sum("size"), F.count("*")).first())
     ranges = shards * RANGES_PER_SHARD
     share = total / shards
 
@@ -80,8 +88,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     starts = sorted({0, *splitters, *(a + 1 for a, b in pairwise(splitters) if a == b)})
     rows = rows.withColumn("range", _range_of(F.col("key"), starts))
 
-    range_bytes = dict(rows.groupBy("range").agg(F.sum("size")).collect())
-    parts = [math.ceil(range_bytes.get(i, 0) / (2 * total / ranges)) or 1 for i in range(len(starts))]
+    held = {i: (size, count) for i, size, count in rows.groupBy("range").agg(F.sum("size"), F.count("*")).collect()}
+    held = [held.get(i, (0, 0)) for i in range(len(starts))]
+    parts = subdivisions(held, total, n_rows, ranges)
     first = list(accumulate(parts, initial=0))[:-1]
     part = F.pmod(F.xxhash64("row", "id"), F.get(_longs(parts), F.col("range")))
     rows = rows.withColumn("piece", (F.get(_longs(first), F.col("range")) + part).cast("int"))
@@ -90,7 +99,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     units = []
     for i, count in enumerate(parts):
         own = [piece for piece in range(first[i], first[i] + count) if piece in pieces]
-        units += [[piece] for piece in own] if range_bytes.get(i, 0) > share else [own]
+        units += [[piece] for piece in own] if held[i][0] > share else [own]
     shard_of, slots_before = _spread(units, pieces, shards, sum(parts))
 
     order = Window.partitionBy("piece").orderBy("key", "row")
