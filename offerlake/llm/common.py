@@ -51,11 +51,11 @@ def _repeated(keyed: DataFrame, parts: Column) -> DataFrame:
     return keyed.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1)))
 
 
-def join_few(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "inner", parts: int = 32) -> DataFrame:
+def join_few(rows: DataFrame, keyed: DataFrame, keys: list[str], how: str = "inner", parts: int | Column = 32) -> DataFrame:
     """Equi-join ``rows`` with a far smaller ``keyed`` (one row per key), dealing every key over ``parts`` tasks.
 
     A key that a third of ``rows`` share would otherwise land in one task.
-    All of ``keyed`` is repeated ``parts`` times.
+    All of ``keyed`` is repeated ``parts`` times, which may be a column of the key.
     """
     return _dealt(rows, keys, F.lit(parts)).join(_repeated(keyed, F.lit(parts)), [*keys, "_part"], how).drop("_part")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.common import join_few, saved
+from offerlake.llm.common import join_few, written
 
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
@@ -27,12 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node around them until every component is a star, which takes about as many rounds as the
     logarithm of the longest chain. Nodes without edges to others don't appear.
     """
-    current = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    # Each round starts from plain files: checkpoints keep what Spark's optimizer inferred in the rounds before, which multiplies.
+    current = written(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     mark = None
     while True:
         before, mark = mark, tuple(current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if mark == before or not mark[0]:
             break
-        current = saved(_to_smallest(_to_smallest(current, larger=True), larger=False))
+        current = written(_to_smallest(_to_smallest(current, larger=True), larger=False), "links")
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())

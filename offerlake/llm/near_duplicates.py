@@ -4,12 +4,13 @@ Documents are sets of five-word shingles weighted by TF-IDF. Improved consistent
 weighted sampling draws shingles so that two documents draw the same one with the
 probability of their weighted Jaccard similarity. Documents that agree in a whole band
 of draws are compared exactly, and links of at least the wanted similarity are joined
-into classes.
+into classes. Families of similar texts, which share bands without all being near each
+other, are searched again by the shingles that are rare among them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,10 @@ COUNT_BITS = 20
 PAGE = 1 << 14
 #: Shingles share so many sets of random numbers, which are computed once. Among those with equal numbers the hash decides.
 RANDOM_SETS = 1 << 16
+#: A shingle that more texts of a family have is dealt over several tasks.
+HOT_SHINGLE = 1000
+#: So many nodes at most are broadcast, in some 16 MB.
+BROADCAST_NODES = 1_000_000
 #: A shingle that all documents have still weighs this much of one that is unique.
 LEAST_IDF, IDF_LEVELS, FREQUENCY_LEVELS = 0.75, 5, 24
 
@@ -60,19 +65,18 @@ def _cell(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def idf_levels(texts: DataFrame) -> np.ndarray:
-    """For every cell of the count sketch, the level of its shingles' inverse document frequency.
+def shingle_counts(texts: DataFrame, cells_of: Callable[[pd.DataFrame], Iterator[np.ndarray]]) -> tuple[np.ndarray, int]:
+    """How often each cell of the count sketch occurs in ``texts``, and the number of texts.
 
-    All documents are counted. A cell's count is reduced by what rare shingles add to
-    every cell, which leaves the frequent ones standing out in a corpus of any size.
+    ``cells_of`` gives the cells of a batch of rows, one for each distinct shingle of a text.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells, documents = np.zeros(1 << COUNT_BITS, dtype=np.int32), 0
         for batch in batches:
             documents += len(batch)
-            for _, words in chunks(batch["text"]):
-                np.add.at(cells, _cell(shingles(words)[0]), 1)
+            for found in cells_of(batch):
+                np.add.at(cells, found, 1)
         if documents:
             pages = cells.reshape(-1, PAGE)
             yield pd.DataFrame({"page": range(len(pages)), "counts": [page.tobytes() for page in pages], "documents": documents})
@@ -89,9 +93,21 @@ def idf_levels(texts: DataFrame) -> np.ndarray:
 
     schema = "page int, counts binary, documents long"
     frequency, documents = np.zeros(1 << COUNT_BITS), 1
-    for page, counts, n in texts.select("text").mapInPandas(count, schema).repartition("page").mapInPandas(add, schema).toLocalIterator():
+    for page, counts, n in texts.mapInPandas(count, schema).repartition("page").mapInPandas(add, schema).toLocalIterator():
         frequency[page * PAGE : (page + 1) * PAGE] = np.frombuffer(counts, dtype=np.int64)
         documents = max(documents, n)
+    return frequency, documents
+
+
+def idf_levels(texts: DataFrame) -> np.ndarray:
+    """For every cell of the count sketch, the level of its shingles' inverse document frequency.
+
+    All documents are counted. A cell's count is reduced by what rare shingles add to
+    every cell, which leaves the frequent ones standing out in a corpus of any size.
+    """
+    frequency, documents = shingle_counts(
+        texts.select("text"), lambda batch: (_cell(shingles(words)[0]) for _, words in chunks(batch["text"]))
+    )
     noise = np.median(frequency)
     frequency = np.clip(frequency - noise - 4 * np.sqrt(noise), 1, documents)
     idf = np.log((documents + 1) / frequency) / np.log(documents + 1)
@@ -180,6 +196,56 @@ def _sampled(texts: DataFrame, shared: Broadcast[np.ndarray]) -> DataFrame:
     return texts.mapInPandas(sample, "text_a long, text_b long, bands array<long>, shingles binary")
 
 
+def _short_cell(keys: np.ndarray) -> np.ndarray:
+    return keys >> (32 - COUNT_BITS)
+
+
+def rare_shingles(packed: np.ndarray, frequency: np.ndarray, threshold: float) -> tuple[float, np.ndarray]:
+    """How common a text's shingles are on average, and the rarest of them that other texts have too.
+
+    Two texts of similarity ``threshold`` overlap so much that these rarest shingles of both have one in common.
+    """
+    keys, times = np.unique(packed, return_counts=True)
+    found = frequency[_short_cell(keys)]
+    order = np.lexsort((keys, found))
+    # Document frequencies can raise the similarity of texts that share less than the threshold.
+    least = 1 / (1 + (1 / threshold - 1) / LEAST_IDF)
+    may_differ = len(packed) - int(np.ceil(least * len(packed)))
+    rarest = order[: np.searchsorted(np.cumsum(times[order]), may_differ + 1) + 1]
+    return float(np.average(found, weights=times)), keys[rarest[found[rarest] > 1]]
+
+
+def _pairs_in_families(family: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of similar texts (``node``, ``root``, ``shingles``) with different roots that may be near each other.
+
+    Texts that share a rare shingle meet the one among them whose shingles are the most common. It is
+    closest to what all were made from, so texts that are near each other by having few changes are mostly near it too.
+    Others are near because one was made from the other, and they share shingles that few texts have.
+    """
+    frequency, _ = shingle_counts(
+        family.select("shingles"), lambda batch: (_short_cell(np.unique(np.frombuffer(x, "<u4"))) for x in batch["shingles"])
+    )
+    shared = family.sparkSession.sparkContext.broadcast(frequency.astype(np.float32))
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for node, root, packed in batch.itertuples(index=False):
+                common, keys = rare_shingles(np.frombuffer(packed, "<u4"), shared.value, threshold)
+                spread = np.where(shared.value[_short_cell(keys)] > HOT_SHINGLE, 32, 1)
+                yield pd.DataFrame({"shingle": keys.astype(np.int64), "spread": spread, "common": common, "node": node, "root": root})
+
+    schema = "shingle long, spread int, common double, node long, root long"
+    members = family.select("node", "root", "shingles").mapInPandas(rare, schema)
+    text = F.struct("common", "node", "root")
+    centres = members.groupBy("shingle", "spread").agg(F.max(text).alias("centre"), F.count("*").alias("n")).where("n > 1")
+    return (
+        join_few(members, centres, ["shingle", "spread"], parts=F.col("spread"))
+        .where("root != centre.root")
+        .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b"))
+        .distinct()
+    )
+
+
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows that represent their class of near-duplicates, with all their columns."""
     chosen = near_duplicates(docs, id_col, text_col).where("first").select("row_a", "row_b")
@@ -199,7 +265,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     An empty table gives an empty result.
 
     Two texts of similarity ``threshold`` share a band with probability 0.9999. A
-    band's documents are compared with its smallest and largest member, never all with all.
+    band's documents are compared with its smallest and largest member, never all with all. Where that
+    leaves members of a band unlinked, they are compared with the texts that share their rarest shingles.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     text_a, text_b = row_fingerprint(text)
@@ -215,10 +282,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = saved(nodes)
 
     members = nodes.select("node", F.posexplode("bands").alias("band", "key"))
-    ends = members.groupBy("band", "key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    ends = members.groupBy("band", "key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), (F.count("*") > 2).alias("crowded")
+    )
+    met = saved(join_few(members, ends.where("low < high"), ["band", "key"]).select("node", "low", "high", "crowded").distinct())
     edges = (
-        join_few(members, ends, ["band", "key"])
-        .select("node", F.explode(F.array("low", "high")).alias("end"))
+        met.select("node", F.explode(F.array("low", "high")).alias("end"))
         .where("node != end")
         .select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
         .distinct()
@@ -231,14 +300,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             [similarity(np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4"), levels.value) for a, b in pairs], dtype=float
         )
 
+    def near(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
+        return saved(
+            pairs.join(shingled.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+            .join(shingled.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
+            .where(compare("one", "other") >= threshold)
+            .select("a", "b")
+        )
+
     shingled = sampled.select("node", "shingles")
-    compared = (
-        edges.join(shingled.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-        .join(shingled.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-        .where(compare("one", "other") >= threshold)
-        .select("a", "b")
-    )
-    roots = connected_components(compared)
+    links = near(edges, shingled)
+    roots = connected_components(links)
+    # Bands whose members are not all linked yet may hide links between members other than the ends.
+    crowd = join_few(met.where("crowded"), roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+    unlinked = crowd.groupBy("low", "high").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    similar = saved(join_few(crowd, unlinked, ["low", "high"]).select("node", "root").distinct())
+    n_similar = similar.count()
+    if n_similar:
+        own = F.broadcast(similar) if n_similar <= BROADCAST_NODES else similar
+        family = saved(shingled.join(own, "node"))
+        roots = connected_components(links.unionByName(near(_pairs_in_families(family, threshold), family)))
     found = nodes.select("text_a", "text_b", "node").join(roots, "node").select("text_a", "text_b", "root")
     # A text without near-duplicates is a class of its own, named by its fingerprint.
     alone = F.col("root").isNull()
