@@ -133,3 +133,16 @@ def test_linked_customers(spark, data_root):
                 wanted.add((one, other, shared, shared / union))
     found = {tuple(r) for r in linked_customers(spark.createDataFrame(rows, "customer_id long, requested_at timestamp, country_code string")).collect()}
     assert found <= wanted and len(found) >= 0.95 * len(wanted) > 300
+
+
+def test_no_short_history_is_missed(spark):
+    start = dt.datetime(2001, 1, 1)
+    # Made-up customers: 1500 times two that share just enough of three days, and a few who ask on very many days.
+    histories = {2 * pair + one: {4 * pair, 4 * pair + 1, 4 * pair + 2 + one} for pair in range(1500) for one in (0, 1)}
+    histories |= {5000 + i: set(range(7000, 7040)) for i in range(4)} | {6000: set(range(7000, 7030)), 6001: set(range(7000, 7018))}
+    rows = [(customer, start + dt.timedelta(days=day), "Peru") for customer, days in histories.items() for day in days]
+    found = [tuple(r) for r in linked_customers(spark.createDataFrame(rows, "customer_id long, requested_at timestamp, country_code string")).collect()]
+    wanted = [(2 * pair, 2 * pair + 1, 2, 0.5) for pair in range(1500)]
+    wanted += [(5000 + i, 5000 + j, 40, 1.0) for i in range(4) for j in range(i + 1, 4)]
+    wanted += [(5000 + i, 6000, 30, 0.75) for i in range(4)] + [(6000, 6001, 18, 0.6)]
+    assert sorted(found) == sorted(wanted)
