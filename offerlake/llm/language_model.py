@@ -117,15 +117,14 @@ class CountFilter:
     def counts(self, keys: np.ndarray, places: np.ndarray, kind: int) -> np.ndarray:
         """The counts of keys in their pages, found by asking for one level after the other until one is missing."""
         levels = np.zeros(len(keys), dtype=np.int64)
-        asked = np.arange(len(keys))
+        asked, starts, sizes = np.arange(len(keys)), self.starts[places], self.sizes[places]
         while len(asked):
             mixed = self._mixed(keys[asked], kind, levels[asked] + 1)
             for _ in range(PROBES):
                 mixed = mixed * MULTIPLIER + np.uint64(1)
-                place = places[asked]
-                cells = self.starts[place] + (mixed >> np.uint64(24)) % self.sizes[place]
-                found = (self.flags[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                asked, mixed = asked[found], mixed[found]
+                cells = starts + (mixed >> np.uint64(24)) % sizes
+                found = np.flatnonzero(self.flags[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1)
+                asked, mixed, starts, sizes = asked[found], mixed[found], starts[found], sizes[found]
             levels[asked] += 1
         return counts_at(levels) * self.units[kind]
 
@@ -251,7 +250,10 @@ def pair_gain(
     gain[at] = np.log10(left)[codes[at - 1]]
     # Only a first word with pairs in the filter can have this one.
     at = at[inside[codes[at - 1]] > 0]
-    times = pairs.counts(*_pairs(hashed[codes[at - 1]], hashed[codes[at]], len(pairs.sizes)), PAIR)
+    # Frequent pairs take longest to look up, so each is looked up once.
+    place, asked = pd.factorize(codes[at - 1] * len(hashed) + codes[at])
+    before, second = np.divmod(asked, len(hashed))
+    times = pairs.counts(*_pairs(hashed[before], hashed[second], len(pairs.sizes)), PAIR)[place]
     at, times = at[times > 0], times[times > 0]
     before, (second, place) = codes[at - 1], np.unique(codes[at], return_inverse=True)
     counts = exact[second].astype(float)

@@ -43,6 +43,21 @@ def test_filter_gives_counts_back():
     assert wrong < 150
 
 
+def test_repeated_pairs_are_looked_up_once():
+    asked = []
+
+    class Recorded(model.CountFilter):
+        def counts(self, keys: np.ndarray, places: np.ndarray, kind: int) -> np.ndarray:
+            asked.append(len(keys))
+            return super().counts(keys, places, kind)
+
+    codes, _, hashed, first = model._coded([[b"a", b"b"] * 500])
+    units = dict.fromkeys(range(4), 1)
+    words = model.CountFilter({0: model.CountFilter.page(hashed >> model.CONTEXT_BITS, model.INSIDE, np.array([8, 8]))}, 1, units)
+    model.pair_gain(Recorded({}, 1, units), words, hashed, np.array([500, 500]), codes, first, 0.5, 1000.0)
+    assert asked == [2]
+
+
 def test_scores(spark):
     random = np.random.default_rng(2)
     words = [f"W{i}é" for i in range(400)]
