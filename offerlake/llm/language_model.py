@@ -1,21 +1,22 @@
-"""Scoring texts by a language model of word pairs that fits into every worker's memory.
+"""Scoring texts by a language model of word pairs that is spread over all workers.
 
 The number of occurrences of each word pair is rounded to a level on a logarithmic scale, and
-the pair is put into a Bloom filter once for every level up to its own. The filter is broadcast.
-A worker finds a count again by asking for level after level until one is missing, and
-smooths it by absolute discounting towards the words' own probabilities.
+the pair is put into a Bloom filter once for every level up to its own. A count is found again by asking
+for level after level until one is missing, and smoothed by absolute discounting towards the
+words' own probabilities, which come from exact word counts.
 
-Those come from exact word counts: the most frequent words are counted out on the spot, and all
-others by a join.
+The filter has pages. No worker ever needs all of them: runs of texts are coded once, their distinct pairs
+and words are dealt to the pages that may hold them, and the levels found there are sent back.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +25,22 @@ from offerlake.llm.words import MULTIPLIER
 
 #: The end of a text as a token; no word holds a space.
 END = b" "
-#: So many of the most frequent words are broadcast with their exact counts (about 1 MB).
-FREQUENT_WORDS = 1 << 16
-#: A pair or word is kept in the filter if it is one of so many tokens at least, and occurs twice.
-#: Not more than so many can be, which bounds the filter whatever the size of the corpus.
-RARITY = 1 << 25
+#: A pair or word is kept in the filter if it occurs so many times, whatever the size of the corpus.
+LEAST_TIMES = 2
 #: Each level stands for so many times the count of the one before it.
 STEP = 1.5
 BITS_PER_ENTRY, PROBES = 10, 4
 #: What a count in the filter is of: a pair, a word, and for a first word its pairs in and outside the filter.
 PAIR, WORD, INSIDE, OUTSIDE = range(4)
+#: Marks exact word counts among what is sent back to texts.
+EXACT = 4
 #: Texts are handled in runs of about so many characters.
 CHUNK_CHARACTERS = 1 << 21
 #: A pair is named by 32 bits for its first word, 16 bits for both, and its range.
 CONTEXT_BITS, PAIR_BITS = np.uint64(32), np.uint64(16)
-LEAST_RANGES, LEAST_PAGE_BITS = 512, 512
+LEAST_RANGES, MOST_RANGES, LEAST_PAGE_BITS = 512, 1 << 16, 512
+#: The range stands above the 48 bits of a key.
+RANGE_BITS = np.uint64(48)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -114,8 +116,8 @@ class CountFilter:
             flags[(mixed >> np.uint64(24)) % np.uint64(len(flags))] = True
         return np.packbits(flags, bitorder="little").tobytes()
 
-    def counts(self, keys: np.ndarray, places: np.ndarray, kind: int) -> np.ndarray:
-        """The counts of keys in their pages, found by asking for one level after the other until one is missing."""
+    def levels(self, keys: np.ndarray, places: np.ndarray, kind: int) -> np.ndarray:
+        """The levels of keys in their pages, found by asking for one after the other until one is missing."""
         levels = np.zeros(len(keys), dtype=np.int64)
         asked, starts, sizes = np.arange(len(keys)), self.starts[places], self.sizes[places]
         while len(asked):
@@ -126,72 +128,203 @@ class CountFilter:
                 found = np.flatnonzero(self.flags[cells >> np.uint64(3)] >> (cells & np.uint64(7)).astype(np.uint8) & 1)
                 asked, mixed, starts, sizes = asked[found], mixed[found], starts[found], sizes[found]
             levels[asked] += 1
-        return counts_at(levels) * self.units[kind]
+        return levels
 
+    def counts(self, keys: np.ndarray, places: np.ndarray, kind: int) -> np.ndarray:
+        """The counts of keys in their pages."""
+        return counts_at(self.levels(keys, places, kind)) * self.units[kind]
+
+
+class FoundCounts:
+    """What a filter's pages hold of some keys, named in ascending order, and asked for in the same way as the filter."""
+
+    def __init__(self, names: np.ndarray, levels: dict[int, np.ndarray], number: int, units: dict[int, float]):
+        self.names, self.levels, self.sizes, self.units = names, levels, range(number), units
+
+    def counts(self, keys: np.ndarray, places: np.ndarray, kind: int) -> np.ndarray:
+        return counts_at(self.levels[kind][np.searchsorted(self.names, _names(keys, places))]) * self.units[kind]
+
+
+def _packed(values: bytes) -> bytes:
+    return len(values).to_bytes(8, "little") + pa.compress(values, "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
+def coded_texts(texts: DataFrame) -> DataFrame:
+    """Runs of about ``CHUNK_CHARACTERS``, each a row: its texts' ``ids``, ``held_out`` and ``sizes`` in tokens, and the tokens.
+
+    These are ``codes`` into the run's distinct ``words``, which occur so many ``times`` in texts that aren't held out.
+    All but the first two are packed.
+    ``texts`` needs only the column ``text``.
+    """
+    others = {"id": F.lit(None).cast("long"), "held_out": F.lit(False)}
+    rows = texts.select("text", *(F.col(c) if c in texts.columns else value.alias(c) for c, value in others.items()))
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, found in _chunks(batch.column("text").to_pandas()):
+                codes, distinct, _, _ = _coded(found)
+                sizes = np.array([len(text) for text in found])
+                ids, held_out = (batch.column(c).slice(start, len(found)) for c in ("id", "held_out"))
+                learned = np.repeat(~held_out.to_numpy(zero_copy_only=False).astype(bool), sizes)
+                times = np.bincount(codes[learned], minlength=len(distinct))
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (ids, held_out)]
+                packed = [pa.array([_packed(x)], pa.binary()) for x in (b"\n".join(distinct), *(x.astype("<i4").tobytes() for x in (times, sizes, codes)))]
+                yield pa.RecordBatch.from_arrays([*lists, *packed], names=["ids", "held_out", "words", "times", "sizes", "codes"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"ids array<{kind}>, held_out array<boolean>, words binary, times binary, sizes binary, codes binary"
+    return rows.mapInArrow(code, schema).withColumn("run", F.monotonically_increasing_id())
+
+
+def _as_coded(texts: DataFrame) -> DataFrame:
+    return texts if "codes" in texts.columns else coded_texts(texts)
+
+
+def _words_of(run: Any) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of a row of coded texts, and their hashes."""
+    words = np.array(_unpacked(run.words).split(b"\n"), dtype=object)
+    return words, pd.util.hash_array(words, categorize=False)
+
+
+def _tokens_of(run: Any) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of a row of coded texts: the tokens' codes, the distinct words' hashes, whether a token begins a text, and the texts' sizes."""
+    codes, sizes = (np.frombuffer(_unpacked(x), "<i4").astype(np.int64) for x in (run.codes, run.sizes))
+    first = np.zeros(len(codes), dtype=bool)
+    first[np.cumsum(sizes) - sizes] = True
+    return codes, _words_of(run)[1], first, sizes
+
+
+def _names(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Keys with their ranges, which sort by range."""
+    return keys | places.astype(np.uint64) << RANGE_BITS
+
+
+def _pair_names(codes: np.ndarray, hashed: np.ndarray, first: np.ndarray, ranges: int) -> np.ndarray:
+    """The name of each pair of neighbouring tokens of a text."""
+    words, inner = hashed[codes], ~first[1:]
+    return _names(*_pairs(words[:-1][inner], words[1:][inner], ranges))
+
+
+def _word_names(hashed: np.ndarray, ranges: int) -> np.ndarray:
+    """The distinct names of hashed words."""
+    halves = np.unique(hashed >> CONTEXT_BITS)
+    return np.sort(_names(halves, halves % np.uint64(ranges)))
+
+
+def _dealt(run: int, names: np.ndarray, times: np.ndarray) -> pd.DataFrame:
+    """Sorted names as a row for each range, with six bytes for a key and four for how often it occurs."""
+    places = names >> RANGE_BITS
+    starts = np.flatnonzero(np.append(True, places[1:] != places[:-1])[: len(places)])
+    ends = [*starts[1:], len(names)]
+    used = np.ascontiguousarray(names.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
+    columns = {c: [x[a:b].tobytes() for a, b in zip(starts, ends, strict=False)] for c, x in (("keys", used), ("times", times.astype("<u4")))}
+    return pd.DataFrame({"range": places[starts].astype(np.int64), "run": run, **columns})
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each ``word`` (bytes) occurs in the column ``text``, ends of texts included."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: Counter[bytes] = Counter()
+def _keys_of(packed: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of several rows, and where all but the first of these begin."""
+    used = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, 6)
+    keys = np.zeros((len(used), 8), dtype=np.uint8)
+    keys[:, :6] = used
+    return keys.view("<u8").ravel(), np.cumsum([len(x) // 6 for x in packed])[:-1]
+
+
+def _by_range(hashed: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashed words by range, and their ranges in that order."""
+    places = (hashed % np.uint64(ranges)).astype(np.int64)
+    order = np.argsort(places, kind="stable")
+    return order, places[order]
+
+
+def counted_words(texts: DataFrame, ranges: int) -> DataFrame:
+    """All words, dealt by hash into so many ranges, and their ``occurrences`` in texts that aren't held out, ends of texts included.
+
+    Each ``range`` also has these ``counts`` for the distinct words of each of the ``runs`` of coded texts.
+    """
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                found.update(tokens(text))
-                if len(found) > 1 << 20:
-                    yield pd.DataFrame({"word": found.keys(), "occurrences": found.values()})
-                    found = Counter()
-        yield pd.DataFrame({"word": list(found.keys()), "occurrences": list(found.values())})
+            for run in batch.itertuples():
+                words, hashed = _words_of(run)
+                order, places = _by_range(hashed, ranges)
+                words, times = words[order], np.frombuffer(_unpacked(run.times), "<u4")[order]
+                starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+                parts = list(zip(starts, [*starts[1:], len(places)], strict=True))
+                yield pd.DataFrame(
+                    {"range": places[starts], "run": run.run, "words": [b"\n".join(words[a:b]) for a, b in parts], "times": [times[a:b].tobytes() for a, b in parts]}
+                )
 
-    return texts.select("text").mapInPandas(count, "word binary, occurrences long").groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        codes, distinct = pd.factorize(np.array(b"\n".join(group["words"]).split(b"\n"), dtype=object))
+        total = np.bincount(codes, np.frombuffer(b"".join(group["times"]), "<u4")).astype("<i8")
+        starts = np.cumsum([len(x) // 4 for x in group["times"]])[:-1]
+        counts = [x.tobytes() for x in np.split(total[codes], starts)]
+        return pd.DataFrame(
+            {"range": group["range"][:1], "words": [list(distinct)], "occurrences": [total], "runs": [group["run"].to_numpy()], "counts": [counts]}
+        )
+
+    coded = _as_coded(texts).select("run", "words", "times")
+    dealt = coded.mapInPandas(deal, "range long, run long, words binary, times binary")
+    return dealt.groupBy("range").applyInPandas(
+        add, "range long, words array<binary>, occurrences array<long>, runs array<long>, counts array<binary>"
+    )
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``word`` (bytes) of texts, or of what ``counted_words`` gave for them, occurs."""
+    counted = texts if "counts" in texts.columns else counted_words(texts, LEAST_RANGES)
+    each = counted.select(F.explode(F.arrays_zip("words", "occurrences")).alias("x"))
+    return each.select(F.col("x.words").alias("word"), "x.occurrences").where("occurrences > 0")
 
 
 def pair_pages(texts: DataFrame, ranges: int, least: int) -> DataFrame:
-    """Pairs of neighbouring tokens, counted over all texts and dealt by hash into so many ranges.
+    """Pairs of neighbouring tokens, counted over all texts that aren't held out and dealt by hash into so many ranges.
 
     Each ``range`` has a filter ``page`` of its pairs that occur ``least`` times or more; for every first word of those
     (``contexts``, as half hashes) the number of such ``pairs`` and their ``occurrences``; and how many pairs occur ``once`` and ``twice``.
+    It also has the ``levels`` that the page gives for the distinct pairs of each of the ``runs`` of coded texts, held-out ones included.
     """
 
-    def packed(keys: np.ndarray, places: np.ndarray) -> pd.DataFrame:
-        order = np.lexsort((keys, places))
-        keys, places = keys[order], places[order]
-        starts = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
-        # Six of the eight bytes are in use.
-        used = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
-        parts = [used[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
-        return pd.DataFrame({"range": places[starts].astype(np.int64), "keys": parts})
-
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, texts in _chunks(batch["text"]):
-                codes, _, hashed, first = _coded(texts)
-                words, inner = hashed[codes], ~first[1:]
-                if inner.any():
-                    yield packed(*_pairs(words[:-1][inner], words[1:][inner], ranges))
+            for run in batch.itertuples():
+                codes, hashed, first, sizes = _tokens_of(run)
+                learned = np.repeat(~np.asarray(run.held_out, dtype=bool), sizes)[1:][~first[1:]]
+                names, place = np.unique(_pair_names(codes, hashed, first, ranges), return_inverse=True)
+                if len(names):
+                    yield _dealt(run.run, names, np.bincount(place, learned, minlength=len(names)))
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        used = np.frombuffer(b"".join(group["keys"]), dtype=np.uint8).reshape(-1, 6)
-        keys = np.zeros((len(used), 8), dtype=np.uint8)
-        keys[:, :6] = used
-        keys, times = np.unique(keys.view("<u8").ravel(), return_counts=True)
+        keys, starts = _keys_of(group["keys"])
+        keys, asked = np.unique(keys, return_inverse=True)
+        times = np.bincount(asked, np.frombuffer(b"".join(group["times"]), "<u4"), minlength=len(keys)).astype(np.int64)
         often = times >= least
         kept, counts = keys[often], times[often]
         contexts, place = np.unique((kept >> PAIR_BITS).astype("<u4"), return_inverse=True)
+        page = CountFilter.page(kept, PAIR, counts / least)
+        levels = CountFilter({0: page}, 1, {}).levels(keys, np.zeros(len(keys), dtype=np.int64), PAIR).astype(np.uint8)
         return pd.DataFrame(
             {
                 "range": group["range"][:1],
-                "page": [CountFilter.page(kept, PAIR, counts / least)],
+                "page": [page],
                 "contexts": [contexts.tobytes()],
                 "pairs": [np.bincount(place, minlength=len(contexts)).astype("<u4").tobytes()],
                 "occurrences": [np.bincount(place, counts, minlength=len(contexts)).astype("<u8").tobytes()],
                 "once": [(times == 1).sum()],
                 "twice": [(times == 2).sum()],
+                "runs": [group["run"].to_numpy()],
+                "levels": [[x.tobytes() for x in np.split(levels[asked], starts)]],
             }
         )
 
-    dealt = texts.select("text").mapInPandas(collect, "range long, keys binary")
-    return dealt.groupBy("range").applyInPandas(
-        add, "range long, page binary, contexts binary, pairs binary, occurrences binary, once long, twice long"
+    coded = _as_coded(texts).select("run", "held_out", "words", "sizes", "codes")
+    return coded.mapInPandas(collect, "range long, run long, keys binary, times binary").groupBy("range").applyInPandas(
+        add,
+        "range long, page binary, contexts binary, pairs binary, occurrences binary, once long, twice long, runs array<long>, levels array<binary>",
     )
 
 
@@ -230,12 +363,33 @@ def word_pages(pages: DataFrame, words: DataFrame, ranges: int, discount: float,
     return added.withColumn("range", F.col("half") % ranges).groupBy("range").applyInPandas(build, "range long, page binary")
 
 
+def word_levels(coded: DataFrame, pages: DataFrame, ranges: int) -> DataFrame:
+    """For each ``run`` of coded texts and ``range``, the ``levels`` of its distinct words in the word ``pages``, for one kind after the other."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for run in batch.itertuples():
+                names = _word_names(_words_of(run)[1], ranges)
+                yield _dealt(run.run, names, np.empty(0)).drop(columns="times")
+
+    def answer(asked: pd.DataFrame, page: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty:
+            return pd.DataFrame({"run": [], "range": [], "levels": []})
+        keys, starts = _keys_of(asked["keys"])
+        held = CountFilter({0: page["page"][0]} if len(page) else {}, 1, {})
+        levels = np.stack([held.levels(keys, np.zeros(len(keys), dtype=np.int64), kind) for kind in (WORD, INSIDE, OUTSIDE)]).astype(np.uint8)
+        return pd.DataFrame({"run": asked["run"], "range": asked["range"], "levels": [x.tobytes() for x in np.split(levels, starts, axis=1)]})
+
+    dealt = coded.select("run", "words").mapInPandas(ask, "range long, run long, keys binary")
+    return dealt.groupBy("range").cogroup(pages.groupBy("range")).applyInPandas(answer, "run long, range long, levels binary")
+
+
 def pair_gain(
-    pairs: CountFilter, words: CountFilter, hashed: np.ndarray, exact: np.ndarray, codes: np.ndarray, first: np.ndarray, discount: float, total: float
+    pairs: CountFilter | FoundCounts, words: CountFilter | FoundCounts, hashed: np.ndarray, exact: np.ndarray, codes: np.ndarray, first: np.ndarray, discount: float, total: float
 ) -> np.ndarray:
     """For each token, by how much its log10 probability after the word before it exceeds its own.
 
-    ``exact`` has the counts of frequent words and 0 for others. ``total`` is what one occurrence is divided by in a
+    ``exact`` has the counts of words, and 0 where the filter has to tell. ``total`` is what one occurrence is divided by in a
     word's own probability.
     """
     gain = np.zeros(len(codes))
@@ -275,62 +429,66 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     on the one before it. A null text counts as empty and has only its end. Repeated rows count again. Without
     training texts every token has probability 1. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), (~F.coalesce(training, F.lit(False))).alias("held_out"))
-    learned = rows.where("not held_out")
-    words = written(word_counts(learned), "words")
+    coded = written(coded_texts(rows), "coded")
+    counted = written(counted_words(coded, LEAST_RANGES), "words")
+    words = word_counts(counted)
     n, distinct = words.agg(F.coalesce(F.sum("occurrences"), F.lit(0)), F.count("*")).first()
     total = float(n + distinct + 1)
-    least = max(2, -(-n // RARITY))
-    ranges = max(LEAST_RANGES, n >> 18)
-    pages = written(pair_pages(learned, ranges, least), "pairs")
+    # Some four million tokens each, so that a range fits into a task.
+    ranges = min(max(LEAST_RANGES, n >> 22), MOST_RANGES)
+    pages = written(pair_pages(coded, ranges, LEAST_TIMES), "pairs")
     once, twice = pages.agg(F.coalesce(F.sum("once"), F.lit(0)), F.coalesce(F.sum("twice"), F.lit(0))).first()
     # The usual estimate from how many pairs occur once and twice.
     discount = (once + 0.5) / (once + 2 * twice + 1)
-    units = {PAIR: least, WORD: least, INSIDE: least - discount, OUTSIDE: discount}
-    filters = spark.sparkContext.broadcast(
-        tuple(
-            CountFilter({number: bytes(page) for number, page in found.select("range", "page").toLocalIterator()}, size, units)
-            for found, size in ((pages, ranges), (word_pages(pages, words, LEAST_RANGES, discount, least), LEAST_RANGES))
-        )
+    units = {PAIR: LEAST_TIMES, WORD: LEAST_TIMES, INSIDE: LEAST_TIMES - discount, OUTSIDE: discount}
+
+    of_words = word_levels(coded, word_pages(pages, words, LEAST_RANGES, discount, LEAST_TIMES), LEAST_RANGES)
+
+    def sent_back(ranges: DataFrame, column: str, kind: int) -> DataFrame:
+        each = ranges.select("range", F.explode(F.arrays_zip("runs", column)).alias("x"))
+        return each.select(F.col("x.runs").alias("asker"), F.lit(kind).alias("kind"), "range", F.col(f"x.{column}").alias("found"))
+
+    found = (
+        sent_back(counted, "counts", EXACT)
+        .unionByName(sent_back(pages, "levels", PAIR))
+        .unionByName(of_words.select(F.col("run").alias("asker"), F.lit(WORD).alias("kind"), "range", F.col("levels").alias("found")))
     )
-    frequent = words.orderBy(F.desc("occurrences"), "word").limit(FREQUENT_WORDS)
-    known = spark.sparkContext.broadcast({bytes(word): count for word, count in frequent.collect()})
 
-    def score(texts: list[list[bytes]]) -> pd.DataFrame:
-        codes, distinct_tokens, hashed, first = _coded(texts)
+    def score(run: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        codes, hashed, first, sizes = _tokens_of(next(run.itertuples()))
+        exact, of_pair, of_word = (found[found["kind"] == kind].sort_values("range")["found"] for kind in (EXACT, PAIR, WORD))
+        counts = np.zeros(len(hashed), dtype=np.int64)
+        counts[_by_range(hashed, LEAST_RANGES)[0]] = np.frombuffer(b"".join(exact), "<i8")
+        of_pair = {PAIR: np.frombuffer(b"".join(of_pair), np.uint8)}
+        of_word = np.hstack([np.frombuffer(x, np.uint8).reshape(3, -1) for x in of_word])
+        pairs = FoundCounts(np.unique(_pair_names(codes, hashed, first, ranges)), of_pair, ranges, units)
+        single = FoundCounts(_word_names(hashed, LEAST_RANGES), dict(zip((WORD, INSIDE, OUTSIDE), of_word, strict=True)), LEAST_RANGES, units)
+        gain = pair_gain(pairs, single, hashed, counts, codes, first, discount, total)
         starts = np.flatnonzero(first)
-        ends = np.append(starts, len(codes))[1:]
-        counts = np.array([known.value.get(word, 0) for word in distinct_tokens])
-        own = np.where(counts > 0, np.log10((counts + 1) / total), 0)[codes]
-        rare = counts[codes] == 0
-        return pd.DataFrame(
-            {
-                "n_tokens": ends - starts,
-                "n_known": np.add.reduceat(~rare, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(own, starts),
-                "gain": np.add.reduceat(pair_gain(*filters.value, hashed, counts, codes, first, discount, total), starts),
-                "rare": [list(distinct_tokens[codes[a:b][rare[a:b]]]) for a, b in zip(starts, ends, strict=True)],
-            }
-        )
-
-    @F.pandas_udf("n_tokens long, n_known long, base_score double, gain double, rare array<binary>")
-    def scores(texts: pd.Series) -> pd.DataFrame:
-        parts = [score(chunk) for _, chunk in _chunks(texts)]
-        return pd.concat(parts, ignore_index=True) if parts else score([[END]]).iloc[:0]
-
-    found = rows.select("id", "held_out", scores("text").alias("scores")).select("id", "held_out", "scores.*")
-    scored = written(found.withColumn("row", F.monotonically_increasing_id()), "scores")
-    looked_up = scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
-    chance = F.log10((F.coalesce("occurrences", F.lit(0)) + 1) / F.lit(total))
-    others = looked_up.groupBy("row").agg(F.count("occurrences").alias("more_known"), F.sum(chance).alias("more_score"))
-    base = F.col("base_score") + F.coalesce("more_score", F.lit(0.0))
-    return scored.drop("rare").join(others, "row", "left").select(
-        "id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        sums = {
+            "n_tokens": sizes,
+            "n_known": np.add.reduceat(counts[codes] > 0, starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10((counts + 1) / total)[codes], starts),
+            "gain": np.add.reduceat(gain, starts),
+        }
+        return pd.DataFrame({"run": run["run"], **{name: [values] for name, values in sums.items()}})
+
+    sums = ["n_tokens", "n_known", "base_score", "gain"]
+    scored = written(
+        coded.select("run", "words", "sizes", "codes")
+        .groupBy("run")
+        .cogroup(found.groupBy("asker"))
+        .applyInPandas(score, "run long, n_tokens array<long>, n_known array<long>, base_score array<double>, gain array<double>"),
+        "scores",
+    )
+    texts = coded.select("run", "ids", "held_out").join(scored, "run").select(F.explode(F.arrays_zip("ids", "held_out", *sums)).alias("x"))
+    return texts.select(
+        F.col("x.ids").alias("id"),
+        "x.held_out",
+        "x.n_tokens",
+        "x.n_known",
         F.lit(n).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        F.least(base + F.col("gain"), F.lit(0.0)).alias("score"),
+        "x.base_score",
+        F.least(F.col("x.base_score") + F.col("x.gain"), F.lit(0.0)).alias("score"),
     )

@@ -94,6 +94,16 @@ def test_scores(spark):
     assert {r["score"] for r in model.score_texts(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_pairs_that_occur_twice_count_in_a_large_corpus(spark):
+    many = spark.range(70, numPartitions=8).select("id", F.expr("repeat('a ', 1000000)").alias("text"))
+    few = spark.createDataFrame([(100, "x y"), (101, "x y"), (102, "x y"), (103, "y x")], "id long, text string")
+    docs = many.unionByName(few)
+    found = {row["id"]: row for row in model.score_texts(docs, F.col("id") < 102, "id").where("id >= 102").collect()}
+    assert found[102]["train_tokens"] > 1 << 26 and found[102]["base_score"] == found[103]["base_score"]
+    # Only the first one has pairs that the corpus has.
+    assert found[102]["score"] > found[103]["score"] + 3
+
+
 def test_probabilities_add_up(spark):
     """Over all tokens that may follow a word, the model's probabilities add up to about one."""
     texts = (["a b", "a b", "a c", "a c", "a c", "a d", "b a", "b a", "c"] * 6 + ["e f"]) * 3
