@@ -30,6 +30,8 @@ UNITS = frozenset(
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*%?")
 MARKS = "\"'()[]{}<>.,;:!?*_-–—…«»„“”‘’¿¡"
 FILTER_BITS = 24
+#: So many windows of the benchmark at most are broadcast, in some 40 MB.
+BROADCAST_WINDOWS = 100_000
 #: What a word is taken for.
 PLAIN, NUMERIC, UNIT, NAME = range(4)
 #: Set the hashes of bare words, and of templates whose sentences begin with a name, apart from those of other templates.
@@ -154,7 +156,11 @@ def benchmark_leaks(
 
     asked = listed.select("item", "size", "length", "exact", "telling", "key", "slots", F.col("position").alias("item_position"), F.col("words").alias("item_words"))
     pairs = F.filter(F.arrays_zip("slots", "item_words", "words"), lambda x: x["slots"] != PLAIN)
-    joined = join_few(hits.select("id", "row_a", "row_b", "position", "length", "key", "words"), asked, ["key", "length"]).select(
+    hits = hits.select("id", "row_a", "row_b", "position", "length", "key", "words")
+    # Left to itself, Spark may broadcast the copies that dealing frequent keys over several tasks needs.
+    few = listed.count() <= BROADCAST_WINDOWS
+    met = hits.join(F.broadcast(asked), ["key", "length"]) if few else join_few(hits, asked, ["key", "length"])
+    joined = met.select(
         "id",
         "row_a",
         "row_b",
